@@ -20,7 +20,12 @@ def is_clean(required=REQUIRED_COLUMNS, quantity: str = "quantity") -> Column:
     cond = F.lit(True)
     for c in required:
         cond = cond & F.col(c).isNotNull()
-    return cond & F.coalesce(F.col(quantity) > 0, F.lit(False))
+    return cond & F.coalesce(_number(quantity) > 0, F.lit(False))
+
+
+def _number(col: str) -> Column:
+    """A column as a double; text that is not a number (inferred string columns) is null."""
+    return F.col(col).try_cast("double")
 
 
 def drop_missing(df: DataFrame, cols=REQUIRED_COLUMNS) -> DataFrame:
@@ -33,7 +38,7 @@ def drop_missing(df: DataFrame, cols=REQUIRED_COLUMNS) -> DataFrame:
 
 def keep_positive(df: DataFrame, col: str = "quantity") -> DataFrame:
     """Keep rows whose ``col`` is greater than 0 (null, zero and negative go)."""
-    return df.filter(F.col(col) > 0)
+    return df.filter(_number(col) > 0)
 
 
 def line_amount(df: DataFrame) -> DataFrame:
@@ -43,8 +48,7 @@ def line_amount(df: DataFrame) -> DataFrame:
     prices (or integer-inferred prices) cannot overflow.
     """
     return df.withColumn(
-        "total_amount",
-        F.col("quantity").cast("double") * F.col("unit_price").cast("double"))
+        "total_amount", _number("quantity") * _number("unit_price"))
 
 
 def clean_sales(sales: DataFrame) -> DataFrame:
@@ -65,7 +69,7 @@ def quarantine(sales: DataFrame) -> DataFrame:
         F.when(F.col("product").isNull(), F.lit("missing_product")),
         F.when(F.col("category").isNull(), F.lit("missing_category")),
         F.when(F.col("region").isNull(), F.lit("missing_region")),
-        F.when(~F.coalesce(F.col("quantity") > 0, F.lit(False)), F.lit("bad_quantity")),
+        F.when(~F.coalesce(_number("quantity") > 0, F.lit(False)), F.lit("bad_quantity")),
     ))
     return sales.filter(~is_clean()).withColumn("reasons", reasons)
 
