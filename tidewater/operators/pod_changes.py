@@ -154,20 +154,43 @@ def pod_lifetimes(lst: DataFrame, polls: DataFrame) -> DataFrame:
                      (F.col("last_seq") < F.col("scope_last_seq")).alias("ended"))
 
 
-def pod_state_with_entry(lst: DataFrame, polls: DataFrame) -> DataFrame:
-    """State after each scope's last successful poll, plus when each pod entered it.
+def last_listings(lst: DataFrame) -> DataFrame:
+    """The last listing of each pod: scope, name, poll_id, poll_ts, phase, role, ready, created, labels."""
+    return (lst.groupBy("scope", "name")
+            .agg(F.max_by(F.struct("poll_id", "poll_ts", "phase", "role", "ready", "created", "labels"),
+                          "poll_id").alias("l"))
+            .select("scope", "name", "l.*"))
+
+
+def pod_state_from_last(last: DataFrame, polls: DataFrame) -> DataFrame:
+    """Pod state from each pod's last listing and the numbered successful polls.
 
     A pod missing from the poll after its last listing is 'removing' with a
     deadline of that poll's time + 5 s, and is dropped at the first later
     poll whose time is past the deadline. Poll times rise with poll ids, so a
     pod is still held iff the scope's last poll time is within its deadline.
+    """
+    seq_of = polls.select("scope", "poll_id", "seq")
+    nxt = polls.select("scope", (F.col("seq") - 1).alias("seq"),
+                       (F.col("poll_ts") + F.expr(f"INTERVAL {TOMBSTONE_SECONDS} SECONDS")).alias("deadline"))
+    st = (last.join(seq_of, ["scope", "poll_id"]).join(nxt, ["scope", "seq"], "left")
+          .join(_scope_last(polls), "scope"))
+    listed_last = F.col("seq") == F.col("scope_last_seq")
+    held = listed_last | (F.col("scope_last_ts") <= F.col("deadline"))
+    return st.filter(held).select(
+        "scope", "name",
+        F.when(listed_last, F.col("phase")).otherwise(F.lit("removing")).alias("status"),
+        "role", "ready", "created", F.col("poll_id").alias("last_seen_poll_id"), "labels")
+
+
+def state_entries(lst: DataFrame, polls: DataFrame) -> DataFrame:
+    """Per pod: the poll (seq, poll_id) and position where its current held period began.
+
     A pod re-enters the state when it is listed again after being dropped;
-    ``entry_seq``/``entry_pos`` give the poll and position where the held
-    period containing the final state began.
+    while it is only 'removing', a new listing continues the same period.
     """
     ts_of = polls.select("scope", "seq", "poll_ts")
     st = _stretches(lst)
-    # Deadline after each stretch: time of the poll following its last listing + 5 s.
     after = ts_of.select("scope", (F.col("seq") - 1).alias("last_seq"),
                          (F.col("poll_ts") + F.expr(f"INTERVAL {TOMBSTONE_SECONDS} SECONDS"))
                          .alias("deadline"))
@@ -176,34 +199,26 @@ def pod_state_with_entry(lst: DataFrame, polls: DataFrame) -> DataFrame:
     st = st.join(after, ["scope", "last_seq"], "left").join(before_start, ["scope", "first_seq"], "left")
     w = Window.partitionBy("scope", "name").orderBy("first_seq")
     prev_deadline = F.lag("deadline").over(w)
-    # A stretch starts a new held period unless the pod was still removing when listed again.
-    starts_period = prev_deadline.isNull() | (F.col("ts_before_start") > prev_deadline)
-    st = st.withColumn("_new", starts_period)
-    final = (st.groupBy("scope", "name")
-             .agg(F.max_by(F.struct("last_seq", "deadline", "last_phase", "last"), "first_seq").alias("f"),
-                  F.max_by(F.struct("first_seq", "first_pos"),
-                           F.when(F.col("_new"), F.col("first_seq"))).alias("entry")))
-    final = final.join(_scope_last(polls), "scope")
-    listed_last = F.col("f.last_seq") == F.col("scope_last_seq")
-    held = listed_last | (F.col("scope_last_ts") <= F.col("f.deadline"))
-    entry_seq = polls.select("scope", F.col("seq").alias("entry_seq"),
-                             F.col("poll_id").alias("entry_poll_id"))
-    return (final.filter(held).select(
-        "scope", "name",
-        F.when(listed_last, F.col("f.last_phase")).otherwise(F.lit("removing")).alias("status"),
-        F.col("f.last.role").alias("role"), F.col("f.last.ready").alias("ready"),
-        F.col("f.last.created").alias("created"),
-        F.col("f.last.poll_id").alias("last_seen_poll_id"),
-        F.col("f.last.labels").alias("labels"),
-        F.col("entry.first_seq").alias("entry_seq"), F.col("entry.first_pos").alias("entry_pos"))
-        .join(entry_seq, ["scope", "entry_seq"], "left"))
+    st = st.withColumn("_prev_deadline", prev_deadline)
+    starts_period = F.col("_prev_deadline").isNull() | (F.col("ts_before_start") > F.col("_prev_deadline"))
+    entry = (st.filter(starts_period).groupBy("scope", "name")
+             .agg(F.max_by(F.struct("first_seq", "first_pos", "first_poll_id"), "first_seq").alias("e")))
+    return entry.select("scope", "name", F.col("e.first_seq").alias("entry_seq"),
+                        F.col("e.first_pos").alias("entry_pos"),
+                        F.col("e.first_poll_id").alias("entry_poll_id"))
+
+
+def pod_state_with_entry(lst: DataFrame, polls: DataFrame) -> DataFrame:
+    """State after each scope's last successful poll plus when each pod entered it."""
+    return (pod_state_from_last(last_listings(lst), polls)
+            .join(state_entries(lst, polls), ["scope", "name"], "left"))
 
 
 STATE_COLUMNS = ["scope", "name", "status", "role", "ready", "created", "last_seen_poll_id"]
 
 
 def pod_state(lst: DataFrame, polls: DataFrame) -> DataFrame:
-    return pod_state_with_entry(lst, polls).select(*STATE_COLUMNS)
+    return pod_state_from_last(last_listings(lst), polls).select(*STATE_COLUMNS)
 
 
 def live_executor_pods(state: DataFrame) -> DataFrame:

@@ -232,3 +232,46 @@ def app_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = _parsed_api(spark, tables_dir)
     return metrics.app_overview(_state_with_entry(spark, tables_dir), parsed,
                                 snap.job_snapshots(parsed), snap.stage_snapshots(parsed))
+
+
+# ------------------------------------------------------------------ published jobs
+
+def telemetry_snapshot_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Poll ledger and the four snapshot tables, published; returns the ledger."""
+    from tidewater.plans import telemetry_jobs
+    from tidewater.session import job_dir
+    from tidewater.sources.polls import read_api_polls, read_pod_polls
+    return telemetry_jobs.telemetry_snapshot_ingest(
+        spark, read_pod_polls(spark, f"{tables_dir}/pod_polls.parquet"),
+        read_api_polls(spark, f"{tables_dir}/api_polls.parquet"), job_dir(spark, "telemetry", "ingest"))
+
+
+def pod_lifecycle_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pod event table and current pod state table, published; returns the events."""
+    from tidewater.plans import telemetry_jobs
+    from tidewater.session import job_dir
+    return telemetry_jobs.pod_lifecycle_job(spark, pod_polls(spark, tables_dir),
+                                            job_dir(spark, "telemetry", "pod_lifecycle"))
+
+
+def spark_app_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """API event table and job, stage and executor snapshots, published; returns the events."""
+    from tidewater.plans import telemetry_jobs
+    from tidewater.session import job_dir
+    return telemetry_jobs.spark_app_events_job(spark, api_polls(spark, tables_dir),
+                                               job_dir(spark, "telemetry", "app_events"))
+
+
+def activity_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The numbered activity feed, appended to an append-only table."""
+    from tidewater.plans import telemetry_jobs
+    from tidewater.session import fresh_dir
+    return telemetry_jobs.activity_feed_job(spark, pod_polls(spark, tables_dir),
+                                            api_polls(spark, tables_dir),
+                                            fresh_dir(spark, "telemetry", "activity_feed"))
+
+
+def state_document(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One JSON document per scope with pods, connection, jobs, stages, executors, events."""
+    from tidewater.plans import telemetry_jobs
+    return telemetry_jobs.state_document(pod_polls(spark, tables_dir), api_polls(spark, tables_dir))
