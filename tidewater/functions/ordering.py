@@ -69,3 +69,21 @@ def with_previous(df: DataFrame, group_cols: list[str], seq: str, cols: list[str
     prev = df.select(*group_cols, (F.col(seq) + 1).alias(seq),
                      *[F.col(c).alias(prefix + c) for c in cols])
     return join_null_safe(df, prev, [*group_cols, seq], "left")
+
+
+def prefix_max_before(df: DataFrame, group_cols: list[str], order_col: str, value_col: str,
+                      width: int, out: str) -> DataFrame:
+    """Per row: the largest ``value_col`` among rows of its group with a strictly smaller
+    numeric ``order_col`` (null when there is none), computed in two levels like
+    ``number_within`` so a huge group is never one task."""
+    b = "_pm_bucket"
+    with_bucket = df.withColumn(b, F.floor(F.col(order_col) / F.lit(width)))
+    per_bucket = with_bucket.groupBy(*group_cols, b).agg(F.max(value_col).alias("_bmax"))
+    earlier = Window.partitionBy(*group_cols).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(*group_cols, b, F.max("_bmax").over(earlier).alias("_before_bucket"))
+    inside = (Window.partitionBy(*group_cols, b).orderBy(F.col(order_col))
+              .rangeBetween(Window.unboundedPreceding, -1))
+    joined = join_null_safe(with_bucket, offsets, [*group_cols, b])
+    return (joined.withColumn("_inside", F.max(value_col).over(inside))
+            .withColumn(out, F.greatest("_inside", "_before_bucket"))
+            .drop(b, "_inside", "_before_bucket"))
