@@ -58,24 +58,37 @@ def _with_previous_observation(obs: DataFrame) -> DataFrame:
 EVENT_COLUMNS = ["scope", "poll_id", "poll_ts", "app_id", "stage_id", "attempt_id", "pos", "message"]
 
 
+def stage_events(obs: DataFrame) -> DataFrame:
+    """Shuffle-onset and completion events from one join with the previous observation.
+
+    ``kind`` is 'shuffle' for a stage attempt held in the previous
+    observation with 0 shuffle bytes that now has more, and 'stage' for one
+    COMPLETE now and absent or not COMPLETE in the previous observation.
+    """
+    cur = _with_previous_observation(obs)
+    onset = (F.col("held_before").isNotNull() & (F.col("prev_shuffle_write_bytes") == 0)
+             & (F.col("shuffle_write_bytes") > 0))
+    done = (F.col("status") == "COMPLETE") & (
+        F.col("held_before").isNull() | (F.col("prev_status") != "COMPLETE"))
+    desc = F.coalesce(F.col("raw_name"), F.format_string("Stage %d", F.col("stage_id")))
+    kinds = F.array_compact(F.array(
+        F.when(onset, F.struct(F.lit("shuffle").alias("kind"), F.format_string(
+            "[SHUFFLE] Stage %d triggered — data exchange between executors",
+            F.col("stage_id")).alias("message"))),
+        F.when(done, F.struct(F.lit("stage").alias("kind"), F.format_string(
+            "[OK] Stage %d completed (%s)", F.col("stage_id"), desc).alias("message")))))
+    return (cur.filter(onset | done).select(*EVENT_COLUMNS[:-1], F.explode(kinds).alias("e"))
+            .select(*EVENT_COLUMNS[:-1], F.col("e.kind").alias("kind"), F.col("e.message").alias("message")))
+
+
 def shuffle_onset_events(obs: DataFrame) -> DataFrame:
     """A stage attempt held in the previous observation with 0 shuffle bytes now has more."""
-    cur = _with_previous_observation(obs)
-    hit = (F.col("held_before").isNotNull() & (F.col("prev_shuffle_write_bytes") == 0)
-           & (F.col("shuffle_write_bytes") > 0))
-    return cur.filter(hit).withColumn("message", F.format_string(
-        "[SHUFFLE] Stage %d triggered — data exchange between executors",
-        F.col("stage_id"))).select(*EVENT_COLUMNS)
+    return stage_events(obs).filter(F.col("kind") == "shuffle").select(*EVENT_COLUMNS)
 
 
 def stage_completion_events(obs: DataFrame) -> DataFrame:
     """A stage attempt COMPLETE now and absent or not COMPLETE in the previous observation."""
-    cur = _with_previous_observation(obs)
-    hit = (F.col("status") == "COMPLETE") & (
-        F.col("held_before").isNull() | (F.col("prev_status") != "COMPLETE"))
-    desc = F.coalesce(F.col("raw_name"), F.format_string("Stage %d", F.col("stage_id")))
-    return cur.filter(hit).withColumn("message", F.format_string(
-        "[OK] Stage %d completed (%s)", F.col("stage_id"), desc)).select(*EVENT_COLUMNS)
+    return stage_events(obs).filter(F.col("kind") == "stage").select(*EVENT_COLUMNS)
 
 
 def app_events(parsed_api: DataFrame) -> DataFrame:
@@ -88,13 +101,10 @@ def app_events(parsed_api: DataFrame) -> DataFrame:
     conn = connection_events(parsed_api).select(
         "scope", "poll_id", "poll_ts", F.lit("spark").alias("type"), "message",
         F.lit(0).alias("_r1"), F.lit(-1).alias("pos"), F.lit(0).alias("_r2"))
-    shuffle = shuffle_onset_events(obs).select(
-        "scope", "poll_id", "poll_ts", F.lit("shuffle").alias("type"), "message",
-        F.lit(1).alias("_r1"), "pos", F.lit(0).alias("_r2"))
-    done = stage_completion_events(obs).select(
-        "scope", "poll_id", "poll_ts", F.lit("stage").alias("type"), "message",
-        F.lit(1).alias("_r1"), "pos", F.lit(1).alias("_r2"))
-    events = conn.unionByName(shuffle).unionByName(done)
+    staged = stage_events(obs).select(
+        "scope", "poll_id", "poll_ts", F.col("kind").alias("type"), "message",
+        F.lit(1).alias("_r1"), "pos", F.when(F.col("kind") == "shuffle", 0).otherwise(1).alias("_r2"))
+    events = conn.unionByName(staged)
     return number_within(events, ["scope"], F.floor(F.col("poll_id") / F.lit(1 << 16)),
                          [F.col("poll_id"), F.col("_r1"), F.col("pos"), F.col("_r2")],
                          out="event_seq")

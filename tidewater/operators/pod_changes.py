@@ -31,7 +31,7 @@ def numbered_polls(pod_polls: DataFrame) -> DataFrame:
 def listings(pod_polls: DataFrame, polls: DataFrame | None = None) -> DataFrame:
     """One row per pod name per successful poll (the later position wins), with ``seq``."""
     polls = numbered_polls(pod_polls) if polls is None else polls
-    pods = snap.with_roles(snap.pod_snapshots(pod_polls))
+    pods = snap.with_roles(snap.pod_items(pod_polls))
     last = (pods.groupBy("scope", "poll_id", "name")
             .agg(F.max_by(F.struct("pos", "phase", "role", "ready", "created", "labels"),
                           "pos").alias("p"))
@@ -101,21 +101,39 @@ def pod_deletions(lst: DataFrame, polls: DataFrame) -> DataFrame:
 def lifecycle_events(lst: DataFrame, polls: DataFrame) -> DataFrame:
     """Phase events and destroyed-by-absence events, numbered per scope.
 
-    Order: poll time, then phase events before absences, then the position
-    in the poll (the previous poll's for absences), then name.
+    One full outer join of each listing with the same pod's listing at the
+    previous successful poll gives both kinds: a listing without (or with a
+    different) previous phase is a phase event; a previous listing without a
+    current one is an absence at that poll. Order: poll time, then phase
+    events before absences, then the position in the poll (the previous
+    poll's for absences), then name.
     """
-    phase = pod_phase_events(lst).select(
-        "scope", "poll_id", "poll_ts", "name", "role", "kind", F.lit("phase").alias("cause"),
-        "message", "pos", "seq")
-    gone = (pod_deletions(lst, polls).filter(F.col("event").isNotNull())
-            .select("scope", "poll_id", "poll_ts", "name", "role", F.lit("destroyed").alias("kind"),
-                    F.lit("missing").alias("cause"), "message", F.col("prev_pos").alias("pos"), "seq"))
-    events = phase.unionByName(gone).withColumn(
-        "_cause_rank", F.when(F.col("cause") == "phase", 0).otherwise(1))
+    cur = lst.select("scope", "name", "seq", "poll_id", "poll_ts", "pos", "phase", "role")
+    prev = lst.select("scope", "name", (F.col("seq") + 1).alias("seq"), F.col("pos").alias("prev_pos"),
+                      F.col("phase").alias("prev_phase"), F.col("role").alias("prev_role"))
+    both = cur.join(prev, ["scope", "name", "seq"], "full")
+    at = polls.select("scope", "seq", F.col("poll_id").alias("at_poll_id"),
+                      F.col("poll_ts").alias("at_poll_ts"))
+    both = both.join(at, ["scope", "seq"], "left")
+    listed = F.col("poll_id").isNotNull()
+    kind = phase_kind(F.col("phase"), F.col("role"))
+    phase = (both.filter(listed & (F.col("prev_phase").isNull() | (F.col("prev_phase") != F.col("phase"))))
+             .withColumn("kind", kind).filter(F.col("kind").isNotNull())
+             .select("scope", "poll_id", "poll_ts", "name", "role", "kind", F.lit("phase").alias("cause"),
+                     phase_message(F.col("kind"), F.col("role"), F.col("name")).alias("message"),
+                     "pos", "seq", F.lit(0).alias("_cause_rank")))
+    gone = (both.filter(~listed & F.col("at_poll_id").isNotNull()
+                        & F.col("prev_role").isin(*DRIVER_ROLES))
+            .select("scope", F.col("at_poll_id").alias("poll_id"), F.col("at_poll_ts").alias("poll_ts"),
+                    "name", F.col("prev_role").alias("role"), F.lit("destroyed").alias("kind"),
+                    F.lit("missing").alias("cause"),
+                    F.format_string("[OK] %s Pod [%s] destroyed", _role_word(F.col("prev_role")),
+                                    F.col("name")).alias("message"),
+                    F.col("prev_pos").alias("pos"), "seq", F.lit(1).alias("_cause_rank")))
+    events = phase.unionByName(gone)
     numbered = number_within(
         events, ["scope"], F.floor(F.col("seq") / F.lit(1 << 14)),
-        [F.col("poll_ts"), F.col("seq"), F.col("_cause_rank"), F.col("pos"), F.col("name")],
-        out="event_seq")
+        [F.col("seq"), F.col("_cause_rank"), F.col("pos"), F.col("name")], out="event_seq")
     return numbered.select("scope", "event_seq", "poll_id", "poll_ts", "name", "role", "kind",
                            "cause", "message", "pos", "_cause_rank")
 

@@ -65,6 +65,11 @@ def pod_snapshots(pod_polls: DataFrame) -> DataFrame:
     Columns: scope, poll_id, poll_ts, pos, name, phase, created, labels,
     containers, ready.
     """
+    return pod_items(pod_polls).dropDuplicates(["poll_id", "pos"])
+
+
+def pod_items(pod_polls: DataFrame) -> DataFrame:
+    """Pod snapshot rows before landed copies of a poll are dropped (no shuffle)."""
     parsed = parse_pod_polls(pod_polls).filter("success")
     items = parsed.select(*POLL_KEY, F.posexplode(F.coalesce(
         F.col("doc.items"), F.array().cast("array<struct<metadata: struct<name: string, "
@@ -84,7 +89,7 @@ def pod_snapshots(pod_polls: DataFrame) -> DataFrame:
         ((containers > 0) & F.coalesce(
             F.forall(statuses, lambda s: F.coalesce(s["ready"], F.lit(False))),
             F.lit(False))).alias("ready"))
-    return snap.dropDuplicates(["poll_id", "pos"])
+    return snap
 
 
 def with_roles(pods: DataFrame) -> DataFrame:
