@@ -42,18 +42,20 @@ def number_within(df: DataFrame, group_cols: list[str], bucket: Column,
     ``bucket`` must be non-decreasing along ``order_cols`` within a group
     (a coarsened prefix of the order). Rows must be unique in
     ``group_cols + order_cols`` for the numbering to be deterministic.
+    The in-bucket numbering and the bucket sizes come from the same
+    hash-partitioned rows, so the input is shuffled (and computed) once.
     """
-    b = "_bucket"
-    with_bucket = df.withColumn(b, bucket)
-    counts = with_bucket.groupBy(*group_cols, b).agg(F.count(F.lit(1)).alias("_n"))
+    b, rn = "_bucket", "_rn_in_bucket"
+    inside = Window.partitionBy(*group_cols, b).orderBy(*order_cols)
+    ranked = df.withColumn(b, bucket).withColumn(rn, F.row_number().over(inside))
+    counts = ranked.groupBy(*group_cols, b).agg(F.max(rn).alias("_n"))
     before = Window.partitionBy(*group_cols).orderBy(b).rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = counts.select(*group_cols, b,
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    inside = Window.partitionBy(*group_cols, b).orderBy(*order_cols)
-    return (join_null_safe(with_bucket, offsets, [*group_cols, b])
-            .withColumn(out, (F.col("_offset") + F.row_number().over(inside)).cast("bigint"))
-            .drop(b, "_offset"))
+    return (join_null_safe(ranked, offsets, [*group_cols, b])
+            .withColumn(out, (F.col("_offset") + F.col(rn)).cast("bigint"))
+            .drop(b, rn, "_offset"))
 
 
 def number_by_id(df: DataFrame, group_cols: list[str], id_col: str, out: str = "seq",
