@@ -4,7 +4,9 @@ A logistic regression (Spark MLlib, trained distributed) over figures known
 from task ends: task count, failed-task share, shortfall against the planned
 task count, attempt number and log-scaled byte volumes. Stage attempts are
 split into training and held-out sets by a hash of their key, so the split
-is stable across reruns; every attempt gets a prediction.
+is stable across reruns; every attempt gets a prediction. Scoring uses a
+column expression built from the fitted weights (a handful of numbers), so
+no model object travels to the tasks.
 """
 
 from __future__ import annotations
@@ -12,8 +14,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FEATURES = ["tasks", "failed_share", "shortfall", "attempt", "log_input", "log_output",
@@ -41,16 +42,25 @@ def stage_features(history: DataFrame, holdout_buckets: int = 5) -> DataFrame:
                     .otherwise(F.lit("train")).alias("split")))
 
 
-def stage_failure_predictions(history: DataFrame) -> DataFrame:
+def _probability(weights, intercept: float, scale) -> Column:
+    margin = F.lit(float(intercept))
+    for name, w, sd in zip(FEATURES, weights, scale):
+        if sd and w:
+            margin = margin + F.lit(float(w) / float(sd)) * F.col(name)
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+
+
+def stage_failure_predictions(history: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Per stage attempt with a known outcome: split, actual outcome, failure probability, prediction."""
     data = stage_features(history)
-    model = Pipeline(stages=[
+    fitted = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features"),
         LogisticRegression(maxIter=50, regParam=0.01, featuresCol="features", labelCol="label"),
     ]).fit(data.filter(F.col("split") == "train"))
-    scored = model.transform(data)
-    return scored.select("app_id", "stage_id", "attempt_id", "split",
-                         (F.col("label") == 1.0).alias("failed"),
-                         vector_to_array("probability")[1].alias("failure_probability"),
-                         (F.col("prediction") == 1.0).alias("predicted_failed"))
+    scaler, model = fitted.stages[1], fitted.stages[2]
+    prob = _probability(model.coefficients.toArray(), model.intercept, scaler.std.toArray())
+    return data.select("app_id", "stage_id", "attempt_id", "split",
+                       (F.col("label") == 1.0).alias("failed"),
+                       prob.alias("failure_probability"),
+                       (prob > F.lit(threshold)).alias("predicted_failed"))
