@@ -275,3 +275,121 @@ def state_document(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One JSON document per scope with pods, connection, jobs, stages, executors, events."""
     from tidewater.plans import telemetry_jobs
     return telemetry_jobs.state_document(pod_polls(spark, tables_dir), api_polls(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect, tables registered as views by name) stating
+# what the snapshot and metric reports return; tests compare them with Spark.
+CONNECTED_API_POLLS_SQL = """
+SELECT *, json_extract_string(applications, '$[0].id') AS app_id
+FROM (SELECT * FROM api_polls QUALIFY row_number() OVER (PARTITION BY poll_id ORDER BY landed_ts) = 1) p
+WHERE driver_found AND json_valid(applications) AND json_type(applications) = 'ARRAY'
+  AND json_array_length(applications) > 0
+"""
+
+
+def _entries_sql(list_col: str, cap: str) -> str:
+    n = f"CAST(json_array_length({list_col}) AS BIGINT)"
+    n = f"least({n}, {cap})" if cap else n
+    return f"""
+SELECT scope, poll_id, poll_ts, app_id, CAST(i AS INTEGER) AS pos,
+       json_extract({list_col}, '$[' || i || ']') AS x
+FROM ({CONNECTED_API_POLLS_SQL}) c, LATERAL range({n}) r(i)
+WHERE json_valid({list_col}) AND json_type({list_col}) = 'ARRAY'
+"""
+
+
+EXECUTOR_SNAPSHOTS_SQL = f"""
+SELECT scope, poll_id, poll_ts, app_id, pos, json_extract_string(x, '$.id') AS executor_id,
+       COALESCE(CAST(json_extract(x, '$.isActive') AS BOOLEAN), FALSE) AS is_active,
+       COALESCE(CAST(json_extract(x, '$.totalTasks') AS INTEGER), 0) AS total_tasks,
+       COALESCE(CAST(json_extract(x, '$.activeTasks') AS INTEGER), 0) AS active_tasks,
+       COALESCE(CAST(json_extract(x, '$.completedTasks') AS INTEGER), 0) AS completed_tasks,
+       COALESCE(CAST(json_extract(x, '$.totalShuffleRead') AS BIGINT), 0) AS total_shuffle_read,
+       COALESCE(CAST(json_extract(x, '$.totalShuffleWrite') AS BIGINT), 0) AS total_shuffle_write,
+       COALESCE(CAST(json_extract(x, '$.totalInputBytes') AS BIGINT), 0) AS total_input_bytes,
+       COALESCE(CAST(json_extract(x, '$.totalOutputBytes') AS BIGINT), 0) AS total_output_bytes,
+       COALESCE(CAST(json_extract(x, '$.memoryUsed') AS BIGINT), 0) AS memory_used,
+       COALESCE(CAST(json_extract(x, '$.maxMemory') AS BIGINT), 0) AS max_memory
+FROM ({_entries_sql('executors', '')}) e
+WHERE json_extract_string(x, '$.id') IS NOT NULL
+"""
+
+JOB_SNAPSHOTS_SQL = f"""
+SELECT scope, poll_id, poll_ts, app_id, pos, CAST(json_extract(x, '$.jobId') AS INTEGER) AS job_id,
+       json_extract_string(x, '$.status') AS status,
+       COALESCE(CAST(json_extract(x, '$.numTasks') AS INTEGER), 0) AS num_tasks,
+       COALESCE(CAST(json_extract(x, '$.numCompletedTasks') AS INTEGER), 0) AS num_completed_tasks,
+       COALESCE(CAST(json_extract(x, '$.stageIds') AS INTEGER[]), []) AS stage_ids
+FROM ({_entries_sql('jobs', '20')}) e
+WHERE json_extract(x, '$.jobId') IS NOT NULL AND json_extract_string(x, '$.status') IS NOT NULL
+"""
+
+STAGE_SNAPSHOTS_SQL = f"""
+SELECT scope, poll_id, poll_ts, app_id, pos, CAST(json_extract(x, '$.stageId') AS INTEGER) AS stage_id,
+       COALESCE(CAST(json_extract(x, '$.attemptId') AS INTEGER), 0) AS attempt_id,
+       COALESCE(json_extract_string(x, '$.name'), '') AS name,
+       json_extract_string(x, '$.status') AS status,
+       COALESCE(CAST(json_extract(x, '$.numTasks') AS INTEGER), 0) AS num_tasks,
+       COALESCE(CAST(json_extract(x, '$.numCompleteTasks') AS INTEGER), 0) AS num_complete_tasks,
+       COALESCE(CAST(json_extract(x, '$.inputBytes') AS BIGINT), 0) AS input_bytes,
+       COALESCE(CAST(json_extract(x, '$.outputBytes') AS BIGINT), 0) AS output_bytes,
+       COALESCE(CAST(json_extract(x, '$.shuffleReadBytes') AS BIGINT), 0) AS shuffle_read_bytes,
+       COALESCE(CAST(json_extract(x, '$.shuffleWriteBytes') AS BIGINT), 0) AS shuffle_write_bytes
+FROM ({_entries_sql('stages', '20')}) e
+WHERE json_extract(x, '$.stageId') IS NOT NULL AND json_extract_string(x, '$.status') IS NOT NULL
+"""
+
+TASK_PROGRESS_SQL = f"""
+SELECT scope, poll_id, app_id, executor_id, CAST(completed_tasks AS DOUBLE) / total_tasks AS progress,
+       CAST(completed_tasks AS VARCHAR) || '/' || CAST(total_tasks AS VARCHAR) AS label
+FROM ({EXECUTOR_SNAPSHOTS_SQL}) s WHERE total_tasks > 0
+"""
+
+EXECUTOR_MEMORY_PEAKS_SQL = f"""
+SELECT scope, app_id, executor_id, COUNT(DISTINCT poll_id) AS snapshots,
+       MAX(memory_used) AS peak_memory_used, MAX(max_memory) AS max_memory,
+       CASE WHEN MAX(max_memory) <> 0 THEN MAX(memory_used) / MAX(max_memory) END AS peak_fraction,
+       MIN(poll_ts) AS first_poll_ts, MAX(poll_ts) AS last_poll_ts,
+       arg_max(completed_tasks, poll_id * 100000 + pos) AS final_completed_tasks
+FROM ({EXECUTOR_SNAPSHOTS_SQL}) s GROUP BY scope, app_id, executor_id
+"""
+
+STAGE_TIMELINES_SQL = f"""
+SELECT scope, app_id, stage_id, attempt_id, MIN(poll_ts) AS first_seen,
+       MIN(poll_ts) FILTER (WHERE status = 'ACTIVE') AS first_active,
+       MIN(poll_ts) FILTER (WHERE status = 'COMPLETE') AS completed,
+       arg_max(status, poll_id * 100 + pos) AS last_status, COUNT(DISTINCT poll_id) AS observations,
+       arg_max(num_tasks, poll_id * 100 + pos) AS num_tasks,
+       MAX(shuffle_write_bytes) AS max_shuffle_write_bytes, MAX(input_bytes) AS max_input_bytes
+FROM ({STAGE_SNAPSHOTS_SQL}) s GROUP BY scope, app_id, stage_id, attempt_id
+"""
+
+CONNECTION_EVENTS_SQL = """
+WITH p AS (
+  SELECT scope, poll_id, poll_ts,
+         COALESCE(driver_found AND json_valid(applications) AND json_type(applications) = 'ARRAY'
+                  AND json_array_length(applications) > 0, FALSE) AS connected,
+         json_extract_string(applications, '$[0].id') AS first_app
+  FROM api_polls QUALIFY row_number() OVER (PARTITION BY poll_id ORDER BY landed_ts) = 1),
+q AS (SELECT *, COALESCE(lag(connected) OVER (PARTITION BY scope ORDER BY poll_id), FALSE) AS before FROM p)
+SELECT scope, poll_id, poll_ts, CASE WHEN connected THEN 'connect' ELSE 'disconnect' END AS kind,
+       CASE WHEN connected THEN first_app END AS app_id,
+       CASE WHEN connected THEN '[OK] Connected to Spark Driver API'
+            ELSE '[DISCONNECT] Spark Driver disconnected' END AS message
+FROM q WHERE connected <> before
+"""
+
+SHUFFLE_SUMMARY_SQL = f"""
+WITH ex AS (SELECT poll_id, bool_or(total_shuffle_write > 0) AS any_write,
+                   SUM(total_shuffle_write) AS total FROM ({EXECUTOR_SNAPSHOTS_SQL}) s GROUP BY poll_id),
+st AS (SELECT poll_id, bool_or(status = 'ACTIVE' AND shuffle_write_bytes > 0) AS active
+       FROM ({STAGE_SNAPSHOTS_SQL}) s GROUP BY poll_id)
+SELECT c.scope, c.poll_id, c.poll_ts, c.app_id,
+       CASE WHEN json_valid(c.executors) AND json_type(c.executors) = 'ARRAY'
+            THEN COALESCE(ex.any_write, FALSE) END AS has_shuffle,
+       CASE WHEN json_valid(c.stages) AND json_type(c.stages) = 'ARRAY'
+            THEN COALESCE(st.active, FALSE) END AS active_shuffle,
+       CASE WHEN json_valid(c.executors) AND json_type(c.executors) = 'ARRAY'
+            THEN CAST(COALESCE(ex.total, 0) AS BIGINT) END AS total_shuffle_write
+FROM ({CONNECTED_API_POLLS_SQL}) c LEFT JOIN ex USING (poll_id) LEFT JOIN st USING (poll_id)
+"""

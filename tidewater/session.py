@@ -25,6 +25,9 @@ DEFAULT_CONF = {
 }
 
 
+_LOCAL_DIRS: dict[str, str] = {}
+
+
 def build_session(app_name: str = "tidewater", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with adaptive execution and UTC time."""
@@ -44,15 +47,16 @@ def shared_dir(spark: SparkSession) -> str:
     registered; on a cluster an unset value is an error, because a
     machine-local folder would not survive executor loss.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not sc.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
-    folder = tempfile.mkdtemp(prefix="tidewater-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
+    folder = _LOCAL_DIRS.get(sc.applicationId)
+    if folder is None:
+        folder = _LOCAL_DIRS[sc.applicationId] = tempfile.mkdtemp(prefix="tidewater-")
+        sc.setCheckpointDir(folder)
     return folder
 
 
