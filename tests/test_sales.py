@@ -24,6 +24,7 @@ CASES = [
     ("order_totals", rep.ORDER_TOTALS_SQL, False),
     ("quarantine_order_lines", rep.QUARANTINE_ORDER_LINES_SQL, False),
     ("duplicate_order_lines", rep.DUPLICATE_ORDER_LINES_SQL, False),
+    ("sales_text_variants", rep.SALES_TEXT_VARIANTS_SQL, False),
 ]
 
 

@@ -97,6 +97,14 @@ def app_events(parsed_api: DataFrame) -> DataFrame:
     Within a poll: the connection event, then stage events by position, a
     shuffle event before a completion of the same stage.
     """
+    return number_within(app_event_rows(parsed_api), ["scope"],
+                         F.floor(F.col("poll_id") / F.lit(1 << 16)),
+                         [F.col("poll_id"), F.col("_r1"), F.col("pos"), F.col("_r2")],
+                         out="event_seq")
+
+
+def app_event_rows(parsed_api: DataFrame) -> DataFrame:
+    """The API events with their in-poll ordering keys (``_r1``, ``pos``, ``_r2``), unnumbered."""
     obs = stage_observations(parsed_api)
     conn = connection_events(parsed_api).select(
         "scope", "poll_id", "poll_ts", F.lit("spark").alias("type"), "message",
@@ -104,10 +112,7 @@ def app_events(parsed_api: DataFrame) -> DataFrame:
     staged = stage_events(obs).select(
         "scope", "poll_id", "poll_ts", F.col("kind").alias("type"), "message",
         F.lit(1).alias("_r1"), "pos", F.when(F.col("kind") == "shuffle", 0).otherwise(1).alias("_r2"))
-    events = conn.unionByName(staged)
-    return number_within(events, ["scope"], F.floor(F.col("poll_id") / F.lit(1 << 16)),
-                         [F.col("poll_id"), F.col("_r1"), F.col("pos"), F.col("_r2")],
-                         out="event_seq")
+    return conn.unionByName(staged)
 
 
 APP_EVENT_COLUMNS = ["scope", "event_seq", "poll_id", "poll_ts", "type", "message"]

@@ -13,8 +13,8 @@ HOUR_MICROS = 3600 * 1_000_000
 
 
 def activity_feed(pod_events: DataFrame, app_events: DataFrame) -> DataFrame:
-    """Merge lifecycle events (``pod_changes.lifecycle_events``) and API events
-    (``api_changes.app_events``) and number them per scope.
+    """Merge lifecycle events (``pod_changes.lifecycle_event_rows``) and API events
+    (``api_changes.app_event_rows``) and number them per scope.
 
     Order: time; at equal time pod events first; within a pod poll phase
     events by position, then absences by previous position, then name;
@@ -27,8 +27,7 @@ def activity_feed(pod_events: DataFrame, app_events: DataFrame) -> DataFrame:
         F.lit(0).alias("_r2"), "name")
     api = app_events.select(
         "scope", F.col("poll_ts").alias("ts"), "type", "message",
-        F.lit(1).alias("_src"), "poll_id", F.col("event_seq").alias("_r1"),
-        F.lit(0).alias("pos"), F.lit(0).alias("_r2"), F.lit("").alias("name"))
+        F.lit(1).alias("_src"), "poll_id", "_r1", "pos", "_r2", F.lit("").alias("name"))
     events = pods.unionByName(api)
     numbered = number_within(
         events, ["scope"], F.floor(F.unix_micros("ts") / F.lit(HOUR_MICROS)),

@@ -99,7 +99,17 @@ def pod_deletions(lst: DataFrame, polls: DataFrame) -> DataFrame:
 
 
 def lifecycle_events(lst: DataFrame, polls: DataFrame) -> DataFrame:
-    """Phase events and destroyed-by-absence events, numbered per scope.
+    """Phase events and destroyed-by-absence events, numbered per scope (``event_seq``)."""
+    events = lifecycle_event_rows(lst, polls)
+    numbered = number_within(
+        events, ["scope"], F.floor(F.col("seq") / F.lit(1 << 14)),
+        [F.col("seq"), F.col("_cause_rank"), F.col("pos"), F.col("name")], out="event_seq")
+    return numbered.select("scope", "event_seq", "poll_id", "poll_ts", "name", "role", "kind",
+                           "cause", "message", "pos", "_cause_rank")
+
+
+def lifecycle_event_rows(lst: DataFrame, polls: DataFrame) -> DataFrame:
+    """Phase events and destroyed-by-absence events with their ordering keys, unnumbered.
 
     One full outer join of each listing with the same pod's listing at the
     previous successful poll gives both kinds: a listing without (or with a
@@ -130,12 +140,7 @@ def lifecycle_events(lst: DataFrame, polls: DataFrame) -> DataFrame:
                     F.format_string("[OK] %s Pod [%s] destroyed", _role_word(F.col("prev_role")),
                                     F.col("name")).alias("message"),
                     F.col("prev_pos").alias("pos"), "seq", F.lit(1).alias("_cause_rank")))
-    events = phase.unionByName(gone)
-    numbered = number_within(
-        events, ["scope"], F.floor(F.col("seq") / F.lit(1 << 14)),
-        [F.col("seq"), F.col("_cause_rank"), F.col("pos"), F.col("name")], out="event_seq")
-    return numbered.select("scope", "event_seq", "poll_id", "poll_ts", "name", "role", "kind",
-                           "cause", "message", "pos", "_cause_rank")
+    return phase.unionByName(gone)
 
 
 LIFECYCLE_COLUMNS = ["scope", "event_seq", "poll_id", "poll_ts", "name", "role", "kind", "cause",

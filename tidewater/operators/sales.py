@@ -189,3 +189,35 @@ def customer_segments(stats: DataFrame, spend_quantiles=(0.5, 0.9)) -> DataFrame
                     spend_tier.alias("spend_tier"), frequency.alias("frequency_tier"),
                     breadth.alias("breadth"))
             .withColumn("segment", F.concat_ws("_", "spend_tier", "frequency_tier", "breadth")))
+
+
+# Accented Latin letters and the plain letters they fold to, position by position.
+ACCENTED = "áàâäãåéèêëíìîïóòôöõúùûüýÿñçÁÀÂÄÃÅÉÈÊËÍÌÎÏÓÒÔÖÕÚÙÛÜÝÑÇ"
+PLAIN = "aaaaaaeeeeiiiiooooouuuuyyncAAAAAAEEEEIIIIOOOOOUUUUYNC"
+
+
+def normalized_text(col: Column) -> Column:
+    """Case-, space- and accent-insensitive key of a text value."""
+    return F.lower(F.trim(F.regexp_replace(F.translate(col, ACCENTED, PLAIN), r"\s+", " ")))
+
+
+def text_variants(sales: DataFrame, cols=("region", "category")) -> DataFrame:
+    """Raw spellings of each text column per normalized key, with line counts.
+
+    Rollups compare text exactly, so 'north', ' North' and 'Nórth' form
+    separate groups; this report shows which keys are split and how much.
+    Keys with a single spelling are left out.
+    """
+    parts = [sales.select(F.lit(c).alias("column"), F.col(c).alias("variant"))
+             .filter(F.col("variant").isNotNull()) for c in cols]
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    counts = (rows.groupBy("column", "variant").agg(F.count(F.lit(1)).alias("lines"))
+              .withColumn("normalized", normalized_text(F.col("variant"))))
+    w = Window.partitionBy("column", "normalized")
+    return (counts.withColumn("spellings", F.count(F.lit(1)).over(w))
+            .withColumn("key_lines", F.sum("lines").over(w))
+            .filter(F.col("spellings") > 1)
+            .select("column", "normalized", "variant", "lines",
+                    (F.col("lines") / F.col("key_lines")).alias("share_of_key")))

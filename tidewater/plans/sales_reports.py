@@ -130,6 +130,11 @@ def heavy_hitter_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
+def sales_text_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw spellings of region and category per normalized key, for data-quality review."""
+    return ops.text_variants(order_lines(spark, tables_dir))
+
+
 # Reference SQL (DuckDB dialect, tables registered as views by name) stating
 # what the reports above return; tests compare the Spark results with them.
 CLEAN_SALES_SQL = """
@@ -218,3 +223,15 @@ FROM order_lines
 GROUP BY ALL
 HAVING COUNT(*) > 1
 """
+
+SALES_TEXT_VARIANTS_SQL = """
+WITH r AS (SELECT 'region' AS "column", region AS variant FROM order_lines WHERE region IS NOT NULL
+           UNION ALL
+           SELECT 'category', category FROM order_lines WHERE category IS NOT NULL),
+c AS (SELECT "column", variant, COUNT(*) AS lines,
+             lower(trim(regexp_replace(strip_accents(variant), '\\s+', ' ', 'g'))) AS normalized
+      FROM r GROUP BY ALL)
+SELECT "column", normalized, variant, lines,
+       lines / SUM(lines) OVER (PARTITION BY "column", normalized) AS share_of_key
+FROM c QUALIFY COUNT(*) OVER (PARTITION BY "column", normalized) > 1
+"""

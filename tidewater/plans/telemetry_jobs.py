@@ -61,8 +61,8 @@ def spark_app_events_job(spark: SparkSession, api_polls: DataFrame, out_dir: str
 def feed_from_polls(pod_polls: DataFrame, api_polls: DataFrame) -> DataFrame:
     polls = pods_ops.numbered_polls(pod_polls)
     lst = pods_ops.listings(pod_polls, polls)
-    return feed_ops.activity_feed(pods_ops.lifecycle_events(lst, polls),
-                                  api.app_events(snap.parse_api_polls(api_polls)))
+    return feed_ops.activity_feed(pods_ops.lifecycle_event_rows(lst, polls),
+                                  api.app_event_rows(snap.parse_api_polls(api_polls)))
 
 
 def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
@@ -125,7 +125,7 @@ def state_document(pod_polls: DataFrame, api_polls: DataFrame, recent: int = 50)
              .groupBy("scope").agg(F.array_sort(F.collect_list(F.struct(
                  "pos", "executor_id", "is_active", "active_tasks", "completed_tasks", "total_tasks",
                  "memory_used", "max_memory", "total_shuffle_read", "total_shuffle_write"))).alias("executors")))
-    feed = feed_ops.activity_feed(pods_ops.lifecycle_events(lst, polls), api.app_events(parsed))
+    feed = feed_ops.activity_feed(pods_ops.lifecycle_event_rows(lst, polls), api.app_event_rows(parsed))
     events = (feed_ops.recent_events(feed, recent).groupBy("scope")
               .agg(F.array_sort(F.collect_list(F.struct("event_seq", "time", "type", "message")))
                    .alias("events")))

@@ -171,8 +171,8 @@ def stage_timelines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def activity_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, polls, lst = _pod_inputs(spark, tables_dir)
-    return feed_ops.activity_feed(pods_ops.lifecycle_events(lst, polls),
-                                  api.app_events(_parsed_api(spark, tables_dir)))
+    return feed_ops.activity_feed(pods_ops.lifecycle_event_rows(lst, polls),
+                                  api.app_event_rows(_parsed_api(spark, tables_dir)))
 
 
 def recent_events(spark: SparkSession, tables_dir: str) -> DataFrame:
