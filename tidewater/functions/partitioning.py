@@ -1,0 +1,19 @@
+"""Partitioning helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Spread ``df`` over the default parallelism when it has fewer partitions.
+
+    JSON parsing of landed payloads is CPU-heavy; a small input stored as one
+    unsplittable file would otherwise be parsed by a single task. Large
+    inputs already span many partitions and are returned unchanged, so they
+    are never shuffled by this.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.functions.partitioning import spread_if_narrow
 from tidewater.functions.json_schemas import (
     APPLICATIONS_SCHEMA, EXECUTORS_SCHEMA, JOBS_SCHEMA, POD_LIST_SCHEMA, STAGES_SCHEMA,
     parse_array, parse_object)
@@ -29,7 +30,7 @@ def _late() -> Column:
 def parse_pod_polls(pod_polls: DataFrame) -> DataFrame:
     """Per landed row: key columns, ``success`` and the parsed listing ``doc``."""
     doc = parse_object(F.col("payload"), POD_LIST_SCHEMA)
-    return (pod_polls.select("scope", "poll_id", "poll_ts", "landed_ts", "ok", doc.alias("doc"))
+    return (spread_if_narrow(pod_polls).select("scope", "poll_id", "poll_ts", "landed_ts", "ok", doc.alias("doc"))
             .withColumn("success", F.coalesce(F.col("ok"), F.lit(False)) & F.col("doc").isNotNull()))
 
 
@@ -112,7 +113,7 @@ def parse_api_polls(api_polls: DataFrame) -> DataFrame:
     with narrow schemas and are null when missing or not a JSON array.
     """
     apps = parse_array(F.col("applications"), APPLICATIONS_SCHEMA)
-    parsed = api_polls.select(
+    parsed = spread_if_narrow(api_polls).select(
         "scope", "poll_id", "poll_ts", "landed_ts",
         (F.coalesce(F.col("driver_found"), F.lit(False))
          & F.coalesce(F.size(apps) > 0, F.lit(False))).alias("connected"),

@@ -10,6 +10,7 @@ from tidewater.operators import feed as feed_ops
 from tidewater.operators import metrics
 from tidewater.operators import pod_changes as pods_ops
 from tidewater.operators import snapshots as snap
+from tidewater.session import shared_dir
 from tidewater.sources.tables import read_table
 
 
@@ -26,9 +27,16 @@ def _parsed_api(spark, tables_dir):
 
 
 def _pod_inputs(spark, tables_dir):
+    """Landed pod polls, numbered successful polls and per-poll listings.
+
+    The numbered polls and listings feed several joins each; they are
+    checkpointed (written once to the shared checkpoint folder) so every
+    branch reads the same narrow rows instead of re-parsing the payloads.
+    """
+    shared_dir(spark)
     raw = pod_polls(spark, tables_dir)
-    polls = pods_ops.numbered_polls(raw)
-    return raw, polls, pods_ops.listings(raw, polls)
+    polls = pods_ops.numbered_polls(raw).checkpoint()
+    return raw, polls, pods_ops.listings(raw, polls).checkpoint()
 
 
 # ------------------------------------------------------------------ snapshots

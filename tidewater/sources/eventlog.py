@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.functions.partitioning import spread_if_narrow
+
 CORRUPT = "_corrupt_record"
 
 L, I, S, B = T.LongType(), T.IntegerType(), T.StringType(), T.BooleanType()
@@ -64,7 +66,7 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
     """
     ev = F.from_json("line", EVENT_SCHEMA, {"mode": "PERMISSIVE",
                                             "columnNameOfCorruptRecord": CORRUPT})
-    return (lines.select("log_path", "line_no", ev.alias("ev"))
+    return (spread_if_narrow(lines).select("log_path", "line_no", ev.alias("ev"))
             .withColumn("app_id", app_id_of(F.col("log_path")))
             .withColumn("finished", finished_of(F.col("log_path")))
             .withColumn("valid", F.col("ev").isNotNull() & F.col(f"ev.{CORRUPT}").isNull()
