@@ -93,7 +93,8 @@ def test_etl_and_incremental_load_agree(spark, data_root):
     a = sorted((tuple(r) for r in loaded.collect()), key=key)
     b = sorted((tuple(r) for r in again.clean.collect()), key=key)
     assert a == b
-    files_loaded = spark.read.parquet(ledger).select("source_file").distinct().count()
+    from tidewater.streaming.sales_stream import read_loaded_files
+    files_loaded = read_loaded_files(spark, ledger).select("source_file").distinct().count()
     with_data = [p for p, lines in files.items() if any(l.strip() for n, l in lines.items() if n > 1)]
     assert files_loaded == len(with_data)
 

@@ -53,5 +53,6 @@ def test_snapshot_ingest_stores_copies_once(spark, odd_dir):
     assert ledger.count() == ledger.select("source", "poll_id").distinct().count()
     assert ledger.count() == (pods.select("poll_id").distinct().count()
                               + api.select("poll_id").distinct().count())
-    snaps = spark.read.parquet(f"{out}/pod_snapshots")
+    from tidewater.sources.parquet import read_published
+    snaps = read_published(spark, f"{out}/pod_snapshots")
     assert snaps.count() == snaps.select("poll_id", "pos").distinct().count()

@@ -87,7 +87,7 @@ def append_feed(spark: SparkSession, feed: DataFrame, feed_path: str) -> DataFra
                .filter(F.col("_stored").isNull() | (F.col("event_seq") > F.col("_stored")))
                .drop("_stored"))
     new.write.mode("append").parquet(feed_path)
-    return parquet_read_back(spark, feed_path)
+    return spark.read.parquet(feed_path)
 
 
 def activity_feed_job(spark: SparkSession, pod_polls: DataFrame, api_polls: DataFrame,
@@ -144,14 +144,6 @@ def state_document(pod_polls: DataFrame, api_polls: DataFrame, recent: int = 50)
 
 # ------------------------------------------------------------------ merge by batches
 
-def _committed_before(spark: SparkSession, store: str, batch_id: int) -> int | None:
-    commits = _read_if_present(spark, f"{store}/_commits")
-    if commits is None:
-        return None
-    row = commits.filter(F.col("batch_id") < batch_id).agg(F.max("batch_id").alias("b")).first()
-    return None if row is None or row.b is None else int(row.b)
-
-
 def merge_pod_polls(spark: SparkSession, batch: DataFrame, store_dir: str, batch_id: int) -> DataFrame:
     """Merge one batch of landed pod polls into the stored current-pod table.
 
@@ -159,28 +151,30 @@ def merge_pod_polls(spark: SparkSession, batch: DataFrame, store_dir: str, batch
     successful polls and each pod's last listing. Pod state depends only on
     those two, so a poll landing late simply joins the ledger (and may
     become a pod's last listing) and takes its place in poll order. Batch
-    ``k`` reads the tables of the last committed batch before ``k`` and writes
-    its own folders, so rerunning a batch rewrites the same result.
+    ``k`` reads the tables of the last committed batch before ``k`` and
+    commits its own, so rerunning a batch produces the same result.
     Returns the state table after this batch.
     """
-    store = store_dir.rstrip("/")
-    prev = _committed_before(spark, store, batch_id)
+    from tidewater.streaming.batch_store import BatchStore
+    store = BatchStore(spark, store_dir)
     ledger = snap.successful_pod_polls(batch)
     last = pods_ops.last_listings(pods_ops.listings(batch, number_by_id(ledger, ["scope"], "poll_id")))
-    if prev is not None:
-        ledger = ledger.unionByName(spark.read.parquet(f"{store}/ledger/batch={prev}"))
-        last = last.unionByName(spark.read.parquet(f"{store}/listings/batch={prev}"))
-    ledger = ledger.dropDuplicates(["poll_id"])
-    last = (last.groupBy("scope", "name")
-            .agg(F.max_by(F.struct(*[c for c in last.columns if c not in ("scope", "name")]),
-                          "poll_id").alias("l"))
-            .select("scope", "name", "l.*"))
-    _write(ledger, f"{store}/ledger/batch={batch_id}")
-    _write(last, f"{store}/listings/batch={batch_id}")
-    ledger = spark.read.parquet(f"{store}/ledger/batch={batch_id}")
-    last = spark.read.parquet(f"{store}/listings/batch={batch_id}")
+    prev_ledger, prev_last = store.state("ledger", batch_id), store.state("listings", batch_id)
+    if prev_ledger is not None:
+        ledger = ledger.unionByName(prev_ledger)
+        last = last.unionByName(prev_last)
+    ledger = store.write("ledger", ledger.dropDuplicates(["poll_id"]), batch_id)
+    last = store.write("listings", last.groupBy("scope", "name")
+                       .agg(F.max_by(F.struct(*[c for c in last.columns if c not in ("scope", "name")]),
+                                     "poll_id").alias("l"))
+                       .select("scope", "name", "l.*"), batch_id)
     state = pods_ops.pod_state_from_last(last, number_by_id(ledger, ["scope"], "poll_id"))
-    _write(state.select(*pods_ops.STATE_COLUMNS), f"{store}/state/batch={batch_id}")
-    spark.createDataFrame([(True,)], "committed boolean").write.mode("overwrite").parquet(
-        f"{store}/_commits/batch_id={batch_id}")
-    return spark.read.parquet(f"{store}/state/batch={batch_id}")
+    state = store.write("state", state.select(*pods_ops.STATE_COLUMNS), batch_id)
+    store.commit(batch_id)
+    return state
+
+
+def pod_state_table(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The stored current-pod table after the last committed batch."""
+    from tidewater.streaming.batch_store import BatchStore
+    return BatchStore(spark, store_dir).latest("state")

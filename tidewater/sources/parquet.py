@@ -1,22 +1,56 @@
-"""Parquet sinks and read-back, and schema description."""
+"""Parquet publication and read-back, and schema description.
+
+A published table is a folder of immutable versions: every publication
+writes ``<path>/version=<id>`` and then appends its id to
+``<path>/_versions``; readers take the newest recorded version. Earlier
+versions are never deleted by this library, so a failed publication leaves
+the previous one readable, and a rerun publishes an identical new version.
+"""
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
-def parquet_overwrite(df: DataFrame, path: str) -> None:
-    """Replace the folder at ``path`` with the rows of ``df``.
+def _version_id() -> str:
+    now = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"v{now}_{uuid.uuid4().hex[:8]}"
+
+
+def publish(df: DataFrame, path: str) -> str:
+    """Publish ``df`` as the new current version of the table at ``path``.
 
-    Files are written in parallel by every task (never ``coalesce(1)``); the
-    file committer makes the replacement atomic per job.
+    Files are written in parallel by every task (never ``coalesce(1)``).
+    Returns the folder of the new version.
     """
-    df.write.mode("overwrite").parquet(path)
+    base = path.rstrip("/")
+    version = _version_id()
+    target = f"{base}/version={version}"
+    df.write.mode("errorifexists").parquet(target)
+    (df.sparkSession.createDataFrame([(version,)], "version string")
+     .write.mode("append").parquet(f"{base}/_versions"))
+    return target
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The current (newest recorded) version of a published table."""
+    base = path.rstrip("/")
+    latest = spark.read.parquet(f"{base}/_versions").agg(F.max("version")).first()[0]
+    return spark.read.parquet(f"{base}/version={latest}")
+
+
+def parquet_overwrite(df: DataFrame, path: str) -> None:
+    """Replace the published content at ``path`` (a new version; nothing is deleted)."""
+    publish(df, path)
 
 
 def parquet_read_back(spark: SparkSession, path: str) -> DataFrame:
-    """Read a published Parquet table back."""
-    return spark.read.parquet(path)
+    """Read a published table back."""
+    return read_published(spark, path)
 
 
 def describe_schema(spark: SparkSession, df: DataFrame) -> DataFrame:

@@ -1,15 +1,17 @@
 """Versioned per-micro-batch tables for ``foreachBatch`` sinks and state.
 
-Micro-batch ``k`` reads the state written by the last committed batch
-before ``k`` and writes its own folders ``<name>/batch_id=<k>``, then a
-commit marker. A micro-batch replayed after a failure therefore recomputes
-the same output from the same inputs and overwrites its own folders: nothing
-is lost or written twice. Sinks are read as the union of the committed
-batch folders.
+Micro-batch ``k`` reads the state left by the last committed batch before
+``k`` and writes its own folders ``<name>/batch_id=<k>/attempt=<id>``, then
+appends a commit record naming that attempt. Nothing is ever deleted or
+overwritten: a micro-batch replayed after a failure writes a new attempt
+from the same inputs, and readers only see committed attempts, so no row is
+lost or counted twice.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +21,11 @@ class BatchStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._attempts: dict[int, str] = {}
         self._prev: dict[int, int | None] = {}
 
-    def _path(self, name: str, batch_id: int | None = None) -> str:
-        base = f"{self.root}/{name}"
-        return base if batch_id is None else f"{base}/batch_id={batch_id}"
+    def _attempt(self, batch_id: int) -> str:
+        return self._attempts.setdefault(batch_id, "a" + uuid.uuid4().hex)
 
     def _read(self, path: str) -> DataFrame | None:
         try:
@@ -32,45 +34,64 @@ class BatchStore:
             return None
 
     def committed(self) -> DataFrame | None:
-        return self._read(self._path("_commits"))
+        """One row per committed batch: batch_id and the attempt that holds its output."""
+        commits = self._read(f"{self.root}/_commits")
+        if commits is None:
+            return None
+        return commits.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+
+    def _committed_attempt(self, batch_id: int) -> str:
+        row = self.committed().filter(F.col("batch_id") == batch_id).first()
+        return row.attempt
 
     def last_committed_before(self, batch_id: int) -> int | None:
         if batch_id not in self._prev:
             commits = self.committed()
-            if commits is None:
-                self._prev[batch_id] = None
-            else:
+            value = None
+            if commits is not None:
                 row = (commits.filter(F.col("batch_id") < batch_id)
                        .agg(F.max("batch_id").alias("b")).first())
-                self._prev[batch_id] = None if row.b is None else int(row.b)
+                value = None if row.b is None else int(row.b)
+            self._prev[batch_id] = value
         return self._prev[batch_id]
 
+    def _path(self, name: str, batch_id: int, attempt: str) -> str:
+        return f"{self.root}/{name}/batch_id={batch_id}/attempt={attempt}"
+
     def state(self, name: str, batch_id: int) -> DataFrame | None:
-        """The ``name`` state as left by the last committed batch before ``batch_id``."""
+        """The ``name`` table as left by the last committed batch before ``batch_id``."""
         prev = self.last_committed_before(batch_id)
-        return None if prev is None else self._read(self._path(name, prev))
+        if prev is None:
+            return None
+        return self._read(self._path(name, prev, self._committed_attempt(prev)))
 
     def write(self, name: str, df: DataFrame, batch_id: int) -> DataFrame:
-        path = self._path(name, batch_id)
-        df.write.mode("overwrite").parquet(path)
+        """Write this attempt's ``name`` output for ``batch_id`` and read it back."""
+        path = self._path(name, batch_id, self._attempt(batch_id))
+        df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
+    def written(self, name: str, batch_id: int) -> DataFrame:
+        """This attempt's ``name`` output for ``batch_id`` (written earlier in the step)."""
+        return self.spark.read.parquet(self._path(name, batch_id, self._attempt(batch_id)))
+
     def commit(self, batch_id: int) -> None:
-        (self.spark.createDataFrame([(True,)], "committed boolean")
-         .write.mode("overwrite").parquet(self._path("_commits", batch_id)))
+        (self.spark.createDataFrame([(batch_id, self._attempt(batch_id))], "batch_id long, attempt string")
+         .write.mode("append").parquet(f"{self.root}/_commits"))
 
     def appended(self, name: str) -> DataFrame | None:
-        """All committed batch folders of an append-style table, without the batch column."""
-        df = self._read(self._path(name))
+        """All committed batches of an append-style table, without the batch columns."""
+        df = self._read(f"{self.root}/{name}")
         commits = self.committed()
         if df is None or commits is None:
             return None
-        return df.join(commits.select("batch_id"), "batch_id", "left_semi").drop("batch_id")
+        return (df.join(commits, ["batch_id", "attempt"], "left_semi")
+                .drop("batch_id", "attempt"))
 
     def latest(self, name: str) -> DataFrame | None:
         """The most recent committed version of a state-style table."""
         commits = self.committed()
         if commits is None:
             return None
-        last = commits.agg(F.max("batch_id").alias("b")).first().b
-        return self._read(self._path(name, last))
+        row = commits.orderBy(F.col("batch_id").desc()).first()
+        return self._read(self._path(name, int(row.batch_id), row.attempt))

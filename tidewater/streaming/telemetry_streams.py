@@ -273,23 +273,27 @@ def start_poll_ingest_stream(spark: SparkSession, pod_uri: str, api_uri: str, ou
     """Keep the pod, job, stage and executor snapshot tables current.
 
     Copies of a poll land with the same ``landed_ts``; the streams drop them
-    with a state store bounded by a watermark on ``landed_ts``.
+    with a state store bounded by a watermark on ``landed_ts``. Each
+    micro-batch appends its snapshot rows as a committed batch of a
+    ``BatchStore`` (``<out>/pods`` and ``<out>/api``).
     """
     out = out_dir.rstrip("/")
+    pod_store, api_store = BatchStore(spark, f"{out}/pods"), BatchStore(spark, f"{out}/api")
     pods = (read_stream(spark, pod_uri, POD_POLL_SCHEMA, max_files)
             .withWatermark("landed_ts", copy_delay).dropDuplicatesWithinWatermark(["poll_id"]))
     apis = (read_stream(spark, api_uri, API_POLL_SCHEMA, max_files)
             .withWatermark("landed_ts", copy_delay).dropDuplicatesWithinWatermark(["poll_id"]))
 
     def pod_batch(df, bid):
-        snap.pod_snapshots(df).write.mode("overwrite").parquet(f"{out}/pod_snapshots/batch_id={bid}")
+        pod_store.write("pod_snapshots", snap.pod_snapshots(df), bid)
+        pod_store.commit(bid)
 
     def api_batch(df, bid):
         parsed = snap.parse_api_polls(df).persist()
-        snap.job_snapshots(parsed).write.mode("overwrite").parquet(f"{out}/job_snapshots/batch_id={bid}")
-        snap.stage_snapshots(parsed).write.mode("overwrite").parquet(f"{out}/stage_snapshots/batch_id={bid}")
-        snap.executor_snapshots(parsed).write.mode("overwrite").parquet(
-            f"{out}/executor_snapshots/batch_id={bid}")
+        api_store.write("job_snapshots", snap.job_snapshots(parsed), bid)
+        api_store.write("stage_snapshots", snap.stage_snapshots(parsed), bid)
+        api_store.write("executor_snapshots", snap.executor_snapshots(parsed), bid)
+        api_store.commit(bid)
         parsed.unpersist()
 
     cp = checkpoint_dir.rstrip("/")
@@ -298,7 +302,9 @@ def start_poll_ingest_stream(spark: SparkSession, pod_uri: str, api_uri: str, ou
 
 
 def snapshot_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/{name}").drop("batch_id")
+    """A snapshot table kept by ``start_poll_ingest_stream`` (committed batches only)."""
+    side = "pods" if name == "pod_snapshots" else "api"
+    return BatchStore(spark, f"{out_dir.rstrip('/')}/{side}").appended(name)
 
 
 # ------------------------------------------------------------------ activity-feed sink
@@ -324,13 +330,12 @@ def event_sink_step(spark: SparkSession, store: BatchStore, pods_store: BatchSto
     api_rows = batch.filter(F.col("source") == "api").select(*API_POLL_SCHEMA.fieldNames())
     pod_lifecycle_step(spark, pods_store, pod_rows, batch_id)
     app_events_step(spark, api_store, api_rows, batch_id)
-    new = _feed_keys(pods_store._read(pods_store._path("events", batch_id)),
-                     api_store._read(api_store._path("events", batch_id)))
+    new = _feed_keys(pods_store.written("events", batch_id), api_store.written("events", batch_id))
     pending = store.state("pending", batch_id)
     prev_seq = store.state("last_seq", batch_id)
-    progress = (spark.read.parquet(pods_store._path("last_poll", batch_id))
+    progress = (pods_store.written("last_poll", batch_id)
                 .select("scope", F.col("poll_ts").alias("_p"))
-                .join(spark.read.parquet(api_store._path("last_rows", batch_id))
+                .join(api_store.written("last_rows", batch_id)
                       .filter(F.col("_role") == "poll").select("scope", F.col("poll_ts").alias("_a")),
                       "scope", "full"))
     cands = new if pending is None else new.unionByName(pending)
