@@ -10,6 +10,7 @@ CASES = [
     ("executor_run_history", h.EXECUTOR_RUN_HISTORY_SQL),
     ("failed_task_report", h.FAILED_TASK_REPORT_SQL),
     ("event_log_quarantine", h.EVENT_LOG_QUARANTINE_SQL),
+    ("app_run_summary", h.APP_RUN_SUMMARY_SQL),
 ]
 
 

@@ -13,6 +13,7 @@ CASES = [
     ("stage_timelines", t.STAGE_TIMELINES_SQL),
     ("connection_events", t.CONNECTION_EVENTS_SQL),
     ("shuffle_summary", t.SHUFFLE_SUMMARY_SQL),
+    ("pod_role_readiness", t.POD_ROLE_READINESS_SQL),
 ]
 
 

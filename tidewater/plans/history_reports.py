@@ -195,3 +195,38 @@ FROM run_log_lines
 QUALIFY NOT json_valid(line) OR json_type(line) <> 'OBJECT'
         OR json_extract_string(line, '$.Event') IS NULL
 """
+
+APP_RUN_SUMMARY_SQL = """
+WITH l AS (
+  SELECT log_path,
+         regexp_replace(string_split(log_path, '/')[-1], '\\.inprogress$', '') AS app_id,
+         NOT ends_with(log_path, '.inprogress') AS finished,
+         json_valid(line) AND json_type(line) = 'OBJECT'
+           AND json_extract_string(line, '$.Event') IS NOT NULL AS valid,
+         line
+  FROM run_log_lines),
+e AS (SELECT *, CASE WHEN valid THEN json_extract_string(line, '$.Event') END AS event FROM l)
+SELECT log_path, any_value(app_id) AS app_id, any_value(finished) AS finished,
+       MAX(json_extract_string(line, '$."App Name"')) FILTER (WHERE event = 'SparkListenerApplicationStart')
+         AS app_name,
+       make_timestamp(MAX(CAST(json_extract(line, '$.Timestamp') AS BIGINT))
+         FILTER (WHERE event = 'SparkListenerApplicationStart') * 1000) AS started,
+       make_timestamp(MAX(CAST(json_extract(line, '$.Timestamp') AS BIGINT))
+         FILTER (WHERE event = 'SparkListenerApplicationEnd') * 1000) AS ended,
+       COUNT(*) FILTER (WHERE event = 'SparkListenerJobStart') AS jobs,
+       COUNT(*) FILTER (WHERE event = 'SparkListenerJobEnd' AND NOT COALESCE(
+         json_extract_string(line, '$."Job Result".Result') = 'JobSucceeded', FALSE)) AS failed_jobs,
+       COUNT(*) FILTER (WHERE event = 'SparkListenerExecutorAdded') AS executors_added,
+       COUNT(*) FILTER (WHERE event = 'SparkListenerTaskEnd') AS tasks,
+       COUNT(*) FILTER (WHERE event = 'SparkListenerTaskEnd' AND COALESCE(
+         CAST(json_extract(line, '$."Task Info".Failed') AS BOOLEAN), FALSE)) AS failed_tasks,
+       CAST(COALESCE(SUM(COALESCE(CAST(json_extract(line, '$."Task Metrics"."Executor Run Time"') AS BIGINT), 0))
+         FILTER (WHERE event = 'SparkListenerTaskEnd'), 0) AS BIGINT) AS run_time_ms,
+       CAST(COALESCE(SUM(COALESCE(CAST(json_extract(line, '$."Task Metrics"."Input Metrics"."Bytes Read"')
+         AS BIGINT), 0)) FILTER (WHERE event = 'SparkListenerTaskEnd'), 0) AS BIGINT) AS input_bytes,
+       CAST(COALESCE(SUM(COALESCE(CAST(json_extract(line,
+         '$."Task Metrics"."Shuffle Write Metrics"."Shuffle Bytes Written"') AS BIGINT), 0))
+         FILTER (WHERE event = 'SparkListenerTaskEnd'), 0) AS BIGINT) AS shuffle_write_bytes,
+       COUNT(*) FILTER (WHERE NOT valid) AS bad_lines
+FROM e GROUP BY log_path
+"""

@@ -401,3 +401,29 @@ SELECT c.scope, c.poll_id, c.poll_ts, c.app_id,
             THEN CAST(COALESCE(ex.total, 0) AS BIGINT) END AS total_shuffle_write
 FROM ({CONNECTED_API_POLLS_SQL}) c LEFT JOIN ex USING (poll_id) LEFT JOIN st USING (poll_id)
 """
+
+POD_ROLE_READINESS_SQL = """
+WITH s AS (
+  SELECT * FROM (SELECT * FROM pod_polls
+                 QUALIFY row_number() OVER (PARTITION BY poll_id ORDER BY landed_ts) = 1) p
+  WHERE ok AND json_valid(payload) AND json_type(payload) = 'OBJECT'),
+i AS (
+  SELECT scope, poll_id, CAST(i AS INTEGER) AS pos, json_extract(payload, '$.items[' || i || ']') AS x
+  FROM s, LATERAL range(CAST(COALESCE(json_array_length(payload, '$.items'), 0) AS BIGINT)) r(i)),
+n AS (
+  SELECT scope, poll_id, pos, COALESCE(json_extract_string(x, '$.metadata.name'), 'unknown') AS name,
+         json_exists(x, '$.metadata.labels."spark-role"') AS has_spark_role,
+         json_extract_string(x, '$.metadata.labels."spark-role"') AS spark_role,
+         json_extract_string(x, '$.metadata.labels.app') AS app,
+         COALESCE(json_array_length(x, '$.status.containerStatuses'), 0) AS containers,
+         from_json(json_extract(x, '$.status.containerStatuses'), '["json"]') AS cs
+  FROM i)
+SELECT scope, poll_id, pos, name,
+       CASE WHEN has_spark_role THEN spark_role
+            WHEN app = 'minio' THEN 'minio' WHEN app = 'spark-history' THEN 'history'
+            WHEN app = 'jupyter-spark' THEN 'jupyter'
+            WHEN starts_with(name, 'spark-operator') THEN 'operator' ELSE 'unknown' END AS role,
+       containers > 0 AND COALESCE(list_bool_and(list_transform(cs,
+           lambda c: COALESCE(TRY_CAST(json_extract(c, '$.ready') AS BOOLEAN), FALSE))), FALSE) AS ready
+FROM n
+"""
