@@ -13,7 +13,9 @@ def spread_if_narrow(df: DataFrame) -> DataFrame:
     inputs already span many partitions and are returned unchanged, so they
     are never shuffled by this.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access: keep the input's own partitioning
+        return df
+    return df.repartition(target) if current < target else df
