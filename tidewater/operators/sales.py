@@ -97,6 +97,14 @@ def by_revenue(df: DataFrame, measure: str, *tie_cols: str) -> DataFrame:
                       *[F.col(c).asc_nulls_last() for c in tie_cols])
 
 
+order_by_measure = by_revenue
+
+
+def row_count(df: DataFrame) -> DataFrame:
+    """One row with the number of rows of ``df`` (a partial + final count)."""
+    return df.agg(F.count(F.lit(1)).alias("n_rows"))
+
+
 def top_k(df: DataFrame, measure: str, k: int, *tie_cols: str) -> DataFrame:
     """The first ``k`` rows in ``by_revenue`` order (planned as a bounded top-k)."""
     return by_revenue(df, measure, *tie_cols).limit(k)
