@@ -22,7 +22,7 @@ class BatchStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._attempts: dict[int, str] = {}
-        self._prev: dict[int, int | None] = {}
+        self._prev: dict[int, tuple[int, str] | None] = {}
 
     def _attempt(self, batch_id: int) -> str:
         return self._attempts.setdefault(batch_id, "a" + uuid.uuid4().hex)
@@ -40,30 +40,31 @@ class BatchStore:
             return None
         return commits.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
 
-    def _committed_attempt(self, batch_id: int) -> str:
-        row = self.committed().filter(F.col("batch_id") == batch_id).first()
-        return row.attempt
-
-    def last_committed_before(self, batch_id: int) -> int | None:
+    def _previous(self, batch_id: int) -> tuple[int, str] | None:
+        """(batch id, attempt) of the last committed batch before ``batch_id``, read once per batch."""
         if batch_id not in self._prev:
             commits = self.committed()
             value = None
             if commits is not None:
                 row = (commits.filter(F.col("batch_id") < batch_id)
-                       .agg(F.max("batch_id").alias("b")).first())
-                value = None if row.b is None else int(row.b)
+                       .orderBy(F.col("batch_id").desc()).first())
+                value = None if row is None else (int(row.batch_id), row.attempt)
             self._prev[batch_id] = value
         return self._prev[batch_id]
 
+    def last_committed_before(self, batch_id: int) -> int | None:
+        prev = self._previous(batch_id)
+        return None if prev is None else prev[0]
+
     def _path(self, name: str, batch_id: int, attempt: str) -> str:
         return f"{self.root}/{name}/batch_id={batch_id}/attempt={attempt}"
 
     def state(self, name: str, batch_id: int) -> DataFrame | None:
         """The ``name`` table as left by the last committed batch before ``batch_id``."""
-        prev = self.last_committed_before(batch_id)
+        prev = self._previous(batch_id)
         if prev is None:
             return None
-        return self._read(self._path(name, prev, self._committed_attempt(prev)))
+        return self._read(self._path(name, prev[0], prev[1]))
 
     def write(self, name: str, df: DataFrame, batch_id: int) -> DataFrame:
         """Write this attempt's ``name`` output for ``batch_id`` and read it back."""
