@@ -1,7 +1,6 @@
 """Snapshot, metric and pod-history reports against direct re-statements of their rules."""
 
 import datetime as dt
-import json
 import math
 
 import pytest

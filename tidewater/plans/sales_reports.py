@@ -8,7 +8,6 @@ content, and return the rows read back from it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidewater.operators import sales as ops
 from tidewater.operators import sketches
