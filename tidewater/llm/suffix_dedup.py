@@ -14,12 +14,13 @@ shared lengths first and characters only beyond them, so nothing known to be equ
 read again. Suffixes with one anchor then stand together, and the strings around them
 are compared in full.
 
-Texts are shuffled once, into buckets of bounded size which all steps read.
+Texts are shuffled once, into buckets of bounded size which all steps read. A document
+whose whole text an earlier one has goes entirely, and its suffixes need no sorting.
 """
 
 from __future__ import annotations
 
-import hashlib
+import zlib
 from bisect import bisect_left
 from collections.abc import Iterator
 
@@ -28,6 +29,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.frames import persisted
+
 SPAN = 50
 GRAM = 32
 CHOICES = SPAN - GRAM + 1
@@ -74,13 +77,31 @@ def anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     return tuple(np.concatenate(column) for column in zip(*found))
 
 
-def bucket_texts(texts: pa.Table) -> tuple[list, bytes, np.ndarray]:
+def bucket_texts(table: pa.Table) -> tuple[list, bytes, np.ndarray, list]:
     """Identifiers, joined bytes and ends of a bucket's documents, in an order that only
-    depends on the documents themselves."""
-    rows = sorted(zip(texts.column("id").to_pylist(), (text.encode() for text in texts.column("text").to_pylist())),
-                  key=lambda row: (row[0] is None, row[0] or 0, row[1]))
+    depends on the documents themselves; and identifiers and sizes of those that a marker
+    row names as copies of an earlier document, which are left out of the first three."""
+    ids, texts, marks = (table.column(name).to_pylist() for name in ("id", "text", "copy"))
+    copies = {(doc, mark) for doc, mark in zip(ids, marks) if mark is not None}
+    rows, copied = [], []
+    for doc, text in ((doc, text.encode()) for doc, text in zip(ids, texts) if text is not None):
+        if copies and (doc, zlib.crc32(text)) in copies:
+            copied.append((doc, len(text)))
+        else:
+            rows.append((doc, text))
+    rows.sort(key=lambda row: (row[0] is None, row[0] or 0, row[1]))
     ends = np.cumsum([len(text) for _, text in rows], dtype=np.int64)
-    return [doc for doc, _ in rows], b"".join(text for _, text in rows), ends
+    return [doc for doc, _ in rows], b"".join(text for _, text in rows), ends, copied
+
+
+def copy_markers(rows: DataFrame) -> DataFrame:
+    """A row without text for each document whose whole text an earlier one has."""
+    digests = persisted(rows.filter(F.octet_length("text") >= SPAN).select(
+        "id", "bucket", F.crc32(F.encode("text", "UTF-8")).alias("copy"), F.sha2("text", 256).alias("digest")))
+    first = persisted(digests.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+                      .filter("n > 1").drop("n"))
+    return digests.join(first, "digest").filter("id > first").select(
+        "id", F.lit(None).cast("string").alias("text"), "bucket", "copy")
 
 
 def part_of(hashes: np.ndarray, parts: int) -> np.ndarray:
@@ -215,7 +236,8 @@ def remove_earlier_passages(docs: DataFrame, id_col: str = "doc_id", text_col: s
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets, parts = size // BUCKET_BYTES + 1, max(size // PART_BYTES, 24)
     rows = rows.withColumn("bucket", F.pmod(F.xxhash64("id", F.octet_length("text")), F.lit(buckets)))
-    texts = lambda: rows.groupBy("bucket")
+    marked = rows.withColumn("copy", F.lit(None).cast("long")).unionByName(copy_markers(rows))
+    texts = lambda: marked.groupBy("bucket")
     sample = [row.start.encode() for row in rows.filter(F.octet_length("text") >= SPAN).orderBy(F.xxhash64("id"))
               .limit(SAMPLE_DOCS).select(F.substring("text", 1, 2000).alias("start")).collect()]
     joined = b"".join(sample)
@@ -224,7 +246,7 @@ def remove_earlier_passages(docs: DataFrame, id_col: str = "doc_id", text_col: s
     splitters = [grams[k * len(grams) // parts] for k in range(1, parts)] if grams else []
 
     def list_anchors(bucket: tuple, table: pa.Table) -> pa.Table:
-        _, joined, ends = bucket_texts(table)
+        _, joined, ends, _ = bucket_texts(table)
         hashes, place, _, _ = anchors(np.frombuffer(joined, np.uint8), ends)
         order = np.argsort(hashes)
         hashes, owner = hashes[order], np.searchsorted(ends, place, "right")[order]
@@ -238,15 +260,19 @@ def remove_earlier_passages(docs: DataFrame, id_col: str = "doc_id", text_col: s
 
     def find_shared(table: pa.Table) -> pa.Table:
         found = [unpack(packed) for packed in table.column("hashes").to_pylist()]
-        values = np.sort(np.concatenate([found_in >> np.uint64(1) for found_in in found]))
-        several = [values[1:][values[1:] == values[:-1]], *[own[own & np.uint64(1) == 1] >> np.uint64(1) for own in found]]
-        several = np.unique(np.concatenate(several))
-        kept = [pack(own[np.isin(own >> np.uint64(1), several)]) for own in found]
+        values = np.concatenate(found)
+        order = np.argsort(values >> np.uint64(1))
+        ordered = values[order] >> np.uint64(1)
+        again = ordered[1:] == ordered[:-1]
+        several = values & np.uint64(1) == 1
+        several[order] |= (np.r_[False, again] | np.r_[again, False])[:len(values)]
+        cuts = np.cumsum([0, *map(len, found)])
+        kept = [pack(own[several[a:b]]) for own, a, b in zip(found, cuts, cuts[1:])]
         return pa.table({"part": table.column("part"), "bucket": table.column("bucket"),
                          "hashes": pa.array(kept, pa.binary())})
 
     def sort_suffixes(bucket: tuple, table: pa.Table, hints: pa.Table) -> pa.Table:
-        ids, joined, ends = bucket_texts(table)
+        ids, joined, ends, _ = bucket_texts(table)
         hashes, place, first, last = anchors(np.frombuffer(joined, np.uint8), ends)
         wanted = np.zeros(len(hashes), bool)
         part = part_of(hashes, parts)
@@ -322,7 +348,7 @@ def remove_earlier_passages(docs: DataFrame, id_col: str = "doc_id", text_col: s
                         names=["bucket", "owners", "starts", "ends"])
 
     def cut(table: pa.Table, cuts: pa.Table) -> pa.Table:
-        ids, joined, ends = bucket_texts(table)
+        ids, joined, ends, copied = bucket_texts(table)
         begins = np.r_[0, ends]
         owner, first, last = (np.concatenate([np.zeros(0, "<u4"), *[np.frombuffer(x, "<u4") for x in
                                               cuts.column(name).to_pylist()]]).astype(np.int64)
@@ -332,7 +358,7 @@ def remove_earlier_passages(docs: DataFrame, id_col: str = "doc_id", text_col: s
         np.add.at(edges, last + begins[owner], -1)
         gone = np.cumsum(edges[:-1]) > 0
         data = np.frombuffer(joined, np.uint8)
-        rows = []
+        rows = [(doc, size, size, 1, b"") for doc, size in copied]
         for doc, start, end in zip(ids, begins.tolist(), ends.tolist()):
             own = gone[start:end]
             spans = int(np.count_nonzero(own[1:] & ~own[:-1])) + int(own[0]) if end > start else 0
