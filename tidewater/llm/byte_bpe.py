@@ -13,6 +13,7 @@ a few megabytes of text. A null text counts as empty and has no tokens.
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -73,6 +74,7 @@ class ByteBpe:
             self.token_bytes[ranks[token]] = bytes(map(byte_of.__getitem__, spelled[token]))
         self.visible = dict(enumerate(chars))
         self.words: dict[str, bytes] = {}
+        self.ends = {mark: self._encode_pieces([mark]) for mark in ".,"}
 
     def _segments(self, text: str) -> Iterator[str]:
         start = 0
@@ -84,25 +86,34 @@ class ByteBpe:
             start = cut.start()
         yield text[start:] if start else text
 
-    def _encode_pieces(self, text: str) -> bytes:
-        """Token ids of ``text`` as packed 32-bit integers."""
-        return np.array([token.id for piece in PIECES.findall(text)
-                         for token in self.model.tokenize(
-                             piece.encode().decode("latin-1").translate(self.visible))], np.int32).tobytes()
+    def _encode_pieces(self, pieces: list[str]) -> bytes:
+        """Token ids of ``pieces`` as packed 32-bit integers."""
+        return array("i", [token.id for piece in pieces for token in self.model.tokenize(
+            piece.encode().decode("latin-1").translate(self.visible))]).tobytes()
+
+    def _encode_word(self, word: str) -> bytes:
+        """Token ids of ``word`` and the space before it. Letters are one piece with the
+        space, and a full stop or comma after them is another."""
+        if word.isalpha():
+            return self._encode_pieces([" " + word])
+        stem, end = word[:-1], word[-1:]
+        if end in self.ends and stem.isalpha():
+            return (self.words.get(stem) or self._encode_pieces([" " + stem])) + self.ends[end]
+        return self._encode_pieces(PIECES.findall(" " + word))
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of ``text``; no special tokens are looked for or added."""
         found = []
         for segment in self._segments(text):
             if segment.endswith(" ") or any(pair in segment for pair in LOOSE_SPACES):
-                found.append(self._encode_pieces(segment))
+                found.append(self._encode_pieces(PIECES.findall(segment)))
                 continue
             first, *words = segment.split(" ")
             if len(self.words) > KNOWN_WORDS:
                 self.words = {}
             for word in set(words).difference(self.words):
-                self.words[word] = self._encode_pieces(" " + word)
-            found += [self._encode_pieces(first), *map(self.words.__getitem__, words)]
+                self.words[word] = self._encode_word(word)
+            found += [self._encode_pieces(PIECES.findall(first)), *map(self.words.__getitem__, words)]
         return np.frombuffer(b"".join(found), np.int32)
 
     def offsets(self, text: str) -> np.ndarray:
@@ -116,15 +127,11 @@ class ByteBpe:
                 start += len(piece)
         return np.concatenate(found)
 
-    def decode(self, ids) -> bytes:
+    def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that ``ids`` stand for; ids outside the vocabulary stand for none."""
-        table = self.token_bytes
-        try:
-            if min(ids, default=0) >= 0:
-                return b"".join(map(table.__getitem__, ids))
-        except (IndexError, TypeError):
-            pass
-        return b"".join(table[i] for i in ids if i is not None and 0 <= i < len(table))
+        if len(ids) and (ids.min() < 0 or ids.max() >= len(self.token_bytes)):
+            ids = ids[(ids >= 0) & (ids < len(self.token_bytes))]
+        return b"".join(map(self.token_bytes.__getitem__, ids.tolist()))
 
 
 @lru_cache(maxsize=2)
@@ -171,11 +178,11 @@ def decode_tokens(tokens: DataFrame, rank_path: str, ids_col: str = "token_ids")
     schema = T.StructType([*rest.schema.fields, T.StructField("decoded", T.BinaryType())])
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = codec(rank_file)
+        own, none = codec(rank_file), np.zeros(0, np.int32)
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
-                decoded = [own.decode(ids.values.to_pylist() if ids.is_valid else [])
+                decoded = [own.decode(ids.values.drop_null().to_numpy() if ids.is_valid else none)
                            for ids in part.column(ids_col)]
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, pa.array(decoded, pa.binary())], names=schema.names)

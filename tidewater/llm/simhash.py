@@ -6,8 +6,8 @@ bits is a search in Hamming space. A vantage-point tree, grown on a bounded samp
 the distinct fingerprints, splits that space by distance from chosen fingerprints. By
 the triangle inequality two fingerprints within ``r`` bits of each other lie at most
 ``r`` further from or nearer to any vantage point, so each fingerprint goes to one side
-of a split, and to both only near its boundary. Every close pair then meets in some
-leaf, where it is compared exactly.
+of a split, and to both only near its boundary. The leaves are shards; each task grows
+the tree further over its own shard, and compares exactly what is left together.
 
 Equal fingerprints are merged first, so a text with many copies is searched once.
 """
@@ -28,7 +28,8 @@ from tidewater.llm.frames import persisted, text_slices
 
 SEED = 42
 SAMPLE = 50_000
-LEAF = 1000
+#: Distinct fingerprints that a task searches together, and that are compared one by one.
+SHARD, LEAF = 60_000, 500
 VANTAGES = 8
 
 
@@ -127,7 +128,7 @@ def close_links(prints: DataFrame, max_bits: int) -> DataFrame:
     sample = np.array([row.bits for row in prints.select("bits").orderBy(F.xxhash64("bits"), "bits")
                       .limit(SAMPLE).collect()], np.int64).view(np.uint64)
     share = len(sample) / max(prints.count(), 1)
-    tree = grow_tree(sample, max_bits, max(int(LEAF * share), 20))
+    tree = grow_tree(sample, max_bits, max(int(SHARD * share), 20))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,7 +141,9 @@ def close_links(prints: DataFrame, max_bits: int) -> DataFrame:
     def link(leaf: pa.Table) -> pa.Table:
         points = leaf.column("bits").to_numpy().view(np.uint64)
         nodes = leaf.column("node").to_numpy()
-        chains = [np.sort(nodes[places]) for places in link_close(points, max_bits)]
+        chains = [np.sort(nodes[places[group]])
+                  for _, places in leaves(grow_tree(points, max_bits, LEAF), points, max_bits)
+                  for group in link_close(points[places], max_bits)]
         joined = lambda parts: np.concatenate([np.zeros(0, np.int64), *parts])
         return pa.table({"a": joined([chain[1:] for chain in chains]), "b": joined([chain[:-1] for chain in chains])})
 

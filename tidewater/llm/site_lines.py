@@ -27,7 +27,7 @@ def html_lines(html: Column) -> Column:
 
 def lines_of(text: Column) -> Column:
     """The trimmed, non-empty lines of ``text``; none if it is null."""
-    return F.filter(F.transform(F.split(F.coalesce(text, F.lit("")), r"[\r\n]+"), F.trim), lambda line: line != "")
+    return F.filter(F.transform(F.split(F.coalesce(text, F.lit("")), r"[\r\n]+"), lambda line: F.trim(line)), lambda line: line != "")
 
 
 def drop_site_lines(pages: DataFrame, id_col: str, host_col: str, text_col: str,
