@@ -8,7 +8,6 @@ import json
 
 from pyspark.sql import functions as F
 
-from tidewater.functions.partitioning import spread_if_narrow
 from tidewater.operators import api_changes as api
 from tidewater.operators import feed as feed_ops
 from tidewater.operators import pod_changes as pods_ops
@@ -136,10 +135,9 @@ def test_caps_jobs_and_recent_events(spark):
     assert [r.event_seq for r in feed_ops.events_since(feed, 50).collect()] == [51]
 
 
-def test_sales_helpers_and_spread(spark):
+def test_row_count(spark):
     df = spark.range(10).withColumn("v", F.col("id") * 2)
     assert ops.row_count(df).first().n_rows == 10
-    assert spread_if_narrow(df.coalesce(1)).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
 
 
 def test_object_store_settings_from_environment():

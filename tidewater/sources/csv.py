@@ -47,12 +47,11 @@ def csv_scan_typed(spark: SparkSession, path: str) -> DataFrame:
             .option("recursiveFileLookup", "true").csv(path))
 
 
-def csv_scan_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
+def csv_scan_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files with names from the header and types inferred from the data.
 
-    Inference scans the input once before the real read; ``sampling_ratio``
-    below 1 trades exact types for a cheaper inference pass on large landings.
+    Inference scans the whole input once before the real read, so every value fits
+    its column's type.
     """
     return (spark.read.option("header", "true").option("inferSchema", "true")
-            .option("samplingRatio", str(sampling_ratio))
             .option("recursiveFileLookup", "true").csv(path))

@@ -268,21 +268,20 @@ def io_deltas_table(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def start_poll_ingest_stream(spark: SparkSession, pod_uri: str, api_uri: str, out_dir: str,
                              checkpoint_dir: str, available_now: bool = True,
-                             interval: str = "10 seconds", max_files: int | None = None,
-                             copy_delay: str = "10 minutes") -> list[StreamingQuery]:
+                             interval: str = "10 seconds", max_files: int | None = None) -> list[StreamingQuery]:
     """Keep the pod, job, stage and executor snapshot tables current.
 
-    Copies of a poll land with the same ``landed_ts``; the streams drop them
-    with a state store bounded by a watermark on ``landed_ts``. Each
+    A poll that lands twice is stored once, however late either copy lands: the
+    state store keeps the number of every poll seen, and no poll is too old. Each
     micro-batch appends its snapshot rows as a committed batch of a
     ``BatchStore`` (``<out>/pods`` and ``<out>/api``).
     """
     out = out_dir.rstrip("/")
     pod_store, api_store = BatchStore(spark, f"{out}/pods"), BatchStore(spark, f"{out}/api")
     pods = (read_stream(spark, pod_uri, POD_POLL_SCHEMA, max_files)
-            .withWatermark("landed_ts", copy_delay).dropDuplicatesWithinWatermark(["poll_id"]))
+            .dropDuplicates(["poll_id"]))
     apis = (read_stream(spark, api_uri, API_POLL_SCHEMA, max_files)
-            .withWatermark("landed_ts", copy_delay).dropDuplicatesWithinWatermark(["poll_id"]))
+            .dropDuplicates(["poll_id"]))
 
     def pod_batch(df, bid):
         pod_store.write("pod_snapshots", snap.pod_snapshots(df), bid)
