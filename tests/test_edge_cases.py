@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import api_changes as api
 from tidewater.operators import feed as feed_ops
+from tidewater.operators import metrics
 from tidewater.operators import pod_changes as pods_ops
 from tidewater.operators import sales as ops
 from tidewater.operators import snapshots as snap
@@ -149,3 +150,33 @@ def test_object_store_settings_from_environment():
     assert conf["spark.hadoop.fs.s3a.connection.ssl.enabled"] == "false"
     assert conf["spark.hadoop.fs.s3a.access.key"] == "key-id"
     assert "spark.hadoop.fs.s3a.access.key" not in object_store_conf("http://x", environ={})
+
+
+def test_one_mistyped_field_leaves_the_rest_of_a_listing(spark):
+    raw = pod_polls(spark, [(1, 0, True, [pod("a", "Running", EXEC, [{"name": "m", "ready": "yes"}]),
+                                          pod("b", "Running", EXEC, [{"name": "m", "ready": True}])])])
+    rows = snap.pod_snapshots(raw).orderBy("pos").collect()
+    assert [(r.name, r.containers, r.ready) for r in rows] == [("a", 1, False), ("b", 1, True)]
+
+
+def test_app_overview_keeps_every_scope_and_the_last_lists(spark):
+    ts = T0
+    apps, jobs = '[{"id":"app-1"}]', '[{"jobId":1,"status":"RUNNING"},{"jobId":0,"status":"SUCCEEDED"}]'
+    stages = '[{"stageId":0,"attemptId":0,"status":"ACTIVE"}]'
+    polls = spark.createDataFrame(
+        [{"scope": scope, "poll_id": n, "poll_ts": ts, "landed_ts": ts, "driver_found": found, "applications": a,
+          "jobs": j, "stages": s, "executors": None}
+         for scope, n, found, a, j, s in [("ns", 1, True, apps, jobs, stages), ("ns", 2, True, apps, None, stages),
+                                          ("api-only", 3, True, apps, jobs, None), ("api-only", 4, False, None, None, None)]],
+        API_POLL_SCHEMA)
+    minio = pod("minio-0", "Running", {"app": "minio"})
+    raw = pod_polls(spark, [(1, 0, True, [pod("driver-1", "Running", DRIVER), minio])]).union(
+        pod_polls(spark, [(2, 0, True, [])]).withColumn("scope", F.lit("empty")))
+    numbered = pods_ops.numbered_polls(raw)
+    state = pods_ops.pod_state_with_entry(pods_ops.listings(raw, numbered), numbered)
+    parsed = snap.parse_api_polls(polls)
+    found = metrics.app_overview(state, raw, parsed, snap.job_snapshots(parsed), snap.stage_snapshots(parsed))
+    assert {tuple(row) for row in found.collect()} == {
+        ("ns", "driver-1", "Running", True, True, "spark active", "app-1", 2, 1),
+        ("api-only", None, None, False, False, "idle", "app-1", 2, 0),
+        ("empty", None, None, False, False, "idle", None, 0, 0)}

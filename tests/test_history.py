@@ -1,6 +1,12 @@
+import gzip
+from pathlib import Path
+
 import pytest
+import zstandard
 
+from tidewater.operators import run_history as rh
 from tidewater.plans import history_reports as h
+from tidewater.sources.eventlog import parse_event_lines, read_event_log_folder
 
 from oracle import assert_same, duck
 
@@ -22,8 +28,6 @@ def test_history_matches_sql(spark, data_root, name, sql, which):
 
 
 def test_quarantine_and_history_on_small_log(spark):
-    from tidewater.operators import run_history as rh
-    from tidewater.sources.eventlog import parse_event_lines
     # Made-up event-log lines for the test: a live log whose last line is cut off.
     path = "s3a://logs/eventlog/app-1.inprogress"
     lines = [
@@ -73,3 +77,56 @@ def test_classifier_scores_every_finished_stage(spark, data_root):
     accuracy = sum(r.failed == r.predicted_failed for r in held) / len(held)
     base = max(sum(r.failed for r in held), sum(not r.failed for r in held)) / len(held)
     assert accuracy >= base - 0.05
+
+
+# Made-up event-log lines for the tests below.
+TASK = ('{"Event":"SparkListenerTaskEnd","Stage ID":0,"Stage Attempt ID":0,"Task Info":{"Task ID":%s,'
+        '"Executor ID":"1","Finish Time":2000,"Failed":false},"Task Metrics":{"Executor Run Time":5}}')
+STAGE = ('{"Event":"SparkListenerStageCompleted","Stage Info":{"Stage ID":0,"Stage Attempt ID":0,'
+         '"Number of Tasks":2}}')
+
+
+def test_one_mistyped_field_leaves_the_rest_of_a_line(spark):
+    df = spark.createDataFrame([("logs/app-1", 1, TASK % '"seven"'), ("logs/app-1", 2, TASK % 2)],
+                               "log_path string, line_no long, line string")
+    rows = parse_event_lines(df).orderBy("line_no").select("valid", "ev.`Task Info`.*").collect()
+    assert [(r.valid, r["Task ID"], r["Executor ID"]) for r in rows] == [(True, None, "1"), (True, 2, "1")]
+
+
+def test_only_objects_with_a_text_event_are_events(spark):
+    expected = {'{"Event":5}': "no_event", '{"Event":"5"}': None, '{"Event":{"a":1}}': "no_event",
+                '{"Event":true}': "no_event", '{"Event":null}': "no_event", '{"Event":"A"} more': "unparseable",
+                '{"Event":"A"}{"Event":"B"}': "unparseable", '["Event"]': "unparseable", "": "unparseable",
+                "null": "unparseable", ' {"Event":"A"} ': None, '{"Event":"A","Stage ID":"x"}': None}
+    df = spark.createDataFrame([("log", n, line) for n, line in enumerate(expected)],
+                               "log_path string, line_no long, line string")
+    found = {r.line: r.reason for r in rh.quarantine_lines(df).collect()}
+    assert found == {line: reason for line, reason in expected.items() if reason}
+    valid = {r.line_no for r in parse_event_lines(df).filter("valid").collect()}
+    assert valid == {n for n, reason in enumerate(expected.values()) if reason is None}
+
+
+def test_plain_compressed_and_rolling_logs_give_the_same_history(spark, scratch_dir):
+    lines = [TASK % 1, TASK % 2, STAGE]
+    whole = "".join(line + "\n" for line in lines).encode()
+    pack = zstandard.ZstdCompressor().compress
+    rolling = "rolling/eventlog_v2_app-1/"
+    files = {
+        "plain/app-1": whole, "gzip/app-1.gz": gzip.compress(whole), "packed/app-1.zstd": pack(whole),
+        rolling + "appstatus_app-1": b"", rolling + "events_1_app-1.zstd": pack(whole[:len(lines[0]) + 1]),
+        rolling + "events_2_app-1.zstd": pack(whole[len(lines[0]) + 1:]),
+        "live/eventlog_v2_app-1/appstatus_app-1.inprogress": b"", "live/eventlog_v2_app-1/events_1_app-1": whole,
+        "live-packed/app-1.zstd.inprogress": pack(whole)}
+    for name, content in files.items():
+        path = Path(scratch_dir, name)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content)
+
+    def history(folder):
+        return [row.asDict() for row in
+                rh.run_history(parse_event_lines(read_event_log_folder(spark, f"{scratch_dir}/{folder}"))).collect()]
+
+    plain = history("plain")
+    assert [(r["app_id"], r["tasks"], r["finished"]) for r in plain] == [("app-1", 2, True)]
+    assert history("gzip") == history("packed") == history("rolling") == plain
+    assert history("live") == history("live-packed") == [{**plain[0], "finished": False}]

@@ -9,15 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CORRUPT = "_corrupt_record"
-
-# A pod listing: {"items": [pod, ...]}; the corrupt-record field is set when the
-# text is not a JSON object.
+# A pod listing: {"items": [pod, ...]}.
 POD_LIST_SCHEMA = (
     "items array<struct<"
     "metadata: struct<name: string, labels: map<string, string>, creationTimestamp: string>, "
-    "status: struct<phase: string, containerStatuses: array<struct<ready: boolean>>>>>, "
-    f"{CORRUPT} string")
+    "status: struct<phase: string, containerStatuses: array<struct<ready: boolean>>>>>")
 
 APPLICATIONS_SCHEMA = "array<struct<id: string>>"
 
@@ -33,13 +29,16 @@ EXECUTORS_SCHEMA = ("array<struct<id: string, isActive: boolean, totalTasks: int
                     "totalShuffleWrite: bigint, totalInputBytes: bigint, totalOutputBytes: bigint, "
                     "memoryUsed: bigint, maxMemory: bigint>>")
 
-PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
-
 
 def parse_object(text: Column, schema: str) -> Column:
-    """Parse a JSON object; null unless ``text`` is a well-formed JSON object."""
-    doc = F.from_json(text, schema, PARSE_OPTIONS)
-    return F.when(doc.isNotNull() & doc[CORRUPT].isNull(), doc)
+    """Parse a JSON object; null unless the whole of ``text`` is one well-formed JSON object.
+
+    A field of another type than declared is null, and leaves the others as they are.
+    """
+    # Read as the first entry of a list of two: text that is cut off breaks the list, and
+    # text after the object changes its length.
+    entries = F.from_json(F.concat(F.lit("["), text, F.lit(", null]")), f"array<struct<{schema}>>")
+    return F.transform(F.array(entries), lambda found: F.when(F.size(found) == 2, found[0]))[0]
 
 
 def parse_array(text: Column, schema: str) -> Column:

@@ -123,33 +123,35 @@ def executor_overview(live_pods: DataFrame, executors: DataFrame) -> DataFrame:
                          "total_shuffle_write")
 
 
-def app_overview(state: DataFrame, parsed_api: DataFrame, jobs: DataFrame,
+def app_overview(state: DataFrame, pod_scopes: DataFrame, parsed_api: DataFrame, jobs: DataFrame,
                  stages: DataFrame) -> DataFrame:
-    """One row per scope: driver or notebook pod, storage, connection, app id, counts."""
+    """One row per scope: driver or notebook pod, storage, connection, app id, counts.
+
+    ``pod_scopes`` names the scopes with pod polls, so that one whose pods are all gone
+    stays in. Jobs and stages are counted in the last connected poll that has their list.
+    """
     w = Window.partitionBy("scope").orderBy("entry_seq", "entry_pos", "name")
     drivers = (state.filter(F.col("role").isin("jupyter", "driver"))
                .withColumn("_r", F.row_number().over(w)).filter("_r = 1")
                .select("scope", F.col("name").alias("driver_pod"),
                        F.col("status").alias("driver_status")))
-    pods_side = (state.groupBy("scope").agg(F.bool_or(
+    storage = state.groupBy("scope").agg(F.bool_or(
         (F.col("role") == "minio") & (F.col("status") == "Running")).alias("storage_running"))
-        .join(drivers, "scope", "left"))
+    pods_side = (pod_scopes.select("scope").distinct().join(storage, "scope", "left")
+                 .join(drivers, "scope", "left"))
+    connected_poll = F.when(F.col("connected"), F.col("poll_id"))
     last = parsed_api.groupBy("scope").agg(
         F.max_by("connected", "poll_id").alias("connected"),
-        F.max(F.when(F.col("connected"), F.col("poll_id"))).alias("_last_conn"))
-    conn = parsed_api.filter("connected").select(
-        F.col("poll_id").alias("_last_conn"), "app_id",
-        F.col("jobs").isNotNull().alias("_jobs_ok"), F.col("stages").isNotNull().alias("_stages_ok"))
-    job_n = jobs.groupBy(F.col("poll_id").alias("_last_conn")).agg(F.count(F.lit(1)).alias("_jn"))
-    stage_n = stages.groupBy(F.col("poll_id").alias("_last_conn")).agg(F.count(F.lit(1)).alias("_sn"))
-    api_side = (last.join(conn, "_last_conn", "left").join(job_n, "_last_conn", "left")
-                .join(stage_n, "_last_conn", "left")
-                .select("scope", "connected", "app_id",
-                        F.coalesce("_jn", F.lit(0)).cast("bigint").alias("jobs"),
-                        F.coalesce("_sn", F.lit(0)).cast("bigint").alias("stages")))
-    both = pods_side.join(api_side, "scope", "full")
-    return both.select(
-        "scope", "driver_pod", "driver_status", "storage_running", "connected",
-        F.when(F.col("connected"), F.lit("spark active")).otherwise(F.lit("idle")).alias("mode_label"),
+        F.max_by("app_id", connected_poll).alias("app_id"),
+        F.max(F.when(F.col("jobs").isNotNull(), connected_poll)).alias("_jobs_poll"),
+        F.max(F.when(F.col("stages").isNotNull(), connected_poll)).alias("_stages_poll"))
+    job_n = jobs.groupBy(F.col("poll_id").alias("_jobs_poll")).agg(F.count(F.lit(1)).alias("jobs"))
+    stage_n = stages.groupBy(F.col("poll_id").alias("_stages_poll")).agg(F.count(F.lit(1)).alias("stages"))
+    api_side = last.join(job_n, "_jobs_poll", "left").join(stage_n, "_stages_poll", "left")
+    connected = F.coalesce("connected", F.lit(False))
+    return pods_side.join(api_side, "scope", "full").select(
+        "scope", "driver_pod", "driver_status",
+        F.coalesce("storage_running", F.lit(False)).alias("storage_running"), connected.alias("connected"),
+        F.when(connected, F.lit("spark active")).otherwise(F.lit("idle")).alias("mode_label"),
         "app_id", F.coalesce("jobs", F.lit(0).cast("bigint")).alias("jobs"),
         F.coalesce("stages", F.lit(0).cast("bigint")).alias("stages"))

@@ -1,8 +1,7 @@
 """Run history from Spark event logs.
 
-Input is the output of ``tidewater.sources.eventlog.parse_event_lines`` (or
-``read_event_log_folder``): one parsed listener event per row with its
-application id. Task-end events are the bulk; every rollup over them is a
+Input is the output of ``tidewater.sources.eventlog.parse_event_lines``: one parsed
+listener event per row with its application id. Task-end events are the bulk; every rollup over them is a
 partial + final hash aggregation, so a stage or executor with a third of all
 tasks still combines map-side.
 """
@@ -12,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.functions.json_schemas import parse_object
+from tidewater.sources.eventlog import has_event
+
 TASK_END = "SparkListenerTaskEnd"
 STAGE_DONE = "SparkListenerStageCompleted"
 JOB_START = "SparkListenerJobStart"
@@ -171,12 +173,10 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
 
     ``last_line`` marks the highest line number of its log (a cut-off tail).
     """
-    ev = F.from_json("line", "Event string, _corrupt_record string",
-                     {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
-    tagged = lines.withColumn("_ev", ev).withColumn(
+    tagged = lines.withColumn("_ev", parse_object(F.col("line"), "Event string")).withColumn(
         "reason",
-        F.when(F.col("_ev").isNull() | F.col("_ev._corrupt_record").isNotNull(), F.lit("unparseable"))
-        .when(F.col("_ev.Event").isNull(), F.lit("no_event")))
+        F.when(F.col("_ev").isNull(), F.lit("unparseable"))
+        .when(~has_event(F.col("line"), F.col("_ev.Event")), F.lit("no_event")))
     last = lines.groupBy("log_path").agg(F.max("line_no").alias("_last"))
     bad = tagged.filter(F.col("reason").isNotNull())
     return (bad.join(last, "log_path")

@@ -238,7 +238,7 @@ def executor_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
 def app_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One summary row per scope."""
     parsed = _parsed_api(spark, tables_dir)
-    return metrics.app_overview(_state_with_entry(spark, tables_dir), parsed,
+    return metrics.app_overview(_state_with_entry(spark, tables_dir), pod_polls(spark, tables_dir), parsed,
                                 snap.job_snapshots(parsed), snap.stage_snapshots(parsed))
 
 

@@ -1,49 +1,38 @@
 """Spark event logs: JSON listener events, one per line.
 
-Two entry points share one explicit schema: ``parse_event_lines`` parses a
-table of (log_path, line_no, line) rows, and ``read_event_log_folder`` reads
-an event-log folder by URI (local, HDFS or S3A; plain or compressed files).
-Only the fields the run-history operators use are declared, so long
-property texts are skipped while parsing.
+``parse_event_lines`` parses a table of (log_path, line_no, line) rows under an
+explicit schema, and ``read_event_log_folder`` gives such rows for an event-log
+folder by URI (local, HDFS or S3A). Only the fields the run-history operators use
+are declared, so long property texts are skipped while parsing.
 """
 
 from __future__ import annotations
 
+import io
+import re
+from collections.abc import Iterator
+from itertools import batched
+
+import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-CORRUPT = "_corrupt_record"
-
-L, I, S, B = T.LongType(), T.IntegerType(), T.StringType(), T.BooleanType()
-
-
-def _s(*fields):
-    return T.StructType([T.StructField(n, t) for n, t in fields])
-
 
-EVENT_SCHEMA = _s(
-    ("Event", S),
-    ("App ID", S), ("App Name", S), ("Timestamp", L),
-    ("Job ID", I), ("Submission Time", L), ("Completion Time", L),
-    ("Stage IDs", T.ArrayType(I)),
-    ("Job Result", _s(("Result", S))),
-    ("Stage ID", I), ("Stage Attempt ID", I),
-    ("Executor ID", S),
-    ("Task End Reason", _s(("Reason", S), ("Class Name", S))),
-    ("Task Info", _s(("Task ID", L), ("Executor ID", S), ("Launch Time", L), ("Finish Time", L),
-                     ("Failed", B))),
-    ("Task Metrics", _s(
-        ("Executor Run Time", L),
-        ("Input Metrics", _s(("Bytes Read", L))),
-        ("Output Metrics", _s(("Bytes Written", L))),
-        ("Shuffle Read Metrics", _s(("Remote Bytes Read", L), ("Local Bytes Read", L))),
-        ("Shuffle Write Metrics", _s(("Shuffle Bytes Written", L))))),
-    ("Stage Info", _s(("Stage ID", I), ("Stage Attempt ID", I), ("Number of Tasks", I),
-                      ("Submission Time", L), ("Completion Time", L), ("Failure Reason", S))),
-    (CORRUPT, S),
-)
+from tidewater.functions.json_schemas import parse_object
+
+EVENT_SCHEMA = (
+    "Event string, `App ID` string, `App Name` string, Timestamp bigint, "
+    "`Job ID` int, `Submission Time` bigint, `Completion Time` bigint, `Stage IDs` array<int>, "
+    "`Job Result` struct<Result: string>, `Stage ID` int, `Stage Attempt ID` int, `Executor ID` string, "
+    "`Task End Reason` struct<Reason: string, `Class Name`: string>, "
+    "`Task Info` struct<`Task ID`: bigint, `Executor ID`: string, `Launch Time`: bigint, "
+    "`Finish Time`: bigint, Failed: boolean>, "
+    "`Task Metrics` struct<`Executor Run Time`: bigint, `Input Metrics`: struct<`Bytes Read`: bigint>, "
+    "`Output Metrics`: struct<`Bytes Written`: bigint>, "
+    "`Shuffle Read Metrics`: struct<`Remote Bytes Read`: bigint, `Local Bytes Read`: bigint>, "
+    "`Shuffle Write Metrics`: struct<`Shuffle Bytes Written`: bigint>>, "
+    "`Stage Info` struct<`Stage ID`: int, `Stage Attempt ID`: int, `Number of Tasks`: int, "
+    "`Submission Time`: bigint, `Completion Time`: bigint, `Failure Reason`: string>")
 
 IN_PROGRESS = ".inprogress"
 
@@ -58,33 +47,64 @@ def finished_of(path: Column) -> Column:
     return ~path.endswith(IN_PROGRESS)
 
 
+def has_event(line: Column, event: Column) -> Column:
+    """Whether ``event``, read from a JSON object ``line`` as text, is a JSON string there.
+
+    Only text that another JSON type could have left is looked up in the line again.
+    """
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(line), "$.Event", "variant"))
+    return F.when(F.regexp_like(event, F.lit(r"^([-0-9{\[]|true$|false$)")), kind == "STRING").otherwise(
+        event.isNotNull())
+
+
 def parse_event_lines(lines: DataFrame) -> DataFrame:
     """(log_path, line_no, line) -> log_path, line_no, app_id, finished, ev, valid.
 
-    ``valid`` is true when the line is a JSON object with a string ``Event``.
+    ``valid`` is true when the line is a JSON object with a string ``Event``. Another
+    field of an unexpected type is null in ``ev``, and the rest of the line counts.
     """
-    ev = F.from_json("line", EVENT_SCHEMA, {"mode": "PERMISSIVE",
-                                            "columnNameOfCorruptRecord": CORRUPT})
-    return (lines.select("log_path", "line_no", ev.alias("ev"))
-            .withColumn("app_id", app_id_of(F.col("log_path")))
-            .withColumn("finished", finished_of(F.col("log_path")))
-            .withColumn("valid", F.col("ev").isNotNull() & F.col(f"ev.{CORRUPT}").isNull()
-                        & F.col("ev.Event").isNotNull()))
+    return (lines.select("log_path", "line_no", "line", parse_object(F.col("line"), EVENT_SCHEMA).alias("ev"))
+            .select("log_path", "line_no", "ev", app_id_of(F.col("log_path")).alias("app_id"),
+                    finished_of(F.col("log_path")).alias("finished"),
+                    has_event(F.col("line"), F.col("ev.Event")).alias("valid")))
+
+
+def unpack_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines of Zstandard files (``file``, ``content``), as far as a live log is written."""
+    for batch in batches:
+        for file, content in zip(batch.column("file").to_pylist(), batch.column("content")):
+            packed = zstandard.ZstdDecompressor().stream_reader(content.as_buffer(), read_across_frames=True)
+            text = io.TextIOWrapper(packed, encoding="utf-8", errors="replace", newline="\n")
+            for some in batched(text, 10_000):
+                yield pa.RecordBatch.from_pydict({"file": [file] * len(some),
+                                                  "line": [line.rstrip("\r\n") for line in some]})
 
 
 def read_event_log_folder(spark: SparkSession, uri: str) -> DataFrame:
-    """Read every event-log file under ``uri`` under ``EVENT_SCHEMA``.
+    """The lines of every event log under ``uri``: ``log_path``, ``line_no`` (null) and ``line``.
 
-    Returns the same columns as ``parse_event_lines`` (line_no is null:
-    line positions are not needed for run history).
+    Reads single and rolling logs, plain or compressed by Zstandard (Spark's default) or by
+    a codec that Hadoop knows by its suffix. All files of a rolling log have one
+    ``log_path``; as with single logs, it ends in ``.inprogress`` while the application runs.
     """
-    ev_cols = [f.name for f in EVENT_SCHEMA.fields]
-    raw = (spark.read.schema(EVENT_SCHEMA).option("mode", "PERMISSIVE")
-           .option("columnNameOfCorruptRecord", CORRUPT)
-           .option("recursiveFileLookup", "true").json(uri)
-           .withColumn("log_path", F.input_file_name()))
-    return (raw.select("log_path", F.lit(None).cast("bigint").alias("line_no"),
-                       F.struct(*[F.col(f"`{c}`") for c in ev_cols]).alias("ev"))
-            .withColumn("app_id", app_id_of(F.col("log_path")))
-            .withColumn("finished", finished_of(F.col("log_path")))
-            .withColumn("valid", F.col(f"ev.{CORRUPT}").isNull() & F.col("ev.Event").isNotNull()))
+    def files(kind: str, names: str = "*") -> DataFrame:
+        return (spark.read.format(kind).option("recursiveFileLookup", "true").option("pathGlobFilter", names)
+                .load(uri).withColumn("file", F.col("_metadata.file_path")))
+
+    plain = files("text").filter(~F.col("file").rlike(r"\.zstd(\.inprogress)?$")).select(
+        "file", F.col("value").alias("line"))
+    packed = files("binaryFile", "*.zstd*").select("file", "content").mapInArrow(
+        unpack_lines, "file string, line string")
+    # A rolling log is a folder; an empty file in it says that the application still runs.
+    # Scans skip empty files, so their names come from the listing, which may write
+    # ``file:///`` where a scan has ``file:/``.
+    marks = files("binaryFile", "appstatus_*.inprogress").inputFiles()
+    running = spark.createDataFrame([(re.sub(":/+", ":/", mark.rsplit("/", 1)[0]), ".inprogress") for mark in marks],
+                                    "run string, state string")
+    folder = F.regexp_extract("file", r"^(.*/eventlog_v2_[^/]+)/[^/]+$", 1)
+    single = F.regexp_replace("file", r"\.(zstd|gz|bz2)(?=$|\.inprogress$)", "")
+    rolling = F.concat(F.regexp_replace("folder", "/eventlog_v2_([^/]+)$", "/$1"), F.coalesce("state", F.lit("")))
+    return (plain.union(packed).filter("line <> ''").withColumn("folder", folder)
+            .withColumn("run", F.regexp_replace("folder", ":/+", ":/")).join(running, "run", "left")
+            .select(F.when(F.col("folder") == "", single).otherwise(rolling).alias("log_path"),
+                    F.lit(None).cast("bigint").alias("line_no"), "line"))
