@@ -17,6 +17,9 @@ CASES = [
     ("failed_task_report", h.FAILED_TASK_REPORT_SQL),
     ("event_log_quarantine", h.EVENT_LOG_QUARANTINE_SQL),
     ("app_run_summary", h.APP_RUN_SUMMARY_SQL),
+    ("recurring_run_comparison", h.RECURRING_RUN_COMPARISON_SQL),
+    ("task_skew_report", h.TASK_SKEW_REPORT_SQL),
+    ("app_task_concurrency", h.APP_TASK_CONCURRENCY_SQL),
 ]
 
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewater.operators import sales as ops
-from tidewater.operators import sketches
+from tidewater.operators import sales_landing, sketches
 from tidewater.plans import sales_reports as rep
 from tidewater.sources.csv import SALES_SCHEMA
 
@@ -25,6 +25,8 @@ CASES = [
     ("quarantine_order_lines", rep.QUARANTINE_ORDER_LINES_SQL, False),
     ("duplicate_order_lines", rep.DUPLICATE_ORDER_LINES_SQL, False),
     ("sales_text_variants", rep.SALES_TEXT_VARIANTS_SQL, False),
+    ("region_category_rollup_normalized", rep.REGION_CATEGORY_ROLLUP_NORMALIZED_SQL, False),
+    ("customer_retention", rep.CUSTOMER_RETENTION_SQL, False),
 ]
 
 
@@ -189,3 +191,26 @@ def test_sketches_on_small_rows(spark):
     df = spark.createDataFrame([("a", float(i)) for i in range(1, 101)] + [("b", None)], "g string, v double")
     q = sketches.approx_quantiles(df, ["g"], "v", {"p50": 0.5}).collect()
     assert len(q) == 1 and q[0].n == 100 and q[0].p50 == 50.0
+
+
+def test_normalized_rollup_folds_any_accent(spark):
+    clean = ops.clean_sales(_rows(spark, [
+        (1, "C1", "p", "To\u0161ky", 1, 2.0, None, "north"), (2, "C1", "p", " tos\u030cky", 2, 3.0, None, "NORTH\u00a0"),
+        (3, "C1", "p", "\u00f8", 1, None, None, "\u2003")]))
+    rows = {(r.region, r.category): tuple(r)[2:] for r in ops.region_category_rollup_normalized(clean).collect()}
+    assert rows == {("north", "tosky"): (2, 8.0, 4.0, 3, 2), ("", "\u00f8"): (1, None, None, 1, 1)}
+
+
+def test_landing_check_names_every_fault(spark):
+    # Made-up CSV lines for the test, most of them faulty on purpose.
+    cases = {
+        '1,C1,"a, b",Toys,2,9.50,2025-01-31,North': [], "": ["blank"], "  ": ["blank"], ",,,,,,,": [],
+        "1,C1,p": ["short"], "x,C1,p": ["short", "order_id"],
+        "3000000000,C1,p,Toys,two,12.5.0,2025-02-30,North,,": ["long", "order_id", "quantity", "unit_price", "order_date"],
+        '1,C1,p,Toys,-1,"12,50",14/03/2025,North': ["unit_price", "order_date"], "1,C1,p,Toys,1.0,-15,2025-3-1,N": ["quantity", "order_date"],
+    }
+    lines = [("f.csv", k, line) for k, line in enumerate(["order_id,customer_id", *cases], 1)]
+    landed = spark.createDataFrame(lines + lines[-1:], "path string, line_no long, line string")
+    checked = sales_landing.checked_lines(landed)
+    assert {r.line: r.faults for r in checked.collect()} == cases
+    assert [tuple(r) for r in sales_landing.file_summary(checked).collect()] == [("f.csv", 9, 7)]

@@ -13,6 +13,8 @@ CASES = [
     ("stage_timelines", t.STAGE_TIMELINES_SQL),
     ("connection_events", t.CONNECTION_EVENTS_SQL),
     ("shuffle_summary", t.SHUFFLE_SUMMARY_SQL),
+    ("shuffle_peers", t.SHUFFLE_PEERS_SQL),
+    ("executor_idle_time", t.EXECUTOR_IDLE_TIME_SQL),
     ("pod_role_readiness", t.POD_ROLE_READINESS_SQL),
 ]
 

@@ -10,6 +10,8 @@ from tidewater.functions.ordering import join_null_safe, number_by_id, with_prev
 from tidewater.operators.snapshots import FIRST_ENTRIES
 
 EXECUTOR_KEY = ["scope", "app_id", "executor_id"]
+#: Dynamic allocation gives an executor back after so many idle seconds.
+IDLE_TIMEOUT = 120
 
 
 def format_bytes(executors: DataFrame) -> DataFrame:
@@ -50,6 +52,39 @@ def executor_io_deltas(executors: DataFrame) -> DataFrame:
             .withColumn("shuffle_active", F.col("shuffle_write_delta") > 0))
 
 
+def shuffle_peers(executors: DataFrame) -> DataFrame:
+    """Per executor snapshot whose shuffle output rose: how many other executors the same
+    poll lists. They are counted per poll, never paired."""
+    listed = (executors.filter(F.col("executor_id") != "driver").groupBy("poll_id")
+              .agg((F.count_distinct("executor_id") - 1).alias("peers")))
+    return (executor_io_deltas(executors).filter("shuffle_active").join(listed, "poll_id")
+            .select("scope", "poll_id", "app_id", "executor_id", "shuffle_write_delta", "peers"))
+
+
+def executor_idle_time(executors: DataFrame) -> DataFrame:
+    """Per executor: time seen, idle, idle at a stretch, and idle beyond ``IDLE_TIMEOUT``.
+
+    A stretch is a run of consecutive snapshots without active tasks. Inside one, the
+    number among all snapshots and that among idle ones rise together, so their
+    difference names it.
+    """
+    seen = number_by_id(
+        executors.filter(F.col("executor_id") != "driver")
+        .select(*EXECUTOR_KEY, "poll_id", "poll_ts", (F.col("active_tasks") == 0).alias("idle")),
+        EXECUTOR_KEY, "poll_id")
+    seconds = (F.unix_micros(F.max("poll_ts")) - F.unix_micros(F.min("poll_ts"))) / 1e6
+    stretches = (number_by_id(seen.filter("idle"), EXECUTOR_KEY, "poll_id", "idle_seq")
+                 .groupBy(*EXECUTOR_KEY, (F.col("seq") - F.col("idle_seq")).alias("stretch"))
+                 .agg(seconds.alias("seconds")))
+    idle = stretches.groupBy(*EXECUTOR_KEY).agg(
+        F.sum("seconds").alias("idle_seconds"), F.max("seconds").alias("longest_idle_seconds"),
+        F.sum(F.greatest(F.col("seconds") - IDLE_TIMEOUT, F.lit(0.0))).alias("overstay_seconds"))
+    whole = seen.groupBy(*EXECUTOR_KEY).agg(seconds.alias("seen_seconds"))
+    return join_null_safe(whole, idle, EXECUTOR_KEY, "left").select(
+        *EXECUTOR_KEY, "seen_seconds", *[F.coalesce(c, F.lit(0.0)).alias(c) for c in (
+            "idle_seconds", "longest_idle_seconds", "overstay_seconds")])
+
+
 def shuffle_summary(parsed_api: DataFrame) -> DataFrame:
     """Per connected poll, from that poll's own lists (no join, no carry-over)."""
     execs = F.filter("executors", lambda e: e["id"].isNotNull())

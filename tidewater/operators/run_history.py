@@ -8,7 +8,7 @@ tasks still combines map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.json_schemas import parse_object
@@ -23,6 +23,8 @@ APP_END = "SparkListenerApplicationEnd"
 EXECUTOR_ADDED = "SparkListenerExecutorAdded"
 
 STAGE_KEY = ["app_id", "stage_id", "attempt_id"]
+#: Times of one application are swept in stretches of ten minutes, each of which a task can hold.
+SWEEP_MS = 600_000
 
 
 def _ev(name):
@@ -43,6 +45,7 @@ def task_ends(events: DataFrame) -> DataFrame:
         F.col("ev.`Task Info`.`Task ID`").alias("task_id"),
         F.col("ev.`Task Info`.`Executor ID`").alias("executor_id"),
         F.coalesce(F.col("ev.`Task Info`.Failed"), F.lit(False)).alias("failed"),
+        F.col("ev.`Task Info`.`Launch Time`").alias("launch_ms"),
         F.col("ev.`Task Info`.`Finish Time`").alias("finish_ms"),
         F.col("ev.`Task End Reason`.Reason").alias("reason"),
         F.col("ev.`Task End Reason`.`Class Name`").alias("error_class"),
@@ -168,6 +171,78 @@ def failed_task_report(events: DataFrame) -> DataFrame:
                                 "error_class", F.timestamp_millis("finish_ms").alias("finished_at"))
 
 
+def recurring_run_comparison(summaries: DataFrame) -> DataFrame:
+    """Each finished run of ``app_run_summary`` against the run of the same name before it.
+
+    Changes of duration and input are relative (0.5: half as much again), and null if the
+    earlier figure is 0. The window holds one narrow row per log.
+    """
+    runs = summaries.filter("finished and app_name is not null and started is not null and ended is not null").select(
+        "log_path", "app_id", "app_name", "started",
+        ((F.unix_micros("ended") - F.unix_micros("started")) / 1e6).alias("duration_seconds"),
+        "input_bytes", "failed_tasks")
+    before = F.lag(F.struct("app_id", "duration_seconds", "input_bytes", "failed_tasks")).over(
+        Window.partitionBy("app_name").orderBy("started", "log_path"))
+
+    def change(name):
+        return F.when(F.col(f"before.{name}") != 0, F.col(name) / F.col(f"before.{name}") - 1)
+
+    return runs.withColumn("before", before).select(
+        "log_path", "app_id", "app_name", "started", "duration_seconds",
+        F.col("before.app_id").alias("previous_app_id"),
+        change("duration_seconds").alias("duration_change"), change("input_bytes").alias("input_change"),
+        (F.col("failed_tasks") - F.col("before.failed_tasks")).alias("failed_tasks_change"))
+
+
+def task_skew_report(events: DataFrame) -> DataFrame:
+    """Per stage attempt: how much longer its slowest successful task ran than the median one.
+
+    The exact median keeps a count per distinct run time, combined before the shuffle.
+    """
+    tasks = task_ends(events).filter(~F.col("failed") & F.col("run_time_ms").isNotNull())
+    stages = tasks.groupBy(*STAGE_KEY).agg(
+        F.count(F.lit(1)).alias("tasks"), F.median("run_time_ms").alias("median_ms"),
+        F.max("run_time_ms").alias("max_ms"), F.sum("run_time_ms").alias("total_ms"),
+        F.max_by(F.struct("task_id", "executor_id"), F.struct("run_time_ms", -F.col("task_id"))).alias("slowest"))
+    return stages.select(
+        *STAGE_KEY, "tasks", "median_ms", "max_ms",
+        F.when(F.col("median_ms") != 0, F.col("max_ms") / F.col("median_ms")).alias("skew"),
+        F.col("slowest.task_id").alias("slowest_task_id"), F.col("slowest.executor_id").alias("slowest_executor_id"),
+        F.when(F.col("total_ms") != 0, F.col("max_ms") / F.col("total_ms")).alias("slowest_share"))
+
+
+def app_task_concurrency(events: DataFrame) -> DataFrame:
+    """Per application: most and mean tasks running at once, and time without any task.
+
+    Launches and finishes become steps up and down, summed per millisecond before any
+    ordering. Running totals are taken inside stretches of ``SWEEP_MS`` and shifted by the
+    total of earlier stretches, so an application with most of the tasks is many tasks' work.
+    """
+    tasks = task_ends(events).filter("finish_ms >= launch_ms").select(
+        "app_id", F.explode(F.array(
+            F.struct(F.col("launch_ms").alias("ms"), F.lit(1).alias("step"), F.lit(1).alias("task"),
+                     (F.col("finish_ms") - F.col("launch_ms")).alias("run_ms")),
+            F.struct(F.col("finish_ms").alias("ms"), F.lit(-1).alias("step"), F.lit(0).alias("task"),
+                     F.lit(0).cast("bigint").alias("run_ms")))).alias("at"))
+    moments = tasks.groupBy("app_id", "at.ms").agg(
+        F.sum("at.step").alias("step"), F.sum("at.task").alias("tasks"), F.sum("at.run_ms").alias("run_ms"))
+    inside = Window.partitionBy("app_id", "stretch").orderBy("ms")
+    moments = (moments.withColumn("stretch", F.floor(F.col("ms") / SWEEP_MS))
+               .withColumn("level", F.sum("step").over(inside)).withColumn("next_ms", F.lead("ms").over(inside)))
+    stretches = Window.partitionBy("app_id").orderBy("stretch")
+    shifts = (moments.groupBy("app_id", "stretch").agg(F.sum("step").alias("step"), F.min("ms").alias("first_ms"))
+              .select("app_id", "stretch", (F.sum("step").over(stretches) - F.col("step")).alias("running"),
+                      F.lead("first_ms").over(stretches).alias("next_first_ms")))
+    level = F.col("level") + F.col("running")
+    lasts = F.coalesce("next_ms", "next_first_ms", "ms") - F.col("ms")
+    apps = moments.join(shifts, ["app_id", "stretch"]).groupBy("app_id").agg(
+        F.sum("tasks").alias("tasks"), (F.max("ms") - F.min("ms")).alias("span_ms"),
+        F.sum(F.when(level > 0, lasts).otherwise(0)).alias("busy_ms"), F.max(level).alias("peak_tasks"),
+        F.sum("run_ms").alias("run_ms"))
+    return apps.select("app_id", "tasks", "span_ms", "busy_ms", (F.col("span_ms") - F.col("busy_ms")).alias("idle_ms"),
+                       "peak_tasks", F.when(F.col("busy_ms") > 0, F.col("run_ms") / F.col("busy_ms")).alias("mean_tasks"))
+
+
 def quarantine_lines(lines: DataFrame) -> DataFrame:
     """Lines that are not JSON objects ('unparseable') or lack a string Event ('no_event').
 

@@ -9,8 +9,13 @@ than one row per task.
 
 from __future__ import annotations
 
+import re
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 REQUIRED_COLUMNS = ("product", "category", "region")
 
@@ -199,14 +204,56 @@ def customer_segments(stats: DataFrame, spend_quantiles=(0.5, 0.9)) -> DataFrame
             .withColumn("segment", F.concat_ws("_", "spend_tier", "frequency_tier", "breadth")))
 
 
-# Accented Latin letters and the plain letters they fold to, position by position.
-ACCENTED = "áàâäãåéèêëíìîïóòôöõúùûüýÿñçÁÀÂÄÃÅÉÈÊËÍÌÎÏÓÒÔÖÕÚÙÛÜÝÑÇ"
-PLAIN = "aaaaaaeeeeiiiiooooouuuuyyncAAAAAAEEEEIIIIOOOOOUUUUYNC"
+#: Characters with the Unicode property White_Space.
+WHITE_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+
+
+@F.pandas_udf(T.StringType())
+def normalized_text(texts: pd.Series) -> pd.Series:
+    """Case-, space- and accent-insensitive key of a text value; null stays null.
+
+    Meant for distinct values after an aggregation, not for every line.
+    """
+    def key(text: str) -> str:
+        plain = "".join(c for c in unicodedata.normalize("NFD", text) if unicodedata.category(c) != "Mn")
+        return WHITE_SPACE.sub(" ", plain.lower()).strip(" ")
 
+    return texts.map(key, na_action="ignore")
 
-def normalized_text(col: Column) -> Column:
-    """Case-, space- and accent-insensitive key of a text value."""
-    return F.lower(F.trim(F.regexp_replace(F.translate(col, ACCENTED, PLAIN), r"\s+", " ")))
+
+def region_category_rollup_normalized(clean: DataFrame) -> DataFrame:
+    """The rollup per region and category with spellings put together that differ only in
+    case, spaces or accents; ``exact_groups`` counts them.
+
+    Lines are summed per exact spelling first, so only distinct spellings are normalised.
+    """
+    exact = clean.groupBy("region", "category").agg(
+        F.count("order_id").alias("orders"), F.sum("total_amount").alias("revenue"),
+        F.count("total_amount").alias("priced"), F.sum("quantity").alias("units"))
+    return (exact.withColumn("region", normalized_text("region")).withColumn("category", normalized_text("category"))
+            .groupBy("region", "category").agg(
+                F.sum("orders").alias("order_count"), F.sum("revenue").alias("total_revenue"),
+                F.try_divide(F.sum("revenue"), F.sum("priced")).alias("avg_order_value"),
+                F.sum("units").cast("bigint").alias("total_quantity"), F.count(F.lit(1)).alias("exact_groups")))
+
+
+def customer_retention(clean: DataFrame) -> DataFrame:
+    """Per month of first purchase and later month: customers who bought, their share of all
+    who started in that month, and their revenue.
+
+    Lines are summed per customer and month before the window, which then holds one row
+    for each month in which a customer bought.
+    """
+    months = (clean.filter("customer_id is not null and order_date is not null")
+              .groupBy("customer_id", F.trunc("order_date", "month").alias("month"))
+              .agg(F.sum("total_amount").alias("revenue"))
+              .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id"))))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    return (months.groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"))
+            .agg(F.count(F.lit(1)).alias("customers"), F.sum("revenue").alias("revenue"))
+            .withColumn("cohort_size", size)
+            .select("cohort_month", "months_since", "customers", "cohort_size",
+                    (F.col("customers") / F.col("cohort_size")).alias("retention"), "revenue"))
 
 
 def text_variants(sales: DataFrame, cols=("region", "category")) -> DataFrame:

@@ -50,6 +50,21 @@ def failed_task_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rh.failed_task_report(events(spark, tables_dir))
 
 
+def recurring_run_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Finished runs of recurring applications against the run before."""
+    return rh.recurring_run_comparison(rh.app_run_summary(events(spark, tables_dir)))
+
+
+def task_skew_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The slowest task of each stage attempt against the typical one."""
+    return rh.task_skew_report(events(spark, tables_dir))
+
+
+def app_task_concurrency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tasks running at once, and time without any, per application."""
+    return rh.app_task_concurrency(events(spark, tables_dir))
+
+
 def event_log_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unreadable event-log lines, written beside the run history."""
     bad = rh.quarantine_lines(log_lines(spark, tables_dir))
@@ -95,6 +110,7 @@ SELECT app_id, finished,
        CAST(json_extract(line, '$."Task Info"."Task ID"') AS BIGINT) AS task_id,
        json_extract_string(line, '$."Task Info"."Executor ID"') AS executor_id,
        COALESCE(CAST(json_extract(line, '$."Task Info".Failed') AS BOOLEAN), FALSE) AS failed,
+       CAST(json_extract(line, '$."Task Info"."Launch Time"') AS BIGINT) AS launch_ms,
        CAST(json_extract(line, '$."Task Info"."Finish Time"') AS BIGINT) AS finish_ms,
        json_extract_string(line, '$."Task End Reason".Reason') AS reason,
        json_extract_string(line, '$."Task End Reason"."Class Name"') AS error_class,
@@ -230,3 +246,40 @@ SELECT log_path, any_value(app_id) AS app_id, any_value(finished) AS finished,
        COUNT(*) FILTER (WHERE NOT valid) AS bad_lines
 FROM e GROUP BY log_path
 """
+
+RECURRING_RUN_COMPARISON_SQL = f"""
+WITH r AS (SELECT *, epoch_us(ended) / 1e6 - epoch_us(started) / 1e6 AS seconds
+           FROM ({APP_RUN_SUMMARY_SQL}) s
+           WHERE finished AND app_name IS NOT NULL AND started IS NOT NULL AND ended IS NOT NULL)
+SELECT log_path, app_id, app_name, started, seconds AS duration_seconds, LAG(app_id) OVER w AS previous_app_id,
+       seconds / NULLIF(LAG(seconds) OVER w, 0) - 1 AS duration_change,
+       input_bytes / NULLIF(LAG(input_bytes) OVER w, 0) - 1 AS input_change,
+       failed_tasks - LAG(failed_tasks) OVER w AS failed_tasks_change
+FROM r WINDOW w AS (PARTITION BY app_name ORDER BY started, log_path)
+"""
+
+TASK_SKEW_REPORT_SQL = f"""
+SELECT app_id, stage_id, attempt_id, COUNT(*) AS tasks, MEDIAN(run_time_ms) AS median_ms, MAX(run_time_ms) AS max_ms,
+       MAX(run_time_ms) / NULLIF(MEDIAN(run_time_ms), 0) AS skew,
+       FIRST(task_id ORDER BY run_time_ms DESC, task_id) AS slowest_task_id,
+       FIRST(executor_id ORDER BY run_time_ms DESC, task_id) AS slowest_executor_id,
+       MAX(run_time_ms) / NULLIF(SUM(run_time_ms), 0) AS slowest_share
+FROM ({TASK_ENDS_SQL}) t WHERE NOT failed AND run_time_ms IS NOT NULL
+GROUP BY app_id, stage_id, attempt_id
+"""
+
+APP_TASK_CONCURRENCY_SQL = f"""
+WITH t AS (SELECT app_id, launch_ms, finish_ms FROM ({TASK_ENDS_SQL}) e WHERE finish_ms >= launch_ms),
+s AS (SELECT app_id, ms, SUM(step) AS step
+      FROM (SELECT app_id, launch_ms AS ms, 1 AS step FROM t UNION ALL SELECT app_id, finish_ms, -1 FROM t) u
+      GROUP BY app_id, ms),
+l AS (SELECT app_id, SUM(step) OVER w AS running, COALESCE(LEAD(ms) OVER w, ms) - ms AS lasts
+      FROM s WINDOW w AS (PARTITION BY app_id ORDER BY ms)),
+b AS (SELECT app_id, CAST(COALESCE(SUM(lasts) FILTER (WHERE running > 0), 0) AS BIGINT) AS busy_ms,
+             CAST(MAX(running) AS BIGINT) AS peak_tasks FROM l GROUP BY app_id),
+a AS (SELECT app_id, COUNT(*) AS tasks, MAX(finish_ms) - MIN(launch_ms) AS span_ms,
+             SUM(finish_ms - launch_ms) AS run_ms FROM t GROUP BY app_id)
+SELECT app_id, tasks, span_ms, busy_ms, span_ms - busy_ms AS idle_ms, peak_tasks,
+       run_ms / NULLIF(busy_ms, 0) AS mean_tasks
+FROM a JOIN b USING (app_id)
+"""

@@ -8,9 +8,10 @@ content, and return the rows read back from it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.operators import sales as ops
-from tidewater.operators import sketches
+from tidewater.operators import sales_landing, sketches
 from tidewater.session import job_dir
 from tidewater.sources.parquet import describe_schema, parquet_overwrite, parquet_read_back
 from tidewater.sources.tables import read_table
@@ -128,6 +129,26 @@ def heavy_hitter_products(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    "product", 0.01)
 
 
+def region_category_rollup_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The region and category rollup over normalised spellings, published beside the exact one."""
+    stats = ops.region_category_rollup_normalized(clean_lines(spark, tables_dir))
+    return _publish(spark, stats, "region_category_rollup_normalized", "total_revenue", "region", "category")
+
+
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many customers of each starting month bought again in later months."""
+    return ops.customer_retention(clean_lines(spark, tables_dir))
+
+
+def sales_landing_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed CSV lines that the typed load would drop or change. The lines and a summary
+    per file are published."""
+    checked = sales_landing.checked_lines(read_table(spark, tables_dir, "order_csv"))
+    path = job_dir(spark, "sales", "landing_faults")
+    parquet_overwrite(checked.filter(F.size("faults") > 0), path)
+    parquet_overwrite(sales_landing.file_summary(checked), job_dir(spark, "sales", "landing_files"))
+    return parquet_read_back(spark, path)
+
 
 def sales_text_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw spellings of region and category per normalized key, for data-quality review."""
@@ -234,3 +255,25 @@ SELECT "column", normalized, variant, lines,
        lines / SUM(lines) OVER (PARTITION BY "column", normalized) AS share_of_key
 FROM c QUALIFY COUNT(*) OVER (PARTITION BY "column", normalized) > 1
 """
+
+REGION_CATEGORY_ROLLUP_NORMALIZED_SQL = f"""
+WITH c AS (SELECT *, lower(trim(regexp_replace(strip_accents(region), '\\s+', ' ', 'g'))) AS r,
+                  lower(trim(regexp_replace(strip_accents(category), '\\s+', ' ', 'g'))) AS k
+           FROM ({CLEAN_SALES_SQL}) s)
+SELECT r AS region, k AS category, COUNT(order_id) AS order_count, SUM(total_amount) AS total_revenue,
+       AVG(total_amount) AS avg_order_value, CAST(SUM(quantity) AS BIGINT) AS total_quantity,
+       COUNT(DISTINCT (region, category)) AS exact_groups
+FROM c GROUP BY r, k
+"""
+
+CUSTOMER_RETENTION_SQL = f"""
+WITH c AS (SELECT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS month, total_amount
+           FROM ({CLEAN_SALES_SQL}) s WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+f AS (SELECT customer_id, MIN(month) AS cohort_month FROM c GROUP BY customer_id),
+z AS (SELECT cohort_month, COUNT(*) AS cohort_size FROM f GROUP BY cohort_month)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since,
+       COUNT(DISTINCT customer_id) AS customers, cohort_size, COUNT(DISTINCT customer_id) / cohort_size AS retention,
+       SUM(total_amount) AS revenue
+FROM c JOIN f USING (customer_id) JOIN z USING (cohort_month)
+GROUP BY cohort_month, month, cohort_size
+"""

@@ -214,6 +214,16 @@ def executor_io_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.executor_io_deltas(_executors(spark, tables_dir))
 
 
+def shuffle_peers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of possible exchange partners of each executor that writes shuffle data."""
+    return metrics.shuffle_peers(_executors(spark, tables_dir))
+
+
+def executor_idle_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each executor stood idle, and beyond the idle timeout."""
+    return metrics.executor_idle_time(_executors(spark, tables_dir))
+
+
 def shuffle_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shuffle presence and totals per connected API poll."""
     return metrics.shuffle_summary(_parsed_api(spark, tables_dir))
@@ -427,3 +437,27 @@ SELECT scope, poll_id, pos, name,
            lambda c: COALESCE(TRY_CAST(json_extract(c, '$.ready') AS BOOLEAN), FALSE))), FALSE) AS ready
 FROM n
 """
+
+SHUFFLE_PEERS_SQL = f"""
+WITH e AS (SELECT *, total_shuffle_write - COALESCE(LAG(total_shuffle_write) OVER (
+                     PARTITION BY scope, app_id, executor_id ORDER BY poll_id), 0) AS shuffle_write_delta
+           FROM ({EXECUTOR_SNAPSHOTS_SQL}) s WHERE executor_id <> 'driver'),
+p AS (SELECT poll_id, COUNT(DISTINCT executor_id) - 1 AS peers FROM e GROUP BY poll_id)
+SELECT scope, poll_id, app_id, executor_id, shuffle_write_delta, peers
+FROM e JOIN p USING (poll_id) WHERE shuffle_write_delta > 0
+"""
+
+EXECUTOR_IDLE_TIME_SQL = f"""
+WITH e AS (SELECT scope, app_id, executor_id, poll_id, epoch_us(poll_ts) / 1e6 AS second, active_tasks = 0 AS idle,
+                  COUNT(*) FILTER (WHERE active_tasks <> 0) OVER (
+                    PARTITION BY scope, app_id, executor_id ORDER BY poll_id) AS stretch
+           FROM ({EXECUTOR_SNAPSHOTS_SQL}) s WHERE executor_id <> 'driver'),
+i AS (SELECT scope, app_id, executor_id, MAX(second) - MIN(second) AS seconds FROM e WHERE idle
+      GROUP BY scope, app_id, executor_id, stretch),
+t AS (SELECT scope, app_id, executor_id, SUM(seconds) AS idle_seconds, MAX(seconds) AS longest_idle_seconds,
+             SUM(GREATEST(seconds - 120, 0)) AS overstay_seconds FROM i GROUP BY scope, app_id, executor_id),
+w AS (SELECT scope, app_id, executor_id, MAX(second) - MIN(second) AS seen_seconds FROM e GROUP BY scope, app_id, executor_id)
+SELECT w.scope, w.app_id, w.executor_id, seen_seconds, COALESCE(idle_seconds, 0) AS idle_seconds,
+       COALESCE(longest_idle_seconds, 0) AS longest_idle_seconds, COALESCE(overstay_seconds, 0) AS overstay_seconds
+FROM w LEFT JOIN t ON w.scope = t.scope AND w.app_id IS NOT DISTINCT FROM t.app_id AND w.executor_id = t.executor_id
+"""
