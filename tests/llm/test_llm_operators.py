@@ -220,3 +220,18 @@ def test_archives_hold_equal_payloads_once(spark):
     assert {page: row.refers_to for page, row in found.items()} == {1: 2, 2: None, 3: 4, 4: None, 5: None}
     for row in spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).collect():
         assert list(warc_archives.records(gzip.open(io.BytesIO(bytes(row.content)))))
+
+
+def test_archives_hold_every_row_when_identifiers_are_null_or_repeated(spark):
+    pages = [(7, "u", "first"), (7, "u", "second, longer"), (7, "u", "first"), (7, "v", "first"), (8, "u", "second, longer"),
+             (None, "u", "first"), (None, "u", "only here"), (None, None, "only here"), (None, "u", None)]
+    path = fresh_dir(spark, "archives")
+    warc_archives.write_archives(spark.createDataFrame(pages, "page_id bigint, url string, html string"), path)
+    records = warc_archives.read_archives(spark, path, True)
+    found = [(row.page_id, bytes(row.payload).decode(), row.record_type, row.refers_to)
+             for row in warc_archives.with_originals(records).collect()]
+    assert sorted(found, key=str) == sorted([
+        (7, "first", "response", None), (7, "first", "revisit", 7), (7, "first", "revisit", 7), (None, "first", "revisit", 7),
+        (8, "second, longer", "response", None), (7, "second, longer", "revisit", 8),
+        (None, "only here", "response", None), (None, "only here", "revisit", None), (None, "", "response", None)], key=str)
+    assert records.select("record_id").distinct().count() == len(pages)

@@ -1,7 +1,7 @@
 """WARC archives in which repeated payloads are stored once.
 
 Payload digests are shuffled on their own, without payloads, to choose the original of
-each group of equal pages. The archive is then written with fresh headers: originals
+each group of equal pages. One payload per digest is then joined to it. The archive is written with fresh headers: originals
 as ``response`` records, the others as ``revisit`` records that name the original and
 have no payload. Reading resolves revisits again by joining them to their originals.
 
@@ -28,8 +28,9 @@ HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_URI = "urn:page:"
 FILE_BYTES = 32 << 20
-HEADERS = ("page_id bigint, record_type string, refers_to bigint, payload_digest string, "
-           "payload_bytes bigint, payload binary")
+PAYLOAD_KEY = ["payload_digest", "payload_bytes"]
+HEADERS = ("record_id string, page_id bigint, record_type string, refers_to_record string, refers_to bigint, "
+           "payload_digest string, payload_bytes bigint, payload binary")
 
 
 def payload_digest(payload: Column) -> Column:
@@ -44,45 +45,52 @@ def payload_digest(payload: Column) -> Column:
 
 
 def resolve_revisits(headers: DataFrame) -> DataFrame:
-    """``headers`` (``page_id``, ``payload_digest``, ``payload_bytes``) with ``refers_to``: the
-    largest ``page_id`` with an equal payload, or null for that page itself."""
-    headers = persisted(headers)
-    originals = persisted(headers.groupBy("payload_digest", "payload_bytes").agg(F.max("page_id").alias("original")))
-    return headers.join(originals, ["payload_digest", "payload_bytes"]).withColumn(
-        "refers_to", F.when(F.col("original") != F.col("page_id"), F.col("original"))).drop("original")
+    """``headers`` (``page_id``, ``row``, ``payload_digest``, ``payload_bytes``) with ``original`` and
+    ``original_row``: page and row that hold the payload. Of rows with an equal payload, that is one
+    with the largest ``page_id``; only if none has a ``page_id``, ``original`` is null."""
+    originals = persisted(headers.groupBy(PAYLOAD_KEY).agg(
+        F.max("page_id").alias("original"),
+        F.coalesce(F.max_by("row", "page_id"), F.max("row")).alias("original_row")))
+    return headers.join(originals, PAYLOAD_KEY)
 
 
 def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url",
                    payload_col: str = "html") -> None:
-    """Write one record per page to a new folder ``path``, equal payloads once.
+    """Write one record per row of ``pages`` to a new folder ``path``, equal payloads once.
 
-    Null payloads count as empty; a record without URL has no target header. Pages need
-    distinct integer identifiers; those without are left out. White space in URLs is percent-encoded.
+    Integer identifiers may be null or repeated: the row's number in the archive, which is
+    part of every record's own identifier, tells such records apart. Null payloads count as
+    empty; a record without URL has no target header. White space in URLs is percent-encoded.
     """
     payload = F.coalesce(payload_col, F.lit(""))
-    pages = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"),
-                         payload.alias("payload"))
-    decided = resolve_revisits(pages.select("page_id", payload_digest(F.col("payload")).alias("payload_digest"),
-                                            F.octet_length("payload").cast("long").alias("payload_bytes")))
-    decided = persisted(decided)
-    size = decided.filter("refers_to is null").agg(F.sum(F.col("payload_bytes") + 500)).first()[0] or 0
+    pages = (pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"), payload.alias("payload"))
+             .withColumns({"payload_digest": payload_digest(F.col("payload")),
+                           "payload_bytes": F.octet_length("payload").cast("long")}))
+    headers = persisted(pages.drop("payload").withColumn("row", F.monotonically_increasing_id()))
+    decided = persisted(resolve_revisits(headers))
+    revisit = F.col("row") != F.col("original_row")
+    mean = decided.filter(~revisit).agg(F.avg("payload_bytes")).first()[0] or 0
+    # Copies of a payload are put together before the shuffle, so a frequent one fills no task.
+    payloads = pages.select(*PAYLOAD_KEY, "payload").dropDuplicates(PAYLOAD_KEY)
+    rows = decided.filter(~revisit).join(payloads, PAYLOAD_KEY).unionByName(
+        decided.filter(revisit).withColumn("payload", F.lit("")))
     header = lambda name, value: F.concat(F.lit(f"{name}: "), value)
-    uri = lambda page: F.concat(F.lit(f"<{RECORD_URI}"), page.cast("string"), F.lit(">"))
-    revisit = F.col("refers_to").isNotNull()
+    uri = lambda page, row: F.concat(F.lit(f"<{RECORD_URI}"), F.coalesce(F.col(page).cast("string"), F.lit("")),
+                                     F.lit(":"), F.col(row).cast("string"), F.lit(">"))
     stored = F.when(revisit, 0).otherwise(F.col("payload_bytes"))
     date = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     head = F.concat_ws(
         "\r\n", F.lit("WARC/1.1"), header("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
-        header("WARC-Record-ID", uri(F.col("page_id"))), header("WARC-Date", date),
+        header("WARC-Record-ID", uri("page_id", "row")), header("WARC-Date", date),
         header("WARC-Target-URI", F.regexp_replace("url", r"[\x00-\x20]", "%20")),
         header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("payload_digest"))),
-        header("WARC-Refers-To", uri(F.col("refers_to"))),
+        F.when(revisit, header("WARC-Refers-To", uri("original", "original_row"))),
         F.when(revisit, F.lit(f"WARC-Profile: {REVISIT_PROFILE}")),
         F.lit("Content-Type: application/http; msgtype=response"),
         header("Content-Length", (stored + len(HTTP_HEAD)).cast("string")))
-    (pages.repartition(size // FILE_BYTES + 1, "page_id").join(decided, "page_id")
-     .select(F.concat(head, F.lit("\r\n\r\n" + HTTP_HEAD), F.when(revisit, "").otherwise(F.col("payload"))))
-     .write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path))
+    (rows.select(F.concat(head, F.lit("\r\n\r\n" + HTTP_HEAD), F.col("payload")))
+     .write.option("maxRecordsPerFile", int(FILE_BYTES // (mean + 500)) + 1)
+     .option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path))
 
 
 def records(archive) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -98,16 +106,20 @@ def records(archive) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def read_archives(spark: SparkSession, path: str, with_payload: bool = False) -> DataFrame:
-    """One row per record in the archives of folder ``path``: ``page_id``, ``record_type``,
-    ``refers_to``, ``payload_digest``, ``payload_bytes`` (both of what the record itself
-    holds) and, if wanted, ``payload``. Each file is decompressed as a stream."""
-    page = lambda uri: int(re.search(r"(-?\d+)>$", uri)[1]) if uri else None
+    """One row per record in the archives of folder ``path``: ``record_id``, ``page_id``,
+    ``record_type``, ``refers_to_record`` and ``refers_to`` (record and page of the original),
+    ``payload_digest``, ``payload_bytes`` (both of what the record itself holds) and, if
+    wanted, ``payload``. Each file is decompressed as a stream."""
+    def page(uri: str | None) -> int | None:
+        found = re.search(RECORD_URI + r"(-?\d+)", uri or "")
+        return int(found[1]) if found else None
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import base64
         import hashlib
 
-        schema = pa.schema([("page_id", pa.int64()), ("record_type", pa.string()), ("refers_to", pa.int64()),
+        schema = pa.schema([("record_id", pa.string()), ("page_id", pa.int64()), ("record_type", pa.string()),
+                            ("refers_to_record", pa.string()), ("refers_to", pa.int64()),
                             ("payload_digest", pa.string()), ("payload_bytes", pa.int64()), ("payload", pa.binary())])
         for batch in batches:
             for content in batch.column("content"):
@@ -115,9 +127,9 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = False) ->
                 with gzip.open(io.BytesIO(content.as_buffer())) as archive:
                     for headers, payload in records(archive):
                         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-                        rows.append((page(headers["warc-record-id"]), headers["warc-type"],
-                                     page(headers.get("warc-refers-to")), digest, len(payload),
-                                     payload if with_payload else None))
+                        record, original = headers["warc-record-id"], headers.get("warc-refers-to")
+                        rows.append((record, page(record), headers["warc-type"], original, page(original),
+                                     digest, len(payload), payload if with_payload else None))
                         held += len(payload) if with_payload else 100
                         if held > 8 << 20:
                             yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
@@ -134,9 +146,11 @@ def with_originals(found: DataFrame) -> DataFrame:
     read, the payload of their originals."""
     found = persisted(found)
     own = [name for name in ("payload_digest", "payload_bytes", "payload") if name in found.columns]
-    originals = persisted(found.filter("record_type = 'response'").join(
-        found.filter("refers_to is not null").select(F.col("refers_to").alias("page_id")).distinct(), "page_id", "left_semi")
-        .select(F.col("page_id").alias("refers_to"), *[F.col(name).alias(f"original_{name}") for name in own]))
-    return found.join(originals, "refers_to", "left").select(
+    wanted = found.filter("refers_to_record is not null").select(F.col("refers_to_record").alias("record_id")).distinct()
+    originals = persisted(found.filter("record_type = 'response'").join(wanted, "record_id", "left_semi")
+                          .select(F.col("record_id").alias("refers_to_record"),
+                                  *[F.col(name).alias(f"original_{name}") for name in own]))
+    return found.join(originals, "refers_to_record", "left").select(
         "page_id", "record_type", "refers_to",
-        *[F.when(F.col("refers_to").isNull(), F.col(name)).otherwise(F.col(f"original_{name}")).alias(name) for name in own])
+        *[F.when(F.col("refers_to_record").isNull(), F.col(name)).otherwise(F.col(f"original_{name}")).alias(name)
+          for name in own])
