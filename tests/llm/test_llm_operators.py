@@ -183,6 +183,15 @@ def test_site_lines_go_only_where_most_pages_have_them(spark):
     assert len(found) == len(pages)
 
 
+def test_site_lines_go_from_small_hosts_by_the_same_share(spark):
+    pages = [(host * 10 + k, f"h{host}", f"text {host} {k}" + ("\nfooter" if k < 2 else ""))
+             for host in (1, 2, 6, 7) for k in range(host)]
+    found = site_lines.drop_site_lines(spark.createDataFrame(pages, "page_id int, host string, text string"),
+                                       "page_id", "host", "text").filter("n_dropped > 0").collect()
+    assert sorted((row.page_id, row.text) for row in found) == [
+        (20, "text 2 0"), (21, "text 2 1"), (60, "text 6 0"), (61, "text 6 1")]
+
+
 def test_captures_are_judged_by_the_list_of_their_day(spark):
     entries = spark.sql("""select * from values ('bad.example', date'2024-01-10', 'add', 'spam'),
         ('bad.example', date'2024-02-10', 'remove', null), (null, date'2024-01-01', 'add', 'x')

@@ -31,13 +31,13 @@ def lines_of(text: Column) -> Column:
 
 
 def drop_site_lines(pages: DataFrame, id_col: str, host_col: str, text_col: str,
-                    max_share: float = 0.3, min_pages: int = 3) -> DataFrame:
+                    max_share: float = 0.3, min_pages: int = 2) -> DataFrame:
     """One row per page: ``id_col``, ``host``, ``n_lines``, ``n_dropped`` and ``text``, the
     lines that stay.
 
     A line goes if it is on at least ``min_pages`` pages of its host and on more than
-    ``max_share`` of them. Pages without a host are compared with nothing and keep all
-    their lines. Order and repeats of the lines that stay are kept.
+    ``max_share`` of them. With two pages as the least, only a host's single page is spared
+    for want of others. Pages without a host are compared with nothing and keep all their lines. Order and repeats of the lines that stay are kept.
     """
     rows = pages.select(pages[id_col].alias("id"), F.lower(pages[host_col]).alias("host"),
                         lines_of(pages[text_col]).alias("lines"))
