@@ -7,6 +7,7 @@ import hashlib
 import io
 import os
 import random
+import weakref
 
 import numpy as np
 import pytest
@@ -160,6 +161,28 @@ def test_leaked_items_are_found_and_near_misses_are_not(spark, docs, no_docs):
     assert decontamination.find_leaks(docs, items.limit(0), "found").filter(F.size("found") > 0).count() == 0
 
 
+def test_blocks_of_a_large_benchmark_are_held_one_at_a_time(spark, monkeypatch):
+    rng = random.Random(4)
+    asked = {k: (sentence(rng, 25), sentence(rng, 8)) for k in range(12)}
+    items = spark.createDataFrame([(k, *both) for k, both in asked.items()], "item_id bigint, question string, answer string")
+    texts = [(k, " ".join(asked[k] + asked[(k + 1) % 12])) for k in range(12)] + [(None, " ".join(asked[3])), (20, None), (20, "x")]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    held, most, build = weakref.WeakSet(), [], decontamination.ItemIndex.__init__
+
+    def counted(self, *args):
+        held.add(self)
+        most.append(len(held))
+        build(self, *args)
+
+    monkeypatch.setattr(decontamination.ItemIndex, "__init__", counted)
+    monkeypatch.setattr(decontamination, "INDEX_WORDS", 100)
+    found = [(row.doc_id, row.text, sorted(leak.item_id for leak in row.leaks))
+             for row in decontamination.find_leaks(docs, items).collect()]
+    assert sorted(found, key=str) == sorted(
+        [(doc, text, sorted(k for k, both in asked.items() if " ".join(both) in (text or ""))) for doc, text in texts], key=str)
+    assert len(most) > 1 and max(most) == 1
+
+
 def test_shards_are_even_and_follow_the_curve(spark, docs, no_docs, texts):
     rows = hilbert_shards.hilbert_shards(docs).toPandas()
     sizes = rows.groupby("shard").slot.agg(["size", "max", "nunique"])

@@ -6,24 +6,27 @@ passage of every training text is a query. A passage that has an item in full sc
 1 or more for it, and all items above a threshold are retrieved. They count as leaked
 if the passage also holds the item's question and its answer as runs of five words.
 
-The index is built from blocks of items of bounded size, so that a task can hold it; a
-larger benchmark takes more blocks, each applied in the same scan of the texts. Word
-statistics cover all items. The texts are neither shuffled nor joined.
+The index is built from blocks of items of bounded size, so that a task can hold it. A
+benchmark of one block is searched for in a single scan, without a shuffle or join of the
+texts. A larger one takes a scan for each block, one after another, so that no process
+ever holds two; what they find is then put together. Word statistics cover all items.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.llm.frames import persisted, text_slices
+from tidewater.llm.frames import persisted, text_slices, unused_name
 
 WORD = re.compile(r"\w+")
 K1, B = 1.2, 0.75
@@ -150,9 +153,10 @@ class ItemIndex:
         return [(self.ids[place], *map(float, found[place])) for place in sorted(found)]
 
 
-def build_indexes(items: DataFrame, threshold: float, id_col: str, question_col: str,
-                  answer_col: str) -> list[ItemIndex]:
-    """Indexes that together hold every item with at least one word, ``INDEX_WORDS`` words or so each."""
+def index_builders(items: DataFrame, threshold: float, id_col: str, question_col: str,
+                   answer_col: str) -> list[Callable[[], ItemIndex]]:
+    """Functions that each build one index, of ``INDEX_WORDS`` words or so. Together the
+    indexes hold every item with at least one word."""
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = [[words_of(text) for text in batch.column(name).to_pylist()] for name in ("question", "answer")]
@@ -170,14 +174,29 @@ def build_indexes(items: DataFrame, threshold: float, id_col: str, question_col:
     rows = rows.withColumn("block", F.pmod(F.xxhash64("item", "words"), F.lit(blocks)))
     vocabulary = rows.select("block", F.explode(F.array_distinct("words")).alias("word"))
     frequency = persisted(vocabulary.groupBy("word").agg(F.count("*").alias("n")))
-    indexes = []
-    for block in range(blocks):
+
+    def build(block: int) -> ItemIndex:
         own = rows.filter(F.col("block") == block)
         counts = frequency.join(vocabulary.filter(F.col("block") == block).distinct(), "word", "left_semi")
         found = sorted((row.item if row.item is not None else -1, list(row.question), list(row.answer))
                        for row in own.select("item", "question", "answer").collect())
-        indexes.append(ItemIndex(found, {row.word: row.n for row in counts.collect()}, total, length / total, threshold))
-    return indexes
+        return ItemIndex(found, {row.word: row.n for row in counts.collect()}, total, length / total, threshold)
+
+    return [partial(build, block) for block in range(blocks)]
+
+
+def search_texts(docs: DataFrame, index: Broadcast[ItemIndex], into: str, text_col: str, least_overlap: float) -> DataFrame:
+    """``docs`` with the column ``into``: the items of ``index`` that each text has leaked."""
+    schema = T.StructType([*docs.schema.fields, T.StructField(into, T.ArrayType(LEAK))])
+    kind = pa.list_(pa.struct([("item_id", pa.int64()), *[(field.name, pa.float64()) for field in LEAK.fields[1:]]]))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, text_col):
+            found = [[dict(zip(LEAK.names, leak)) for leak in index.value.leaks(text or "", least_overlap)]
+                     for text in batch.column(text_col).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, kind)], names=schema.names)
+
+    return docs.mapInArrow(search, schema)
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, into: str = "leaks", text_col: str = "text",
@@ -192,18 +211,23 @@ def find_leaks(docs: DataFrame, items: DataFrame, into: str = "leaks", text_col:
     without words are left out, and one without an answer is judged by its question.
     ``into`` must not be a column of ``docs``.
     """
-    schema = T.StructType([*docs.schema.fields, T.StructField(into, T.ArrayType(LEAK))])
-    indexes = [docs.sparkSession.sparkContext.broadcast(index) for index in
-               build_indexes(items, threshold, item_col, question_col, answer_col)]
-    kind = pa.list_(pa.struct([("item_id", pa.int64()), *[(field.name, pa.float64()) for field in LEAK.fields[1:]]]))
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, text_col):
-            found = [[dict(zip(LEAK.names, leak)) for index in indexes for leak in index.value.leaks(text or "", least_overlap)]
-                     for text in batch.column(text_col).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, kind)], names=schema.names)
-
-    return docs.mapInArrow(search, schema)
+    share = docs.sparkSession.sparkContext.broadcast
+    builders = index_builders(items, threshold, item_col, question_col, answer_col)
+    none = F.array().cast(T.ArrayType(LEAK))
+    if not builders:
+        return docs.withColumn(into, none)
+    if len(builders) == 1:
+        return search_texts(docs, share(builders[0]()), into, text_col, least_overlap)
+    row = unused_name([*docs.columns, into], "row")
+    rows = persisted(docs.withColumn(row, F.monotonically_increasing_id()))
+    found = []
+    for build in builders:
+        index = share(build())
+        leaks = search_texts(rows.select(row, text_col), index, into, text_col, least_overlap)
+        found.append(persisted(leaks.filter(F.size(into) > 0).select(row, into)))
+        index.destroy()
+    merged = reduce(DataFrame.union, found).groupBy(row).agg(F.array_sort(F.flatten(F.collect_list(into))).alias(into))
+    return rows.join(merged, row, "left").select(*docs.columns, F.coalesce(into, none).alias(into))
 
 
 def question_and_answer(items: DataFrame, text_col: str = "text") -> DataFrame:
