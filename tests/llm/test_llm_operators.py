@@ -196,6 +196,13 @@ def test_shards_are_even_and_follow_the_curve(spark, docs, no_docs, texts):
     assert (curve[["c0", "c1", "c2"]].diff().dropna().abs().sum(axis=1) == 1).all()
 
 
+def test_shards_keep_apart_strings_that_start_alike(spark):
+    docs = spark.range(400).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"), F.lit("en").alias("lang"),
+                                   F.concat(F.lit("https://www.example.org/"), F.col("id") % 4).alias("source"))
+    found = hilbert_shards.hilbert_shards(docs, shards=4, dimensions=("lang", "source")).join(docs, "doc_id")
+    assert found.select("shard", "source").distinct().count() == 4
+
+
 def test_site_lines_go_only_where_most_pages_have_them(spark):
     pages = [(k, "A.example" if k < 10 else "b.example", f"Menu\ntext {k}\nMenu\n\n" + ("rare" if k == 1 else "")) for k in range(11)]
     pages += [(20, None, "Menu"), (21, "a.example", None)]

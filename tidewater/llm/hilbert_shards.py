@@ -24,12 +24,25 @@ from tidewater.llm.frames import let, persisted
 LEVEL_BITS = 4
 
 
-def ordinal(column: Column, kind: T.DataType) -> Column:
-    """A number that sorts as ``column`` does: the value itself, or a string's first seven bytes."""
-    if isinstance(kind, T.StringType):
-        start = F.rpad(F.hex(F.substring(F.encode(column, "UTF-8"), 1, 7)), 14, "0")
-        return F.conv(start, 16, 10).cast("double")
-    return column.cast("double")
+def part_starts(placed: DataFrame, size: Column) -> DataFrame:
+    """One row per ``part`` of ``placed``: ``start``, the sum of ``size`` in the parts before it,
+    and ``total``, that in all."""
+    parts = placed.groupBy("part").agg(size.alias("rows"))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    return parts.select("part", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start"),
+                        F.sum("rows").over(Window.partitionBy()).alias("total"))
+
+
+def string_cuts(rows: DataFrame, name: str, levels: int) -> list[str]:
+    """The strings in column ``name`` at which its sorted rows pass from one of ``levels``
+    equal shares to the next. Only distinct strings are sorted, whole and with their counts."""
+    values = persisted(rows.filter(F.col(name).isNotNull()).groupBy(name).agg(F.count("*").alias("n"))
+                       .repartitionByRange(name).withColumn("part", F.spark_partition_id()))
+    end = F.col("start") + F.sum("n").over(Window.partitionBy("part").orderBy(name))
+    share = lambda position: F.floor(position * levels / F.col("total"))
+    passed = (values.join(F.broadcast(part_starts(values, F.sum("n"))), "part").withColumn("end", end)
+              .filter(F.least(share(F.col("end")), F.lit(levels - 1)) > share(F.col("end") - F.col("n"))))
+    return [row[name] for row in passed.select(name).collect()]
 
 
 def hilbert_index(levels: list[Column], bits: int) -> Column:
@@ -76,25 +89,24 @@ def hilbert_shards(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", tex
     checksum, so equal texts lie next to each other.
     """
     text = F.coalesce(docs[text_col], F.lit(""))
-    axes = [ordinal(docs[name], docs.schema[name].dataType).alias(f"axis_{k}") for k, name in enumerate(dimensions)]
+    strings = [f"axis_{k}" for k, name in enumerate(dimensions) if isinstance(docs.schema[name].dataType, T.StringType)]
+    axes = [docs[name].cast("string" if f"axis_{k}" in strings else "double").alias(f"axis_{k}")
+            for k, name in enumerate(dimensions)]
     rows = persisted(docs.select(docs[id_col].alias("id"), (F.octet_length(text) + F.lit(1)).cast("long").alias("size"),
                                  F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"), *axes))
     shares = [k / (1 << bits) for k in range(1, 1 << bits)]
-    found = rows.agg(*[F.percentile_approx(f"axis_{k}", shares).alias(f"axis_{k}")
-                       for k in range(len(dimensions))]).first()
+    names = [f"axis_{k}" for k in range(len(dimensions))]
+    numbers = [F.percentile_approx(name, shares).alias(name) for name in names if name not in strings]
+    found = rows.agg(F.count("*"), *numbers).first().asDict() | {name: string_cuts(rows, name, 1 << bits) for name in strings}
     levels = [F.coalesce(reduce(add, [(F.col(name) > F.lit(cut)).cast("int") for cut in sorted(set(found[name] or []))],
-                                F.lit(0)), F.lit(0)) for name in found.asDict()]
+                                F.lit(0)), F.lit(0)) for name in names]
     placed = (rows.select("id", "size", "text_crc32", hilbert_index(levels, bits).alias("curve_index"))
               .repartitionByRange("curve_index", "text_crc32", "id")
               .sortWithinPartitions("curve_index", "text_crc32", "id")
               .withColumn("place", F.monotonically_increasing_id()))
     placed = persisted(placed.withColumns({"part": F.shiftright("place", 33),
                                            "place": F.col("place").bitwiseAND(F.lit((1 << 33) - 1))}))
-    # One row per partition: the number of rows before it and in all.
-    parts = placed.groupBy("part").agg(F.count("*").alias("rows"))
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = parts.select("part", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start"),
-                          F.sum("rows").over(Window.partitionBy()).alias("total"))
+    starts = part_starts(placed, F.count("*"))
     position = F.col("start") + F.col("place")
     shard = F.floor(((position + 1) * shards - 1) / F.col("total"))
     return (placed.join(F.broadcast(starts), "part")
