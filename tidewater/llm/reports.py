@@ -1,8 +1,8 @@
 """The operators applied to whole tables of a folder, with production settings.
 
 Each function takes a session and the folder that holds ``documents``, ``pages``,
-``labels`` and ``benchmark`` as Parquet, and returns one row per document or page unless
-it says otherwise. Long results, such as token ids or remaining text, are reported as
+``embeddings``, ``labels`` and ``benchmark`` as Parquet, and returns one row per document,
+page or vector unless it says otherwise. Long results, such as token ids or remaining text, are reported as
 digests.
 """
 
@@ -13,8 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import (byte_bpe, content_sort, decontamination, hilbert_shards, quality_network, simhash,
-                           site_lines, suffix_dedup, warc_archives)
+from tidewater.llm import (byte_bpe, content_sort, decontamination, embedding_tiles, hilbert_shards, quality_network,
+                           simhash, site_lines, suffix_dedup, token_alignment, warc_archives)
 from tidewater.session import fresh_dir
 from tidewater.sources.tables import read_table
 
@@ -29,6 +29,11 @@ def rank_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def piece_file() -> str:
+    """The piece model in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def held_out() -> Column:
     """Whether a document belongs to the part that is kept for measuring."""
     return F.crc32(F.col("doc_id").cast("string")) % FOLDS == HELD_OUT
@@ -99,3 +104,17 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def copied_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document the latest one with an equal text, which stays."""
     return content_sort.copy_groups(read_table(spark, tables_dir, "documents"), keep="largest")
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every vector how many others nearly equal it, and the group that they form."""
+    return embedding_tiles.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how usual their pairs are."""
+    docs = read_table(spark, tables_dir, "documents")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = token_alignment.align_tokens(docs, rank_file(), piece_file()).withColumn("groups", digest)
+    return token_alignment.count_links(aligned, rank_file(), piece_file()).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
