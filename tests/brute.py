@@ -8,6 +8,7 @@ tables.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import json
 
 import pyarrow.parquet as pq
@@ -30,6 +31,18 @@ def load(path):
     return out
 
 
+def load_in_time(path):
+    """Polls without the late ones: those of a scope with a lower id than one that landed strictly earlier."""
+    rows, highest, kept = load(path), {}, []
+    rows.sort(key=lambda r: r["landed_ts"])
+    for _, group in itertools.groupby(rows, key=lambda r: r["landed_ts"]):
+        group = list(group)
+        kept += [r for r in group if r["poll_id"] > highest.get(r["scope"], -1)]
+        for r in group:
+            highest[r["scope"]] = max(highest.get(r["scope"], -1), r["poll_id"])
+    return sorted(kept, key=lambda r: (r["scope"], r["poll_id"]))
+
+
 def _obj(text):
     if text is None:
         return None
@@ -231,3 +244,21 @@ def feed(pod_events, app_events):
         out.append(dict(scope=scope, event_seq=counters[scope], ts=ts, time=ts.strftime("%H:%M:%S"),
                         type=typ, message=msg))
     return out
+
+
+def io_walk(rows):
+    """Rise of each executor's counters since its last snapshot."""
+    last, out = {}, []
+    for r in rows:
+        apps, executors = _arr(r["applications"]), _arr(r["executors"])
+        if not (r["driver_found"] and apps and executors is not None):
+            continue
+        for e in executors:
+            if e.get("id") in (None, "driver"):
+                continue
+            now = [e.get(k) or 0 for k in ("totalInputBytes", "totalOutputBytes", "totalShuffleWrite")]
+            key = (r["scope"], apps[0].get("id"), e["id"])
+            rise = [a - b for a, b in zip(now, last.get(key, [0, 0, 0]))]
+            last[key] = now
+            out.append((r["scope"], r["poll_id"], *key[1:], *rise, *[x > 0 for x in rise]))
+    return out

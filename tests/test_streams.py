@@ -1,14 +1,14 @@
-"""Streams fed in landing rounds (each a restart from the checkpoint) equal their batch twins."""
+"""Streams fed in landing rounds, each a restart from the checkpoint, against a walk over the polls."""
 
 import tempfile
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tidewater.operators import api_changes as api
-from tidewater.operators import pod_changes as pods_ops
+import brute
 from tidewater.operators import run_history as rh
-from tidewater.operators import snapshots as snap
 from tidewater.sources.eventlog import parse_event_lines
 from tidewater.streaming import telemetry_streams as ts
 
@@ -42,31 +42,102 @@ def d(data_root):
     return f"{data_root}/sf0.01"
 
 
-def test_pod_lifecycle_stream(spark, d):
-    polls = spark.read.parquet(f"{d}/pod_polls.parquet")
-    out = tempfile.mkdtemp(prefix="pod-stream-")
-    _drive(polls, F.unix_micros("landed_ts"),
-           lambda landing: ts.start_pod_lifecycle_stream(spark, landing, f"{out}/store", f"{out}/ckpt"))
-    accepted, _ = ts.accept_polls(polls, None)
-    numbered = pods_ops.numbered_polls(accepted)
-    lst = pods_ops.listings(accepted, numbered)
-    cols = pods_ops.LIFECYCLE_COLUMNS
-    assert _rows(ts.pod_events_table(spark, f"{out}/store"), cols) == _rows(
-        pods_ops.lifecycle_events(lst, numbered), cols)
-    cols = pods_ops.STATE_COLUMNS
-    assert _rows(ts.pod_state_table(spark, f"{out}/store"), cols) == _rows(
-        pods_ops.pod_state(lst, numbered), cols)
-
-
-def test_app_events_stream(spark, d):
-    polls = spark.read.parquet(f"{d}/api_polls.parquet")
-    out = tempfile.mkdtemp(prefix="api-stream-")
-    _drive(polls, F.unix_micros("landed_ts"),
-           lambda landing: ts.start_app_events_stream(spark, landing, f"{out}/store", f"{out}/ckpt"))
-    accepted, _ = ts.accept_polls(polls, None)
-    cols = api.APP_EVENT_COLUMNS
-    assert _rows(ts.app_events_table(spark, f"{out}/store"), cols) == _rows(
-        api.app_events(snap.parse_api_polls(accepted)), cols)
+def _coarse(source, target, seconds=40):
+    """The polls of a table with their landing times rounded up, so that many land at once."""
+    table = pq.read_table(source).to_pandas()
+    table["landed_ts"] = table["landed_ts"].dt.ceil(f"{seconds}s")
+    pq.write_table(pa.Table.from_pandas(table, preserve_index=False), target, coerce_timestamps="us")
+    return target
+
+
+def _land(spark, table, folder, rounds, whole=False):
+    """Callables that land a table in order of landing times, later polls first among equal ones.
+    Rounds cut through equal landing times unless these are to stay ``whole``."""
+    polls = pq.read_table(table).to_pandas().sort_values(["landed_ts", "poll_id"], ascending=[True, False])
+    cuts = [k * len(polls) // rounds for k in range(rounds + 1)]
+    if whole:
+        times = polls["landed_ts"].reset_index(drop=True)
+        cuts[1:-1] = [int(times.searchsorted(times[cut])) for cut in cuts[1:-1]]
+    schema = spark.read.parquet(table).schema
+
+    def land(k):
+        part = pa.Table.from_pandas(polls[cuts[k]:cuts[k + 1]], preserve_index=False)
+        path = tempfile.mkdtemp(prefix="part-") + "/part.parquet"
+        pq.write_table(part, path, coerce_timestamps="us")
+        spark.read.schema(schema).parquet(path).write.mode("append").parquet(f"{folder}/round={k}")
+
+    return [lambda k=k: land(k) for k in range(rounds)]
+
+
+@pytest.fixture(scope="module", params=["as landed", "many at once"])
+def tables(request, d):
+    if request.param == "as landed":
+        return {name: f"{d}/{name}.parquet" for name in ("pod_polls", "api_polls")}
+    folder = tempfile.mkdtemp(prefix="coarse-")
+    return {name: _coarse(f"{d}/{name}.parquet", f"{folder}/{name}.parquet") for name in ("pod_polls", "api_polls")}
+
+
+def _follow(spark, table, start):
+    landing, out = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-")
+    for land in _land(spark, table, landing, 4):
+        land()
+        start(spark, landing, f"{out}/store", f"{out}/checkpoint").awaitTermination()
+    return f"{out}/store"
+
+
+def test_pod_lifecycle_stream(spark, tables):
+    store = _follow(spark, tables["pod_polls"], ts.start_pod_lifecycle_stream)
+    events, states = brute.pod_walk(brute.load_in_time(tables["pod_polls"]))
+    cols = ("scope", "event_seq", "poll_id", "name", "role", "kind", "cause", "message")
+    assert _rows(ts.pod_events_table(spark, store), cols) == sorted(
+        (tuple(e[c] for c in cols) for e in events), key=lambda t: tuple((v is None, str(v)) for v in t))
+    found = {(r.scope, r.name, r.status, r.role, r.ready, r.last_seen_poll_id)
+             for r in ts.pod_state_table(spark, store).collect()}
+    assert found == {(scope, name, pod["status"], pod["role"], pod["ready"], pod["last_seen_poll_id"])
+                     for scope, pods in states.items() for name, pod in pods.items()}
+
+
+def test_app_events_stream(spark, tables):
+    store = _follow(spark, tables["api_polls"], ts.start_app_events_stream)
+    cols = ("scope", "event_seq", "poll_id", "type", "message")
+    assert _rows(ts.app_events_table(spark, store), cols) == sorted(
+        (tuple(e[c] for c in cols) for e in brute.api_walk(brute.load_in_time(tables["api_polls"]))),
+        key=lambda t: tuple((v is None, str(v)) for v in t))
+
+
+def test_io_deltas_stream(spark, tables):
+    found = ts.io_deltas_table(spark, _follow(spark, tables["api_polls"], ts.start_io_deltas_stream))
+    assert sorted(map(tuple, found.collect())) == sorted(brute.io_walk(brute.load_in_time(tables["api_polls"])))
+
+
+def _feed(spark, tables, order):
+    """The sink after landings in ``order``: p and a land a third of either table, d drains it,
+    which is only done between two landing times."""
+    out, uris = tempfile.mkdtemp(prefix="sink-"), [tempfile.mkdtemp(prefix="landing-") for _ in range(2)]
+    whole = "d" in order.rstrip("d")
+    steps = {step: iter(_land(spark, tables[name], uri, 3, whole))
+             for step, name, uri in zip("pa", ("pod_polls", "api_polls"), uris)}
+    for step in order:
+        if step == "d":
+            ts.drain_event_sink(spark, f"{out}/store")
+        else:
+            next(steps[step])()
+            ts.start_event_sink_stream(spark, *uris, f"{out}/store", f"{out}/checkpoint").awaitTermination()
+    return ts.event_sink_table(spark, f"{out}/store").collect()
+
+
+@pytest.mark.parametrize("order", ["pppaaad", "aapapp" + "dd", "papdada" + "pd"])
+def test_event_sink(spark, tables, order):
+    """Either table may land first. After a drain the stream goes on and repeats nothing."""
+    pods, _ = brute.pod_walk(brute.load_in_time(tables["pod_polls"]))
+    expected = brute.feed(pods, brute.api_walk(brute.load_in_time(tables["api_polls"])))
+    found = _feed(spark, tables, order)
+    content = lambda row: (row["scope"], row["ts"].replace(tzinfo=None), row["time"], row["type"], row["message"])
+    assert sorted(map(content, found)) == sorted(map(content, expected))
+    numbers = sorted((row.scope, row.event_seq) for row in found)
+    assert numbers == sorted((row["scope"], row["event_seq"]) for row in expected)
+    if order.index("d") >= 6:
+        assert {(row["event_seq"], *content(row)) for row in found} == {(row["event_seq"], *content(row)) for row in expected}
 
 
 def test_run_history_stream(spark, d):
@@ -77,17 +148,3 @@ def test_run_history_stream(spark, d):
     cols = rh.RUN_HISTORY_COLUMNS
     assert _rows(ts.run_history_table(spark, f"{out}/store"), cols) == _rows(
         rh.run_history(parse_event_lines(lines)), cols)
-
-
-def test_late_polls_are_not_accepted(spark):
-    import datetime as dt
-    from tidewater.sources.polls import POD_POLL_SCHEMA
-    t0 = dt.datetime(2026, 1, 1)
-    at = lambda s: t0 + dt.timedelta(seconds=s)
-    rows = [("ns", 1, at(0), at(1), True, "{}"), ("ns", 3, at(2), at(3), True, "{}"),
-            ("ns", 2, at(1), at(3600), True, "{}"),          # lands an hour late, after poll 3
-            ("ns", 3, at(2), at(3), True, "{}"),             # a copy of poll 3
-            ("other", 2, at(1), at(3600), True, "{}")]       # nothing higher landed earlier in its scope
-    accepted, seen = ts.accept_polls(spark.createDataFrame(rows, POD_POLL_SCHEMA), None)
-    assert sorted((r.scope, r.poll_id) for r in accepted.collect()) == [("ns", 1), ("ns", 3), ("other", 2)]
-    assert {r.scope: r.max_poll_id for r in seen.collect()} == {"ns": 3, "other": 2}

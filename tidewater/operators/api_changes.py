@@ -7,7 +7,7 @@ with the previous poll or observation is an equi-join on ``seq - 1``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.ordering import join_null_safe, number_by_id, number_within, with_previous
@@ -58,6 +58,15 @@ def _with_previous_observation(obs: DataFrame) -> DataFrame:
 EVENT_COLUMNS = ["scope", "poll_id", "poll_ts", "app_id", "stage_id", "attempt_id", "pos", "message"]
 
 
+def shuffle_message(stage_id: Column) -> Column:
+    return F.format_string("[SHUFFLE] Stage %d triggered — data exchange between executors", stage_id)
+
+
+def completion_message(stage_id: Column, name: Column) -> Column:
+    return F.format_string("[OK] Stage %d completed (%s)", stage_id,
+                           F.coalesce(name, F.format_string("Stage %d", stage_id)))
+
+
 def stage_events(obs: DataFrame) -> DataFrame:
     """Shuffle-onset and completion events from one join with the previous observation.
 
@@ -70,13 +79,11 @@ def stage_events(obs: DataFrame) -> DataFrame:
              & (F.col("shuffle_write_bytes") > 0))
     done = (F.col("status") == "COMPLETE") & (
         F.col("held_before").isNull() | (F.col("prev_status") != "COMPLETE"))
-    desc = F.coalesce(F.col("raw_name"), F.format_string("Stage %d", F.col("stage_id")))
     kinds = F.array_compact(F.array(
-        F.when(onset, F.struct(F.lit("shuffle").alias("kind"), F.format_string(
-            "[SHUFFLE] Stage %d triggered — data exchange between executors",
-            F.col("stage_id")).alias("message"))),
-        F.when(done, F.struct(F.lit("stage").alias("kind"), F.format_string(
-            "[OK] Stage %d completed (%s)", F.col("stage_id"), desc).alias("message")))))
+        F.when(onset, F.struct(F.lit("shuffle").alias("kind"),
+                               shuffle_message(F.col("stage_id")).alias("message"))),
+        F.when(done, F.struct(F.lit("stage").alias("kind"),
+                              completion_message(F.col("stage_id"), F.col("raw_name")).alias("message")))))
     return (cur.filter(onset | done).select(*EVENT_COLUMNS[:-1], F.explode(kinds).alias("e"))
             .select(*EVENT_COLUMNS[:-1], F.col("e.kind").alias("kind"), F.col("e.message").alias("message")))
 

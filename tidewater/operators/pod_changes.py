@@ -70,6 +70,10 @@ def phase_message(kind: Column, role: Column, name: Column) -> Column:
             .when(kind == "failed", F.format_string("[ERROR] Pod [%s] failed", name)))
 
 
+def absence_message(role: Column, name: Column) -> Column:
+    return F.format_string("[OK] %s Pod [%s] destroyed", _role_word(role), name)
+
+
 def pod_phase_events(lst: DataFrame) -> DataFrame:
     """A pod fires when it was not listed at the previous successful poll or had another phase."""
     joined = lst.join(_previous(lst, "phase"), ["scope", "name", "seq"], "left")
@@ -89,8 +93,7 @@ def pod_deletions(lst: DataFrame, polls: DataFrame) -> DataFrame:
     gone = (lst.join(nxt, ["scope", "seq"])
             .join(listed_next, ["scope", "name", "seq"], "left_anti"))
     event = F.when(F.col("role").isin(*DRIVER_ROLES), F.lit("destroyed"))
-    message = F.when(F.col("role").isin(*DRIVER_ROLES), F.format_string(
-        "[OK] %s Pod [%s] destroyed", _role_word(F.col("role")), F.col("name")))
+    message = F.when(F.col("role").isin(*DRIVER_ROLES), absence_message(F.col("role"), F.col("name")))
     return gone.select(
         "scope", F.col("q_poll_id").alias("poll_id"), F.col("q_poll_ts").alias("poll_ts"), "name",
         F.col("poll_id").alias("prev_poll_id"), F.col("pos").alias("prev_pos"), "role",
@@ -137,8 +140,7 @@ def lifecycle_event_rows(lst: DataFrame, polls: DataFrame) -> DataFrame:
             .select("scope", F.col("at_poll_id").alias("poll_id"), F.col("at_poll_ts").alias("poll_ts"),
                     "name", F.col("prev_role").alias("role"), F.lit("destroyed").alias("kind"),
                     F.lit("missing").alias("cause"),
-                    F.format_string("[OK] %s Pod [%s] destroyed", _role_word(F.col("prev_role")),
-                                    F.col("name")).alias("message"),
+                    absence_message(F.col("prev_role"), F.col("name")).alias("message"),
                     F.col("prev_pos").alias("pos"), "seq", F.lit(1).alias("_cause_rank")))
     return phase.unionByName(gone)
 

@@ -68,6 +68,20 @@ def pod_snapshots(pod_polls: DataFrame) -> DataFrame:
     return pod_items(pod_polls).dropDuplicates(["poll_id", "pos"])
 
 
+def pod_fields(item: Column) -> list[Column]:
+    """name, phase, created, labels, containers and ready of one listed pod, with defaults."""
+    statuses = item["status"]["containerStatuses"]
+    containers = F.coalesce(F.size(statuses), F.lit(0))
+    return [
+        F.coalesce(item["metadata"]["name"], F.lit("unknown")).alias("name"),
+        F.coalesce(item["status"]["phase"], F.lit("Unknown")).alias("phase"),
+        F.try_to_timestamp(item["metadata"]["creationTimestamp"]).alias("created"),
+        F.coalesce(item["metadata"]["labels"], F.create_map().cast("map<string,string>")).alias("labels"),
+        containers.cast("int").alias("containers"),
+        ((containers > 0) & F.coalesce(F.forall(statuses, lambda s: F.coalesce(s["ready"], F.lit(False))),
+                                       F.lit(False))).alias("ready")]
+
+
 def pod_items(pod_polls: DataFrame) -> DataFrame:
     """Pod snapshot rows before landed copies of a poll are dropped (no shuffle)."""
     parsed = parse_pod_polls(pod_polls).filter("success")
@@ -76,20 +90,7 @@ def pod_items(pod_polls: DataFrame) -> DataFrame:
                                            "labels: map<string, string>, creationTimestamp: string>, "
                                            "status: struct<phase: string, containerStatuses: "
                                            "array<struct<ready: boolean>>>>>"))).alias("pos", "item"))
-    statuses = F.col("item.status.containerStatuses")
-    containers = F.coalesce(F.size(statuses), F.lit(0))
-    snap = items.select(
-        *POLL_KEY, F.col("pos").cast("int").alias("pos"),
-        F.coalesce(F.col("item.metadata.name"), F.lit("unknown")).alias("name"),
-        F.coalesce(F.col("item.status.phase"), F.lit("Unknown")).alias("phase"),
-        F.try_to_timestamp(F.col("item.metadata.creationTimestamp")).alias("created"),
-        F.coalesce(F.col("item.metadata.labels"),
-                   F.create_map().cast("map<string,string>")).alias("labels"),
-        containers.cast("int").alias("containers"),
-        ((containers > 0) & F.coalesce(
-            F.forall(statuses, lambda s: F.coalesce(s["ready"], F.lit(False))),
-            F.lit(False))).alias("ready"))
-    return snap
+    return items.select(*POLL_KEY, F.col("pos").cast("int").alias("pos"), *pod_fields(F.col("item")))
 
 
 def with_roles(pods: DataFrame) -> DataFrame:
@@ -105,14 +106,19 @@ def pod_role_readiness(pods: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------- Spark API
 
 def parse_api_polls(api_polls: DataFrame) -> DataFrame:
-    """Per distinct API poll: key, landed_ts, connected, app_id and parsed lists.
+    """``parse_api_rows`` with landed copies of a poll dropped."""
+    return parse_api_rows(api_polls).dropDuplicates(["poll_id"])
+
+
+def parse_api_rows(api_polls: DataFrame) -> DataFrame:
+    """Per landed API poll: key, landed_ts, connected, app_id and parsed lists.
 
     Connected = a driver was found and the application list is a non-empty
     JSON array; the application is its first entry. The lists are parsed
     with narrow schemas and are null when missing or not a JSON array.
     """
     apps = parse_array(F.col("applications"), APPLICATIONS_SCHEMA)
-    parsed = api_polls.select(
+    return api_polls.select(
         "scope", "poll_id", "poll_ts", "landed_ts",
         (F.coalesce(F.col("driver_found"), F.lit(False))
          & F.coalesce(F.size(apps) > 0, F.lit(False))).alias("connected"),
@@ -120,7 +126,6 @@ def parse_api_polls(api_polls: DataFrame) -> DataFrame:
         parse_array(F.col("jobs"), JOBS_SCHEMA).alias("jobs"),
         parse_array(F.col("stages"), STAGES_SCHEMA).alias("stages"),
         parse_array(F.col("executors"), EXECUTORS_SCHEMA).alias("executors"))
-    return parsed.dropDuplicates(["poll_id"])
 
 
 def api_poll_ledger(api_polls: DataFrame) -> DataFrame:

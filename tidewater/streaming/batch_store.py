@@ -23,6 +23,7 @@ class BatchStore:
         self.root = root.rstrip("/")
         self._attempts: dict[int, str] = {}
         self._prev: dict[int, tuple[int, str] | None] = {}
+        self._last: tuple[int, str] | None = None
 
     def _attempt(self, batch_id: int) -> str:
         return self._attempts.setdefault(batch_id, "a" + uuid.uuid4().hex)
@@ -43,7 +44,9 @@ class BatchStore:
         return commits.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
 
     def _previous(self, batch_id: int) -> tuple[int, str] | None:
-        """(batch id, attempt) of the last committed batch before ``batch_id``, read once per batch."""
+        """(batch id, attempt) of the last committed batch before ``batch_id``, read once per start."""
+        if self._last and self._last[0] < batch_id:
+            return self._last
         if batch_id not in self._prev:
             commits = self.committed()
             value = None
@@ -54,6 +57,13 @@ class BatchStore:
             self._prev[batch_id] = value
         return self._prev[batch_id]
 
+    def merge(self, name: str, rows: DataFrame, keys: DataFrame, batch_id: int) -> DataFrame:
+        """Write ``name`` with its old rows for ``keys`` (one column, no value twice) replaced by ``rows``."""
+        before = self.state(name, batch_id)
+        if before is not None:
+            rows = rows.unionByName(before.join(keys, keys.columns, "left_anti"))
+        return self.write(name, rows, batch_id)
+
     def last_committed_before(self, batch_id: int) -> int | None:
         prev = self._previous(batch_id)
         return None if prev is None else prev[0]
@@ -80,7 +90,8 @@ class BatchStore:
 
     def commit(self, batch_id: int) -> None:
         (self.spark.createDataFrame([(batch_id, self._attempt(batch_id))], "batch_id long, attempt string")
-         .write.mode("append").parquet(f"{self.root}/_commits"))
+         .coalesce(1).write.mode("append").parquet(f"{self.root}/_commits"))
+        self._last = (batch_id, self._attempt(batch_id))
 
     def appended(self, name: str) -> DataFrame | None:
         """All committed batches of an append-style table, without the batch columns."""

@@ -1,41 +1,35 @@
 """Telemetry streams: landed polls and event-log lines processed as they arrive.
 
-Every job reads its landing folder as a file stream under an explicit schema
-and handles each micro-batch with the same distributed operators as the
-batch jobs (``foreachBatch``), carrying a small per-scope state between
-micro-batches in a ``BatchStore`` next to the checkpoint:
-
-* a poll is accepted when no poll of its scope (and table) with a higher
-  ``poll_id`` landed strictly earlier, and copies count once; the state keeps
-  each scope's highest landed ``poll_id``;
-* change detection compares the first new poll with the last accepted poll
-  of the previous micro-batches, kept in the state as its landed row;
-* event numbers continue from each scope's last number in the state.
-
-Since accepted polls of a scope arrive in poll order, the results equal the
-batch jobs over the accepted polls however the input is cut.
+Every job reads its landing folder as a file stream under an explicit schema. Changes from
+one poll to the next are found by ``poll_walks``, which keeps what it knows of each scope in
+Spark's state store; results go to tables in a ``BatchStore``. A micro-batch costs what its
+own polls cost, however long the history is.
+
+The newest landing time of a scope can still get more polls, so what follows from it stays
+open: such rows are stored apart and replaced with the scope's next polls. Tables are read
+with both, and equal the batch jobs over all polls that are not late, however the input is
+cut. A poll is late when one of its scope with a higher number landed strictly earlier.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.functions.bytes import clock_time
-from tidewater.functions.ordering import number_by_id, number_within, prefix_max_before
 from tidewater.operators import api_changes as api
 from tidewater.operators import feed as feed_ops
-from tidewater.operators import metrics
 from tidewater.operators import pod_changes as pods_ops
 from tidewater.operators import run_history as rh
 from tidewater.operators import snapshots as snap
 from tidewater.sources.eventlog import parse_event_lines
 from tidewater.sources.polls import API_POLL_SCHEMA, POD_POLL_SCHEMA
+from tidewater.streaming import poll_walks
 from tidewater.streaming.batch_store import BatchStore
 
-MINUTE_MICROS = 60 * 1_000_000
-
 
 def read_stream(spark: SparkSession, uri: str, schema, max_files: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
@@ -50,218 +44,170 @@ def _run(df: DataFrame, handler, checkpoint: str, available_now: bool, interval:
     return writer.start()
 
 
-# ------------------------------------------------------------------ acceptance
+# ------------------------------------------------------------------ polls, ready to be followed
 
-def accept_polls(batch: DataFrame, seen: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """(accepted rows, new per-scope highest landed poll_id).
+def _poll(source: str, usable: str, items: Column) -> Column:
+    """A poll as the JSON text that ``poll_walks`` reads."""
+    whole = {"ignoreNullFields": "false"}
+    return F.to_json(F.struct(
+        F.lit(source).alias("source"), "poll_id", F.unix_micros("poll_ts").alias("poll_us"),
+        F.unix_micros("landed_ts").alias("landed_us"), F.col(usable).alias("usable"),
+        F.to_json(items, whole).alias("items")), whole).alias("poll")
 
-    A row is dropped when a poll of its scope with a higher id landed
-    strictly earlier, in this micro-batch or before it; copies count once.
-    """
-    rows = batch.withColumn("_landed_us", F.unix_micros("landed_ts"))
-    rows = prefix_max_before(rows, ["scope"], "_landed_us", "poll_id", MINUTE_MICROS, "_prior")
-    if seen is not None:
-        rows = rows.join(seen.withColumnRenamed("max_poll_id", "_seen"), "scope", "left")
-    else:
-        rows = rows.withColumn("_seen", F.lit(None).cast("bigint"))
-    keep = ((F.col("poll_id") > F.coalesce("_seen", F.lit(-1).cast("bigint")))
-            & (F.col("poll_id") >= F.coalesce("_prior", F.lit(-1).cast("bigint"))))
-    accepted = rows.filter(keep).drop("_landed_us", "_prior", "_seen").dropDuplicates(["poll_id"])
-    now = batch.groupBy("scope").agg(F.max("poll_id").alias("max_poll_id"))
-    if seen is not None:
-        now = now.unionByName(seen).groupBy("scope").agg(F.max("max_poll_id").alias("max_poll_id"))
-    return accepted, now
-
-
-def _renumber(events: DataFrame, last_seq: DataFrame | None, seq_col: str = "event_seq") -> DataFrame:
-    """Shift per-scope event numbers so they continue after the stored last number."""
-    first = events.groupBy("scope").agg(F.min(seq_col).alias("_first"))
-    out = events.join(first, "scope")
-    if last_seq is not None:
-        out = out.join(last_seq.withColumnRenamed("last_seq", "_base"), "scope", "left")
-    else:
-        out = out.withColumn("_base", F.lit(0).cast("bigint"))
-    return (out.withColumn(seq_col, F.coalesce("_base", F.lit(0).cast("bigint"))
-                           + F.col(seq_col) - F.col("_first") + 1)
-            .drop("_first", "_base"))
-
-
-def _last_seq(events: DataFrame, prev: DataFrame | None, seq_col: str = "event_seq") -> DataFrame:
-    now = events.groupBy("scope").agg(F.max(seq_col).alias("last_seq"))
-    if prev is not None:
-        now = now.unionByName(prev).groupBy("scope").agg(F.max("last_seq").alias("last_seq"))
-    return now
 
+def pod_polls_to_follow(pod_polls: DataFrame) -> DataFrame:
+    """``scope`` and ``poll`` of landed pod listings, with what lifecycle and state need of each pod."""
+    def pod(item: Column, place: Column) -> Column:
+        name, phase, created, labels, _, ready = snap.pod_fields(item)
+        role = snap.role_expr(labels, name)
+        return F.struct(place.alias("pos"), name.alias("name"), phase.alias("phase"), role.alias("role"),
+                        pods_ops.phase_kind(phase, role).alias("kind"), ready.alias("ready"),
+                        F.unix_micros(created).alias("created_us"))
 
-def _newer_than(rows: DataFrame, prev_rows: DataFrame | None) -> DataFrame:
-    """Keep rows of polls after the stored previous poll of their scope."""
-    if prev_rows is None:
-        return rows
-    last = prev_rows.groupBy("scope").agg(F.max("poll_id").alias("_prev_pid"))
-    return (rows.join(last, "scope", "left")
-            .filter(F.col("_prev_pid").isNull() | (F.col("poll_id") > F.col("_prev_pid")))
-            .drop("_prev_pid"))
+    return snap.parse_pod_polls(pod_polls).select("scope", _poll("pods", "success", F.transform("doc.items", pod)))
 
 
-def _latest_row_per_scope(rows: DataFrame, prev: DataFrame | None) -> DataFrame:
-    both = rows if prev is None else rows.unionByName(prev)
-    return (both.groupBy("scope").agg(F.max_by(F.struct(*both.columns), "poll_id").alias("r"))
-            .select("r.*"))
+def api_polls_to_follow(api_polls: DataFrame) -> DataFrame:
+    """``scope`` and ``poll`` of landed API polls, with the first stages that each lists."""
+    def stage(entry: Column, place: Column) -> Column:
+        return F.struct(place.alias("pos"), F.col("app_id"), entry["stageId"].alias("stage_id"),
+                        F.coalesce(entry["attemptId"], F.lit(0)).alias("attempt_id"), entry["name"].alias("raw_name"),
+                        entry["status"].alias("status"), F.coalesce(entry["shuffleWriteBytes"], F.lit(0)).alias("written"))
 
+    stages = F.filter(F.transform(F.slice("stages", 1, snap.FIRST_ENTRIES), stage),
+                      lambda entry: entry["stage_id"].isNotNull() & entry["status"].isNotNull())
+    return snap.parse_api_rows(api_polls).select("scope", _poll("api", "connected", stages))
 
-# ------------------------------------------------------------------ pod lifecycle
 
-def pod_lifecycle_step(spark: SparkSession, store: BatchStore, batch: DataFrame, batch_id: int) -> None:
-    """One micro-batch of pod polls: append lifecycle events, update the pod state table."""
-    seen = store.state("seen", batch_id)
-    prev_last = store.state("last_poll", batch_id)          # raw row of last successful poll
-    prev_seq = store.state("last_seq", batch_id)
-    prev_state = store.state("pod_state", batch_id)
-    accepted, seen_now = accept_polls(batch, seen)
-    accepted = accepted.persist()
-    raw = accepted if prev_last is None else accepted.unionByName(prev_last)
-    polls = pods_ops.numbered_polls(raw).persist()
-    lst = pods_ops.listings(raw, polls).persist()
-    events = _newer_than(pods_ops.lifecycle_events(lst, polls).select(*pods_ops.LIFECYCLE_COLUMNS),
-                         prev_last)
-    events = store.write("events", _renumber(events, prev_seq), batch_id)
-    ok = snap.parse_pod_polls(accepted).filter("success").select("poll_id")
-    last_poll = _latest_row_per_scope(accepted.join(ok, "poll_id", "left_semi"), prev_last)
-    # State: pods held before whose scope saw no new successful poll stay as they are;
-    # otherwise recompute from the previous state's last listings and the new polls.
-    new_lst = _newer_than(lst, prev_last).select("scope", "name", "poll_id", "poll_ts", "phase", "role",
-                                                 "ready", "created", "labels")
-    state_cols = [*pods_ops.STATE_COLUMNS, "labels", "last_seen_ts"]
-    local_polls = polls
-    prev_listing = None
-    if prev_state is not None:
-        prev_listing = prev_state.select(
-            "scope", "name", F.col("last_seen_poll_id").alias("poll_id"),
-            F.col("last_seen_ts").alias("poll_ts"), F.col("last_phase").alias("phase"), "role", "ready",
-            "created", "labels")
-        # Earlier polls of the scope a held pod was last listed at are needed for its deadline.
-        extra = (prev_state.filter(F.col("status") == "removing")
-                 .select("scope", F.col("next_poll_id").alias("poll_id"), F.col("next_poll_ts").alias("poll_ts"))
-                 .unionByName(prev_state.select("scope", F.col("last_seen_poll_id").alias("poll_id"),
-                                                F.col("last_seen_ts").alias("poll_ts")))
-                 .dropDuplicates(["poll_id"]))
-        ledger = (polls.select("scope", "poll_id", "poll_ts").unionByName(extra)
-                  .dropDuplicates(["poll_id"]))
-        local_polls = number_by_id(ledger, ["scope"], "poll_id")
-    listings_all = new_lst if prev_listing is None else new_lst.unionByName(prev_listing)
-    last = pods_ops.last_listings(listings_all.withColumn("pos", F.lit(0)))
-    seq_of = local_polls.select("scope", "poll_id", "seq")
-    nxt = local_polls.select("scope", (F.col("seq") - 1).alias("seq"),
-                             F.col("poll_id").alias("next_poll_id"), F.col("poll_ts").alias("next_poll_ts"))
-    state = pods_ops.pod_state_from_last(last, local_polls)
-    state = (state.join(last.select("scope", "name", F.col("poll_ts").alias("last_seen_ts"),
-                                    F.col("phase").alias("last_phase")), ["scope", "name"])
-             .join(seq_of.withColumnRenamed("poll_id", "last_seen_poll_id"), ["scope", "last_seen_poll_id"])
-             .join(nxt, ["scope", "seq"], "left").drop("seq"))
-    state = store.write("pod_state", state.select(*state_cols, "last_phase", "next_poll_id", "next_poll_ts"),
-                        batch_id)
-    store.write("seen", seen_now, batch_id)
-    store.write("last_poll", last_poll, batch_id)
-    store.write("last_seq", _last_seq(events, prev_seq), batch_id)
+def executor_polls_to_follow(api_polls: DataFrame) -> DataFrame:
+    """``scope`` and ``poll`` of landed API polls, with the byte counters of their executors."""
+    def executor(entry: Column) -> Column:
+        return F.struct(F.col("app_id"), entry["id"].alias("executor_id"), *[
+            F.coalesce(entry[total], F.lit(0)).alias(name) for name, total in (
+                ("input", "totalInputBytes"), ("output", "totalOutputBytes"), ("shuffle_write", "totalShuffleWrite"))])
+
+    executors = F.transform(F.filter("executors", lambda entry: entry["id"] != "driver"), executor)
+    return snap.parse_api_rows(api_polls).select("scope", _poll("api", "connected", executors))
+
+
+def _follower(walk_type: type) -> Callable:
+    """Reads a scope's polls. Its rows are ``settled``, ``open`` or ``state``, and one names the ``scope``."""
+    def read(memory: dict | None, polls: list[dict]) -> tuple[dict, list[dict]]:
+        memory, settled, later, walk = poll_walks.follow(walk_type, memory, polls)
+        kinds = ("settled", settled), ("open", later), ("state", walk.state())
+        return memory, [{"what": "scope"}, *[row | {"what": what} for what, rows in kinds for row in rows]]
+
+    return read
+
+
+def _keep(store: BatchStore, batch_id: int, rows: DataFrame, events: list, state: list | None = None) -> None:
+    """Append settled rows; replace the open ones, and the state, of the scopes that got new polls."""
+    rows = rows.persist()
+    scopes = rows.filter("what = 'scope'").select("scope")
+    store.write("settled", rows.filter("what = 'settled'").select(*events), batch_id)
+    store.merge("open", rows.filter("what = 'open'").select(*events), scopes, batch_id)
+    if state:
+        store.merge("state", rows.filter("what = 'state'").select(*state), scopes, batch_id)
     store.commit(batch_id)
-    for df in (accepted, polls, lst):
-        df.unpersist()
+    rows.unpersist()
+
+
+def _kept(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Settled rows and those still open."""
+    store = BatchStore(spark, store_dir)
+    return store.appended("settled").unionByName(store.latest("open"))
+
+
+def _poll_ts() -> Column:
+    return F.timestamp_micros("poll_us").alias("poll_ts")
+
+
+# ------------------------------------------------------------------ pod lifecycle
+
+POD_ROWS = ("scope string, what string, event_seq bigint, poll_id bigint, poll_us bigint, name string, role string, "
+            "kind string, cause string, phase string, ready boolean, created_us bigint, last_seen_poll_id bigint")
+
+
+def _pod_message() -> Column:
+    role, name = F.col("role"), F.col("name")
+    return (F.when(F.col("cause") == "missing", pods_ops.absence_message(role, name))
+            .otherwise(pods_ops.phase_message(F.col("kind"), role, name)))
 
 
 def start_pod_lifecycle_stream(spark: SparkSession, landing_uri: str, store_dir: str, checkpoint: str,
                                available_now: bool = True, interval: str = "10 seconds",
                                max_files: int | None = None) -> StreamingQuery:
+    """Lifecycle events and the current state of every pod, kept up to date as listings land."""
     store = BatchStore(spark, store_dir)
-    return _run(read_stream(spark, landing_uri, POD_POLL_SCHEMA, max_files),
-                lambda df, bid: pod_lifecycle_step(spark, store, df, bid), checkpoint,
-                available_now, interval)
+    polls = pod_polls_to_follow(read_stream(spark, landing_uri, POD_POLL_SCHEMA, max_files))
+    events = ["scope", "event_seq", "poll_id", _poll_ts(), "name", "role", "kind", "cause",
+              _pod_message().alias("message")]
+    state = ["scope", "name", F.col("phase").alias("status"), "role", "ready",
+             F.timestamp_micros("created_us").alias("created"), "last_seen_poll_id"]
+    return _run(poll_walks.walk_scopes(polls, _follower(poll_walks.PodWalk), POD_ROWS),
+                lambda rows, batch_id: _keep(store, batch_id, rows, events, state), checkpoint, available_now, interval)
 
 
 def pod_events_table(spark: SparkSession, store_dir: str) -> DataFrame:
-    return BatchStore(spark, store_dir).appended("events")
+    return _kept(spark, store_dir)
 
 
 def pod_state_table(spark: SparkSession, store_dir: str) -> DataFrame:
-    return BatchStore(spark, store_dir).latest("pod_state").select(*pods_ops.STATE_COLUMNS)
+    return BatchStore(spark, store_dir).latest("state")
 
 
 # ------------------------------------------------------------------ Spark API events
 
-def app_events_step(spark: SparkSession, store: BatchStore, batch: DataFrame, batch_id: int) -> None:
-    """One micro-batch of API polls: append connection, shuffle and completion events."""
-    seen = store.state("seen", batch_id)
-    prev_rows = store.state("last_rows", batch_id)   # last poll and last observation, as landed
-    prev_seq = store.state("last_seq", batch_id)
-    accepted, seen_now = accept_polls(batch, seen)
-    accepted = accepted.persist()
-    raw = accepted if prev_rows is None else accepted.unionByName(prev_rows.drop("_role"))
-    parsed = snap.parse_api_polls(raw).persist()
-    events = _newer_than(api.app_events(parsed).select(*api.APP_EVENT_COLUMNS), prev_rows)
-    events = store.write("events", _renumber(events, prev_seq), batch_id)
-    obs_ids = parsed.filter(F.col("connected") & F.col("stages").isNotNull()).select("poll_id")
-    last_poll = _latest_row_per_scope(accepted, None if prev_rows is None else
-                                      prev_rows.filter(F.col("_role") == "poll").drop("_role"))
-    last_obs = _latest_row_per_scope(
-        raw.join(obs_ids, "poll_id", "left_semi"),
-        None if prev_rows is None else prev_rows.filter(F.col("_role") == "obs").drop("_role"))
-    rows = (last_poll.withColumn("_role", F.lit("poll"))
-            .unionByName(last_obs.withColumn("_role", F.lit("obs"))))
-    store.write("last_rows", rows, batch_id)
-    store.write("seen", seen_now, batch_id)
-    store.write("last_seq", _last_seq(events, prev_seq), batch_id)
-    store.commit(batch_id)
-    accepted.unpersist()
-    parsed.unpersist()
+APP_ROWS = ("scope string, what string, event_seq bigint, poll_id bigint, poll_us bigint, type string, kind string, "
+            "stage_id int, raw_name string")
+
+
+def _app_message() -> Column:
+    return (F.when(F.col("type") == "shuffle", api.shuffle_message(F.col("stage_id")))
+            .when(F.col("type") == "stage", api.completion_message(F.col("stage_id"), F.col("raw_name")))
+            .when(F.col("kind") == "connect", api.CONNECT_MESSAGE).otherwise(api.DISCONNECT_MESSAGE))
 
 
 def start_app_events_stream(spark: SparkSession, landing_uri: str, store_dir: str, checkpoint: str,
                             available_now: bool = True, interval: str = "10 seconds",
                             max_files: int | None = None) -> StreamingQuery:
+    """Connection, shuffle and stage events as API polls land."""
     store = BatchStore(spark, store_dir)
-    return _run(read_stream(spark, landing_uri, API_POLL_SCHEMA, max_files),
-                lambda df, bid: app_events_step(spark, store, df, bid), checkpoint,
-                available_now, interval)
+    polls = api_polls_to_follow(read_stream(spark, landing_uri, API_POLL_SCHEMA, max_files))
+    events = ["scope", "event_seq", "poll_id", _poll_ts(), "type", _app_message().alias("message")]
+    return _run(poll_walks.walk_scopes(polls, _follower(poll_walks.AppWalk), APP_ROWS),
+                lambda rows, batch_id: _keep(store, batch_id, rows, events), checkpoint, available_now, interval)
 
 
 def app_events_table(spark: SparkSession, store_dir: str) -> DataFrame:
-    return BatchStore(spark, store_dir).appended("events")
+    return _kept(spark, store_dir)
 
 
 # ------------------------------------------------------------------ executor I/O deltas
 
-def io_deltas_step(spark: SparkSession, store: BatchStore, batch: DataFrame, batch_id: int) -> None:
-    """One micro-batch of API polls: activity deltas against each executor's last snapshot."""
-    seen = store.state("seen", batch_id)
-    prev_last = store.state("last_snapshot", batch_id)
-    accepted, seen_now = accept_polls(batch, seen)
-    snaps = snap.executor_snapshots(snap.parse_api_polls(accepted)).persist()
-    both = snaps if prev_last is None else snaps.unionByName(prev_last)
-    deltas = metrics.executor_io_deltas(both)
-    if prev_last is not None:
-        deltas = deltas.join(prev_last.select("poll_id", "executor_id"), ["poll_id", "executor_id"],
-                             "left_anti")
-    store.write("deltas", deltas, batch_id)
-    key = metrics.EXECUTOR_KEY
-    last = (both.groupBy(*key).agg(F.max_by(F.struct(*[c for c in both.columns if c not in key]),
-                                                    "poll_id").alias("s"))
-            .select(*key, "s.*").select(*both.columns))
-    store.write("last_snapshot", last, batch_id)
-    store.write("seen", seen_now, batch_id)
-    store.commit(batch_id)
-    snaps.unpersist()
+IO_ROWS = ("scope string, what string, poll_id bigint, app_id string, executor_id string, input_delta bigint, "
+           "output_delta bigint, shuffle_write_delta bigint")
 
 
 def start_io_deltas_stream(spark: SparkSession, landing_uri: str, store_dir: str, checkpoint: str,
                            available_now: bool = True, interval: str = "10 seconds",
                            max_files: int | None = None) -> StreamingQuery:
+    """How far each executor's byte counters rose from one poll to the next.
+
+    Counters of an executor that no poll has listed for ``poll_walks.FORGET_AFTER`` are
+    forgotten, so finished applications leave the state.
+    """
     store = BatchStore(spark, store_dir)
-    return _run(read_stream(spark, landing_uri, API_POLL_SCHEMA, max_files),
-                lambda df, bid: io_deltas_step(spark, store, df, bid), checkpoint,
-                available_now, interval)
+    polls = executor_polls_to_follow(read_stream(spark, landing_uri, API_POLL_SCHEMA, max_files))
+    active = [(F.col(f"{counter}_delta") > 0).alias(f"{name}_active") for name, counter in (
+        ("read", "input"), ("write", "output"), ("shuffle", "shuffle_write"))]
+    rises = ["scope", "poll_id", "app_id", "executor_id", "input_delta", "output_delta", "shuffle_write_delta", *active]
+    return _run(poll_walks.walk_scopes(polls, _follower(poll_walks.CounterWalk), IO_ROWS),
+                lambda rows, batch_id: _keep(store, batch_id, rows, rises), checkpoint, available_now, interval)
 
 
 def io_deltas_table(spark: SparkSession, store_dir: str) -> DataFrame:
-    return BatchStore(spark, store_dir).appended("deltas")
+    return _kept(spark, store_dir)
 
 
 # ------------------------------------------------------------------ snapshot ingest
@@ -308,93 +254,88 @@ def snapshot_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
 
 # ------------------------------------------------------------------ activity-feed sink
 
-def _feed_keys(pod_events: DataFrame, app_events: DataFrame) -> DataFrame:
-    pods = pod_events.select("scope", F.col("poll_ts").alias("ts"), F.lit("pod").alias("type"), "message",
-                             F.lit(0).alias("_src"), "poll_id", "event_seq")
-    apis = app_events.select("scope", F.col("poll_ts").alias("ts"), "type", "message",
-                             F.lit(1).alias("_src"), "poll_id", "event_seq")
-    return pods.unionByName(apis)
+FEED_ROWS = ("scope string, what string, key string, source int, event_seq bigint, poll_id bigint, poll_us bigint, "
+             "type string, kind string, cause string, role string, name string, stage_id int, raw_name string")
+EVENT_KEY = ["scope", "source", "key"]
 
 
-def event_sink_step(spark: SparkSession, store: BatchStore, pods_store: BatchStore, api_store: BatchStore,
-                    batch: DataFrame, batch_id: int, drain: bool = False) -> None:
-    """One micro-batch of both poll tables: release feed events up to the slower table's progress.
+def _read_feed(memory: dict | None, polls: list[dict]) -> tuple[dict, list[dict]]:
+    memory, released, waiting = poll_walks.follow_feed(memory, polls)
+    return memory, [{"what": "scope"}, *[row | {"what": "released"} for row in released],
+                    *[row | {"what": "waiting"} for row in waiting]]
 
-    Events are numbered in time order, so an event is released only when no
-    later-landing poll of either table can still come before it: its time is
-    at most the smaller of the two tables' latest accepted poll times in the
-    scope. The rest waits in the pending table until then (or a drain).
-    """
-    pod_rows = batch.filter(F.col("source") == "pods").select(*POD_POLL_SCHEMA.fieldNames())
-    api_rows = batch.filter(F.col("source") == "api").select(*API_POLL_SCHEMA.fieldNames())
-    pod_lifecycle_step(spark, pods_store, pod_rows, batch_id)
-    app_events_step(spark, api_store, api_rows, batch_id)
-    new = _feed_keys(pods_store.written("events", batch_id), api_store.written("events", batch_id))
-    pending = store.state("pending", batch_id)
-    prev_seq = store.state("last_seq", batch_id)
-    progress = (pods_store.written("last_poll", batch_id)
-                .select("scope", F.col("poll_ts").alias("_p"))
-                .join(api_store.written("last_rows", batch_id)
-                      .filter(F.col("_role") == "poll").select("scope", F.col("poll_ts").alias("_a")),
-                      "scope", "full"))
-    cands = new if pending is None else new.unionByName(pending)
-    cands = cands.join(progress, "scope", "left")
-    ready = F.lit(True) if drain else (F.col("ts") <= F.least(
-        F.coalesce("_p", F.lit("9999-12-31").cast("timestamp")),
-        F.coalesce("_a", F.lit("9999-12-31").cast("timestamp"))))
-    cands = cands.withColumn("_ready", ready).drop("_p", "_a").persist()
-    out = cands.filter("_ready").drop("_ready")
-    numbered = number_within(
-        out, ["scope"], F.floor(F.unix_micros("ts") / F.lit(feed_ops.HOUR_MICROS)),
-        [F.col("ts"), F.col("_src"), F.col("poll_id"), F.col("event_seq")], out="_n")
-    base = prev_seq.withColumnRenamed("last_seq", "_base") if prev_seq is not None else None
-    if base is not None:
-        numbered = numbered.join(base, "scope", "left")
-    else:
-        numbered = numbered.withColumn("_base", F.lit(0).cast("bigint"))
-    feed = numbered.select("scope", (F.coalesce("_base", F.lit(0).cast("bigint")) + F.col("_n")).alias("event_seq"),
-                           "ts", clock_time(F.col("ts")).alias("time"), "type", "message")
-    feed = store.write("feed", feed, batch_id)
-    store.write("pending", cands.filter(~F.col("_ready")).drop("_ready"), batch_id)
-    store.write("last_seq", _last_seq(feed, prev_seq), batch_id)
-    store.commit(batch_id)
-    cands.unpersist()
 
+def _deliver(store: BatchStore, store_id: int, events: DataFrame) -> DataFrame:
+    """Append ``events`` to the feed, numbered after each scope's last one; returns what was written."""
+    last = store.state("last_seq", store_id)
+    order = Window.partitionBy("scope").orderBy("ts", "source", "poll_id", "event_seq")
+    rows = events.withColumn("n", F.row_number().over(order))
+    rows = rows.withColumn("last", F.lit(0)) if last is None else rows.join(last, "scope", "left")
+    feed = store.write("feed", rows.select(
+        "scope", (F.coalesce("last", F.lit(0)) + F.col("n")).cast("long").alias("event_seq"), "ts",
+        clock_time(F.col("ts")).alias("time"), "type", "message"), store_id)
+    newest = feed.groupBy("scope").agg(F.max("event_seq").alias("last"))
+    store.merge("last_seq", newest, newest.select("scope"), store_id)
+    return feed
 
-WIDE = ["scope", "poll_id", "poll_ts", "landed_ts", "ok", "payload", "driver_found", "applications",
-        "jobs", "stages", "executors"]
 
+def _store_feed(store: BatchStore, batch_id: int, rows: DataFrame) -> None:
+    """Deliver released events, unless a drain did so before, and keep those that wait.
 
-def _wide(df: DataFrame, source: str) -> DataFrame:
-    cols = [F.col(c) if c in df.columns else F.lit(None).cast(
-        "boolean" if c in ("ok", "driver_found") else "string").alias(c) for c in WIDE]
-    return df.select(*cols, F.lit(source).alias("source"))
+    Micro-batches have even numbers in the store, which leaves the odd ones to drains.
+    """
+    store_id = 2 * batch_id
+    message = F.when(F.col("source") == 0, _pod_message()).otherwise(_app_message())
+    rows = rows.select(*EVENT_KEY, "what", "event_seq", "poll_id", F.timestamp_micros("poll_us").alias("ts"),
+                       F.coalesce("type", F.lit("pod")).alias("type"), message.alias("message")).persist()
+    released = rows.filter("what = 'released'").drop("what")
+    drained = store.state("drained", store_id)
+    if drained is not None:
+        store.write("drained", drained.join(released, EVENT_KEY, "left_anti"), store_id)
+        released = released.join(drained, EVENT_KEY, "left_anti")
+    _deliver(store, store_id, released)
+    store.merge("waiting", rows.filter("what = 'waiting'").drop("what"),
+                rows.filter("what = 'scope'").select("scope"), store_id)
+    store.commit(store_id)
+    rows.unpersist()
 
 
 def start_event_sink_stream(spark: SparkSession, pod_uri: str, api_uri: str, store_dir: str,
                             checkpoint: str, available_now: bool = True, interval: str = "10 seconds",
                             max_files: int | None = None) -> StreamingQuery:
-    root = store_dir.rstrip("/")
-    store, pods_store, api_store = (BatchStore(spark, f"{root}/{n}") for n in ("feed", "pods", "api"))
-    both = (_wide(read_stream(spark, pod_uri, POD_POLL_SCHEMA, max_files), "pods")
-            .unionByName(_wide(read_stream(spark, api_uri, API_POLL_SCHEMA, max_files), "api")))
-    return _run(both, lambda df, bid: event_sink_step(spark, store, pods_store, api_store, df, bid),
-                checkpoint, available_now, interval)
+    """Deliver every activity-feed event once, in the order of time, from two landing folders.
+
+    An event waits until both kinds of polls have got as far as its time in its scope, since an
+    earlier one could still come. ``drain_event_sink`` delivers the rest once landings are closed.
+    """
+    store = BatchStore(spark, store_dir)
+    polls = (pod_polls_to_follow(read_stream(spark, pod_uri, POD_POLL_SCHEMA, max_files))
+             .unionByName(api_polls_to_follow(read_stream(spark, api_uri, API_POLL_SCHEMA, max_files))))
+    return _run(poll_walks.walk_scopes(polls, _read_feed, FEED_ROWS),
+                lambda rows, batch_id: _store_feed(store, batch_id, rows), checkpoint, available_now, interval)
 
 
 def drain_event_sink(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Release every pending event once both landings are closed; returns the sink."""
-    root = store_dir.rstrip("/")
-    store, pods_store, api_store = (BatchStore(spark, f"{root}/{n}") for n in ("feed", "pods", "api"))
-    commits = store.committed()
-    bid = 1 + (commits.agg(F.max("batch_id")).first()[0] if commits is not None else -1)
-    empty = spark.createDataFrame([], _wide(spark.createDataFrame([], POD_POLL_SCHEMA), "pods").schema)
-    event_sink_step(spark, store, pods_store, api_store, empty, bid, drain=True)
+    """Deliver the events that still wait, and return the feed.
+
+    The stream may go on afterwards; what has been delivered here does not come again. Events
+    can't be taken back, so all polls with the newest landing time should have landed."""
+    store = BatchStore(spark, store_dir)
+    last = store.committed().agg(F.max("batch_id")).first()[0]
+    if last % 2 == 0:
+        store_id = last + 1
+        waiting, drained = store.state("waiting", store_id), store.state("drained", store_id)
+        new = waiting if drained is None else waiting.join(drained, EVENT_KEY, "left_anti")
+        _deliver(store, store_id, new)
+        store.write("waiting", waiting, store_id)
+        store.write("drained", waiting.select(*EVENT_KEY), store_id)
+        store.commit(store_id)
     return event_sink_table(spark, store_dir)
 
 
 def event_sink_table(spark: SparkSession, store_dir: str) -> DataFrame:
-    return BatchStore(spark, f"{store_dir.rstrip('/')}/feed").appended("feed")
+    """The events delivered so far."""
+    return BatchStore(spark, store_dir).appended("feed").select(*feed_ops.FEED_COLUMNS)
 
 
 # ------------------------------------------------------------------ run history
