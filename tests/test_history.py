@@ -6,7 +6,7 @@ import zstandard
 
 from tidewater.operators import run_history as rh
 from tidewater.plans import history_reports as h
-from tidewater.sources.eventlog import parse_event_lines, read_event_log_folder
+from tidewater.sources.eventlog import event_table, parse_event_lines, read_event_log_folder
 
 from oracle import assert_same, duck
 
@@ -133,3 +133,28 @@ def test_plain_compressed_and_rolling_logs_give_the_same_history(spark, scratch_
     assert [(r["app_id"], r["tasks"], r["finished"]) for r in plain] == [("app-1", 2, True)]
     assert history("gzip") == history("packed") == history("rolling") == plain
     assert history("live") == history("live-packed") == [{**plain[0], "finished": False}]
+
+
+def test_event_table_is_the_same_in_every_layout(spark, scratch_dir):
+    """Twelve rolled files, whose numbers sort otherwise as text, hold the lines that a single file has."""
+    lines = ['{"Event":"A","Job ID":%d}' % k for k in range(30)] + [
+        "torn {", "", '{"Event":"B","Stage ID":"x","Stage Info":{"Stage ID":4,"Stage Attempt ID":1}}', TASK % 3,
+        '{"Event":"C","Executor ID":7,"Task Info":{"Executor ID":"8"}}', '{"Event":5}', "last"]
+    pack, text = zstandard.ZstdCompressor().compress, lambda some: "".join(line + "\n" for line in some).encode()
+    files = {"plain/app-1": text(lines), "packed/app-1.zstd": pack(text(lines)), "gzip/app-1.gz": gzip.compress(text(lines)),
+             "live/app-1.zstd.inprogress": pack(text(lines))}
+    for k in range(12):
+        part = text(lines[k * 4:(k + 1) * 4])
+        files[f"rolled/eventlog_v2_app-1/events_{k + 1}_app-1"] = part
+        files[f"rolled-packed/eventlog_v2_app-1/events_{k + 1}_app-1.zstd"] = pack(part)
+    for name, content in files.items():
+        path = Path(scratch_dir, name)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content)
+    table = lambda folder: sorted(map(tuple, event_table(read_event_log_folder(spark, f"{scratch_dir}/{folder}")).collect()))
+    expected = [("app-1", True, k + 1, "A", k, None, None, None) for k in range(30)] + [
+        ("app-1", True, 33, "B", None, 4, 1, None), ("app-1", True, 34, "SparkListenerTaskEnd", None, 0, 0, "1"),
+        ("app-1", True, 35, "C", None, None, None, "8")]
+    for folder in ("plain", "packed", "gzip", "rolled", "rolled-packed"):
+        assert table(folder) == expected, folder
+    assert table("live") == [(app, False, *rest) for app, _, *rest in expected]

@@ -1,3 +1,4 @@
+import os
 import tempfile
 
 import pytest
@@ -36,13 +37,19 @@ def test_merge_by_landing_batches_equals_one_shot_state(spark, data_root, which)
     assert _rows(state, cols) == _rows(t.pod_state(spark, d), cols)
 
 
-def test_feed_append_is_idempotent(spark, sf001):
+def test_feed_takes_late_polls_in(spark, sf001):
+    """Polls missing from the first run come between stored ones in the second; a third finds nothing new."""
     path = tempfile.mkdtemp(prefix="feed-") + "/feed"
-    pods = spark.read.parquet(f"{sf001}/pod_polls.parquet")
-    api = spark.read.parquet(f"{sf001}/api_polls.parquet")
-    first = jobs.activity_feed_job(spark, pods, api, path).count()
-    again = jobs.activity_feed_job(spark, pods, api, path).count()
-    assert first == again == t.activity_feed_rows(spark, sf001).count()
+    pods, api = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("pod_polls", "api_polls"))
+    in_time = F.col("poll_id") % 4 != 1
+    before = jobs.activity_feed_job(spark, pods.filter(in_time), api.filter(in_time), path).count()
+    cols = ["scope", "event_seq", "ts", "type", "message"]
+    expected = _rows(t.activity_feed_rows(spark, sf001).select(cols), cols)
+    assert 0 < before != len(expected)
+    assert _rows(jobs.activity_feed_job(spark, pods, api, path), cols) == expected
+    stored = spark.read.parquet(path).count()
+    assert _rows(jobs.activity_feed_job(spark, pods, api, path), cols) == expected
+    assert spark.read.parquet(path).count() == stored
 
 
 def test_snapshot_ingest_stores_copies_once(spark, odd_dir):
@@ -53,6 +60,24 @@ def test_snapshot_ingest_stores_copies_once(spark, odd_dir):
     assert ledger.count() == ledger.select("source", "poll_id").distinct().count()
     assert ledger.count() == (pods.select("poll_id").distinct().count()
                               + api.select("poll_id").distinct().count())
-    from tidewater.sources.parquet import read_published
-    snaps = read_published(spark, f"{out}/pod_snapshots")
+    snaps = spark.table("pod_snapshots")
     assert snaps.count() == snaps.select("poll_id", "pos").distinct().count()
+
+
+def test_readers_get_one_whole_run_and_can_go_back(spark, scratch_dir):
+    from tidewater.plans.sales_etl import read_sales_tables, sales_etl_typed, switch_sales_readers
+    header = "order_id,customer_id,product,category,quantity,unit_price,order_date,region\n"
+    for name, lines in (("a", "1,C1,Pen,Office,2,1.50,2025-01-02,North\n"), ("b", "2,C2,Ink,Office,1,4.00,2025-01-03,East\n")):
+        os.makedirs(f"{scratch_dir}/{name}")
+        with open(f"{scratch_dir}/{name}/orders.csv", "w") as file:
+            file.write(header + lines)
+    seen = lambda: {row.table_name: (row["rows"], row.revenue) for row in read_sales_tables(spark).collect()}
+    first = sales_etl_typed(spark, f"{scratch_dir}/a", f"{scratch_dir}/out")
+    one = {name: (1, 3.0) for name in ("clean_sales", "region_category_stats", "customer_stats")}
+    assert seen() == one
+    for _ in range(2):
+        sales_etl_typed(spark, [f"{scratch_dir}/a", f"{scratch_dir}/b"], f"{scratch_dir}/out")
+        assert seen() == {name: (2, 7.0) for name in one}
+    assert spark.table("clean_sales").columns == first.clean.columns
+    switch_sales_readers(spark, f"{scratch_dir}/out", first.version)
+    assert seen() == one

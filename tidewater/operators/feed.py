@@ -12,9 +12,13 @@ FEED_COLUMNS = ["scope", "event_seq", "ts", "time", "type", "message"]
 HOUR_MICROS = 3600 * 1_000_000
 
 
-def activity_feed(pod_events: DataFrame, app_events: DataFrame) -> DataFrame:
-    """Merge lifecycle events (``pod_changes.lifecycle_event_rows``) and API events
-    (``api_changes.app_event_rows``) and number them per scope.
+#: What tells feed events apart, in the order in which they are numbered.
+EVENT_ORDER = ["ts", "source", "poll_id", "rank", "pos", "then", "name"]
+
+
+def feed_events(pod_events: DataFrame, app_events: DataFrame) -> DataFrame:
+    """Lifecycle events (``pod_changes.lifecycle_event_rows``) and API events
+    (``api_changes.app_event_rows``) in one table, with the columns that order them.
 
     Order: time; at equal time pod events first; within a pod poll phase
     events by position, then absences by previous position, then name;
@@ -22,21 +26,28 @@ def activity_feed(pod_events: DataFrame, app_events: DataFrame) -> DataFrame:
     shuffle before completion.
     """
     pods = pod_events.select(
-        "scope", F.col("poll_ts").alias("ts"), F.lit("pod").alias("type"), "message",
-        F.lit(0).alias("_src"), "poll_id", F.col("_cause_rank").alias("_r1"), "pos",
-        F.lit(0).alias("_r2"), "name")
+        "scope", F.col("poll_ts").alias("ts"), F.lit(0).alias("source"), "poll_id", F.col("_cause_rank").alias("rank"),
+        "pos", F.lit(0).alias("then"), "name", F.lit("pod").alias("type"), "message")
     api = app_events.select(
-        "scope", F.col("poll_ts").alias("ts"), "type", "message",
-        F.lit(1).alias("_src"), "poll_id", "_r1", "pos", "_r2", F.lit("").alias("name"))
-    events = pods.unionByName(api)
+        "scope", F.col("poll_ts").alias("ts"), F.lit(1).alias("source"), "poll_id", F.col("_r1").alias("rank"),
+        "pos", F.col("_r2").alias("then"), F.lit("").alias("name"), "type", "message")
+    return pods.unionByName(api)
+
+
+def number_events(events: DataFrame) -> DataFrame:
+    """The feed: ``feed_events`` numbered per scope, with clock times."""
     numbered = number_within(
-        events, ["scope"], F.floor(F.unix_micros("ts") / F.lit(HOUR_MICROS)),
-        [F.col("ts"), F.col("_src"), F.col("poll_id"), F.col("_r1"), F.col("pos"),
-         F.col("_r2"), F.col("name")], out="event_seq")
+        events, ["scope"], F.floor(F.unix_micros("ts") / F.lit(HOUR_MICROS)), [F.col(c) for c in EVENT_ORDER],
+        out="event_seq")
     return numbered.select("scope", "event_seq", "ts", clock_time(F.col("ts")).alias("time"),
                            "type", "message")
 
 
+def activity_feed(pod_events: DataFrame, app_events: DataFrame) -> DataFrame:
+    """Merge lifecycle and API events and number them per scope."""
+    return number_events(feed_events(pod_events, app_events))
+
+
 def recent_events(feed: DataFrame, n: int = 50) -> DataFrame:
     """The ``n`` newest events of each scope, ``recent_rank`` 1 = newest.
 

@@ -9,8 +9,8 @@ from tidewater.operators import run_history as rh
 from tidewater.operators import sketches, snapshots
 from tidewater.operators.stage_failures import stage_failure_predictions
 from tidewater.session import job_dir
-from tidewater.sources.eventlog import parse_event_lines
-from tidewater.sources.parquet import parquet_overwrite, parquet_read_back
+from tidewater.sources.eventlog import event_table, parse_event_lines, read_event_log_folder
+from tidewater.sources.parquet import parquet_overwrite
 from tidewater.sources.tables import read_table
 
 
@@ -26,8 +26,21 @@ def run_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per stage attempt of every logged run; published as Parquet."""
     hist = rh.run_history(events(spark, tables_dir)).select(*rh.RUN_HISTORY_COLUMNS)
     path = job_dir(spark, "history", "run_history")
-    parquet_overwrite(hist, path)
-    return parquet_read_back(spark, path)
+    return parquet_overwrite(hist, path, "run_history")
+
+
+def folder_run_history(spark: SparkSession, log_uri: str, out_dir: str) -> DataFrame:
+    """``run_history`` of a folder of Spark event logs, published as Parquet under ``out_dir``."""
+    hist = rh.run_history(parse_event_lines(read_event_log_folder(spark, log_uri))).select(*rh.RUN_HISTORY_COLUMNS)
+    return parquet_overwrite(hist, f"{out_dir.rstrip('/')}/run_history", "run_history")
+
+
+def event_log_import(spark: SparkSession, log_uri: str, out_dir: str) -> DataFrame:
+    """A folder of Spark event logs as the table ``log_events``; lines that are no events go to
+    ``unreadable_log_lines``."""
+    lines, out = read_event_log_folder(spark, log_uri), out_dir.rstrip("/")
+    parquet_overwrite(rh.quarantine_lines(lines), f"{out}/unreadable_log_lines", "unreadable_log_lines")
+    return parquet_overwrite(event_table(lines), f"{out}/log_events", "log_events")
 
 
 def job_run_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,8 +82,7 @@ def event_log_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unreadable event-log lines, written beside the run history."""
     bad = rh.quarantine_lines(log_lines(spark, tables_dir))
     path = job_dir(spark, "history", "quarantine")
-    parquet_overwrite(bad, path)
-    return parquet_read_back(spark, path)
+    return parquet_overwrite(bad, path, "event_log_quarantine")
 
 
 def stage_totals_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:

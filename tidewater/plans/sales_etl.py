@@ -5,8 +5,8 @@ removed lines while writing the clean table (one scan of the CSV), then build
 the region-category and customer rollups from the written Parquet (columnar
 and already cleaned) rather than re-reading the CSV, publish them, and read
 the clean table back. ``sales_etl_inferred`` is the notebook variant with
-types inferred from the data and the narrower rollup. Every write replaces
-earlier content, so a rerun leaves the same output.
+types inferred from the data and the narrower rollup. Readers use the tables'
+names in the catalog, which lead to a run's tables once all of them are written.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import sales as ops
 from tidewater.sources.csv import csv_scan_inferred, csv_scan_typed
-from tidewater.sources.parquet import parquet_overwrite, parquet_read_back
+from tidewater.sources.parquet import new_version, parquet_read_back, switch_readers, write_version
 
 log = logging.getLogger(__name__)
 
@@ -31,38 +31,53 @@ class EtlResult:
     clean_count: int
     removed: int
     read_back_count: int
+    version: str
 
 
-def _clean_with_counts(raw: DataFrame, path: str) -> tuple[int, int]:
-    """Write the clean table and return (lines read, lines kept) observed during that write."""
-    obs = Observation("cleaning_audit")
-    observed = raw.observe(obs, F.count(F.lit(1)).alias("raw"),
-                           F.count_if(ops.is_clean()).alias("kept"))
-    parquet_overwrite(ops.clean_sales(observed), path)
-    metrics = obs.get
-    return int(metrics["raw"]), int(metrics["kept"])
+def _run(spark: SparkSession, raw: DataFrame, out_dir: str, rollups: dict) -> EtlResult:
+    """Write the clean table and its ``rollups`` as one version, and then switch readers to it.
+
+    The lines read and kept are counted during the write of the clean table.
+    """
+    version, seen = new_version(), Observation("cleaning_audit")
+    path = lambda table: f"{out_dir.rstrip('/')}/{table}"
+    observed = raw.observe(seen, F.count(F.lit(1)).alias("raw"), F.count_if(ops.is_clean()).alias("kept"))
+    clean = write_version(ops.clean_sales(observed), path("clean_sales"), version)
+    for table, rollup in rollups.items():
+        write_version(rollup(clean), path(table), version)
+    for table in ("clean_sales", *rollups):
+        switch_readers(spark, table, path(table), version)
+    read, kept = int(seen.get["raw"]), int(seen.get["kept"])
+    log.info("sales lines read %d, kept %d, removed %d", read, kept, read - kept)
+    return EtlResult(clean, read, kept, read - kept, clean.count(), version)
+
+
+SALES_TABLES = {"region_category_stats": ops.region_category_stats, "customer_stats": ops.customer_stats}
 
 
-def sales_etl_typed(spark: SparkSession, landing_uri: str, out_dir: str) -> EtlResult:
-    """CSV landing folder -> clean_sales, region_category_stats, customer_stats (Parquet)."""
-    out = out_dir.rstrip("/")
-    raw_n, kept = _clean_with_counts(csv_scan_typed(spark, landing_uri), f"{out}/clean_sales")
-    log.info("sales lines read %d, kept %d, removed %d", raw_n, kept, raw_n - kept)
-    clean = parquet_read_back(spark, f"{out}/clean_sales")
-    parquet_overwrite(ops.region_category_stats(clean), f"{out}/region_category_stats")
-    parquet_overwrite(ops.customer_stats(clean), f"{out}/customer_stats")
-    back = parquet_read_back(spark, f"{out}/clean_sales")
-    return EtlResult(back, raw_n, kept, raw_n - kept, back.count())
+def sales_etl_typed(spark: SparkSession, landing_uri: str | list[str], out_dir: str) -> EtlResult:
+    """CSV landing folders -> clean_sales, region_category_stats, customer_stats (Parquet)."""
+    return _run(spark, csv_scan_typed(spark, landing_uri), out_dir, SALES_TABLES)
 
 
 def sales_etl_inferred(spark: SparkSession, landing_uri: str, out_dir: str) -> EtlResult:
     """The notebook variant: inferred types, clean_sales and region_stats."""
-    out = out_dir.rstrip("/")
-    raw_n, kept = _clean_with_counts(csv_scan_inferred(spark, landing_uri), f"{out}/clean_sales")
-    clean = parquet_read_back(spark, f"{out}/clean_sales")
-    parquet_overwrite(ops.region_stats(clean), f"{out}/region_stats")
-    back = parquet_read_back(spark, f"{out}/clean_sales")
-    return EtlResult(back, raw_n, kept, raw_n - kept, back.count())
+    return _run(spark, csv_scan_inferred(spark, landing_uri), out_dir, {"region_stats": ops.region_stats})
+
+
+def switch_sales_readers(spark: SparkSession, out_dir: str, version: str) -> None:
+    """Give readers of the three sales tables the ``version`` that an earlier run wrote."""
+    for table in ("clean_sales", *SALES_TABLES):
+        switch_readers(spark, table, f"{out_dir.rstrip('/')}/{table}", version)
+
+
+def read_sales_tables(spark: SparkSession) -> DataFrame:
+    """What readers of the three sales tables get now: ``table_name``, ``rows`` and ``revenue``."""
+    found = [parquet_read_back(spark, table).agg(F.count(F.lit(1)).alias("rows"), F.sum(amount).alias("revenue"))
+             .select(F.lit(table).alias("table_name"), "rows", "revenue")
+             for table, amount in (("clean_sales", "total_amount"), ("region_category_stats", "total_revenue"),
+                                   ("customer_stats", "total_spent"))]
+    return found[0].union(found[1]).union(found[2])
 
 
 def sales_incremental_load(spark: SparkSession, landing_uri: str, table_path: str,

@@ -1,8 +1,8 @@
 """Sales reports over the ``order_lines`` table.
 
 Each report reads the landed lines, applies the cleaning rule and one rollup.
-Reports whose result is published write a Parquet folder, replacing earlier
-content, and return the rows read back from it.
+Reports whose result is published write it as Parquet and replace the table of
+their name in the catalog; they return the rows as stored.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidewater.operators import sales as ops
 from tidewater.operators import sales_landing, sketches
 from tidewater.session import job_dir
-from tidewater.sources.parquet import describe_schema, parquet_overwrite, parquet_read_back
+from tidewater.sources.parquet import describe_schema, parquet_overwrite
 from tidewater.sources.tables import read_table
 
 
@@ -26,9 +26,7 @@ def clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _publish(spark: SparkSession, df: DataFrame, name: str, measure: str, *ties: str) -> DataFrame:
-    path = job_dir(spark, "sales", name)
-    parquet_overwrite(df, path)
-    return ops.by_revenue(parquet_read_back(spark, path), measure, *ties)
+    return ops.by_revenue(parquet_overwrite(df, job_dir(spark, "sales", name), name), measure, *ties)
 
 
 def clean_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,9 +42,7 @@ def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Removed lines with every reason, also written beside the clean table."""
     rejected = ops.quarantine(order_lines(spark, tables_dir))
-    path = job_dir(spark, "sales", "quarantine")
-    parquet_overwrite(rejected, path)
-    return parquet_read_back(spark, path)
+    return parquet_overwrite(rejected, job_dir(spark, "sales", "quarantine"), "sales_quarantine")
 
 
 def duplicate_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,10 +140,9 @@ def sales_landing_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed CSV lines that the typed load would drop or change. The lines and a summary
     per file are published."""
     checked = sales_landing.checked_lines(read_table(spark, tables_dir, "order_csv"))
-    path = job_dir(spark, "sales", "landing_faults")
-    parquet_overwrite(checked.filter(F.size("faults") > 0), path)
-    parquet_overwrite(sales_landing.file_summary(checked), job_dir(spark, "sales", "landing_files"))
-    return parquet_read_back(spark, path)
+    parquet_overwrite(sales_landing.file_summary(checked), job_dir(spark, "sales", "landing_files"), "sales_landing_files")
+    return parquet_overwrite(checked.filter(F.size("faults") > 0), job_dir(spark, "sales", "landing_faults"),
+                             "sales_landing_faults")
 
 
 def sales_text_variants(spark: SparkSession, tables_dir: str) -> DataFrame:

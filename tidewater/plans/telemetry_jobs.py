@@ -1,8 +1,8 @@
 """Batch telemetry jobs that publish tables.
 
 Each job takes landed polls as DataFrames and an output folder, writes its
-tables (replacing earlier content, so a rerun leaves the same tables) and
-returns its main table read back.
+tables there and replaces those of the same names in the catalog, so a rerun
+leaves the same tables; it returns its main table as stored.
 """
 
 from __future__ import annotations
@@ -16,84 +16,91 @@ from tidewater.operators import api_changes as api
 from tidewater.operators import feed as feed_ops
 from tidewater.operators import pod_changes as pods_ops
 from tidewater.operators import snapshots as snap
-from tidewater.sources.parquet import parquet_overwrite, parquet_read_back
+from tidewater.sources.parquet import parquet_overwrite
 
 
-def _write(df: DataFrame, path: str) -> None:
-    parquet_overwrite(df, path)
+def _publish(df: DataFrame, out_dir: str, table: str) -> DataFrame:
+    return parquet_overwrite(df, f"{out_dir.rstrip('/')}/{table}", table)
 
 
 def telemetry_snapshot_ingest(spark: SparkSession, pod_polls: DataFrame, api_polls: DataFrame,
                               out_dir: str) -> DataFrame:
     """Poll ledger plus pod, job, stage and executor snapshot tables; copies stored once."""
-    out = out_dir.rstrip("/")
     parsed = snap.parse_api_polls(api_polls)
-    _write(snap.poll_ledger(pod_polls, api_polls), f"{out}/poll_ledger")
-    _write(snap.pod_snapshots(pod_polls), f"{out}/pod_snapshots")
-    _write(snap.job_snapshots(parsed), f"{out}/job_snapshots")
-    _write(snap.stage_snapshots(parsed), f"{out}/stage_snapshots")
-    _write(snap.executor_snapshots(parsed), f"{out}/executor_snapshots")
-    return parquet_read_back(spark, f"{out}/poll_ledger")
+    main = _publish(snap.poll_ledger(pod_polls, api_polls), out_dir, "poll_ledger")
+    _publish(snap.pod_snapshots(pod_polls), out_dir, "pod_snapshots")
+    _publish(snap.job_snapshots(parsed), out_dir, "job_snapshots")
+    _publish(snap.stage_snapshots(parsed), out_dir, "stage_snapshots")
+    _publish(snap.executor_snapshots(parsed), out_dir, "executor_snapshots")
+    return main
 
 
 def pod_lifecycle_job(spark: SparkSession, pod_polls: DataFrame, out_dir: str) -> DataFrame:
     """Pod lifecycle events and the current pod state table."""
-    out = out_dir.rstrip("/")
     polls = pods_ops.numbered_polls(pod_polls)
     lst = pods_ops.listings(pod_polls, polls)
-    _write(pods_ops.lifecycle_events(lst, polls).select(*pods_ops.LIFECYCLE_COLUMNS),
-           f"{out}/pod_events")
-    _write(pods_ops.pod_state(lst, polls), f"{out}/pod_state")
-    return parquet_read_back(spark, f"{out}/pod_events")
+    main = _publish(pods_ops.lifecycle_events(lst, polls).select(*pods_ops.LIFECYCLE_COLUMNS), out_dir, "pod_events")
+    _publish(pods_ops.pod_state(lst, polls), out_dir, "pod_state")
+    return main
 
 
 def spark_app_events_job(spark: SparkSession, api_polls: DataFrame, out_dir: str) -> DataFrame:
     """Connection, shuffle and stage events plus job, stage and executor snapshots."""
-    out = out_dir.rstrip("/")
     parsed = snap.parse_api_polls(api_polls)
-    _write(api.app_events(parsed).select(*api.APP_EVENT_COLUMNS), f"{out}/app_events")
-    _write(snap.job_snapshots(parsed), f"{out}/job_snapshots")
-    _write(snap.stage_snapshots(parsed), f"{out}/stage_snapshots")
-    _write(snap.executor_snapshots(parsed), f"{out}/executor_snapshots")
-    return parquet_read_back(spark, f"{out}/app_events")
+    main = _publish(api.app_events(parsed).select(*api.APP_EVENT_COLUMNS), out_dir, "app_events")
+    _publish(snap.job_snapshots(parsed), out_dir, "job_snapshots")
+    _publish(snap.stage_snapshots(parsed), out_dir, "stage_snapshots")
+    _publish(snap.executor_snapshots(parsed), out_dir, "executor_snapshots")
+    return main
 
 
-def feed_from_polls(pod_polls: DataFrame, api_polls: DataFrame) -> DataFrame:
+def events_of_polls(pod_polls: DataFrame, api_polls: DataFrame) -> DataFrame:
+    """All feed events that the polls show, not numbered yet."""
     polls = pods_ops.numbered_polls(pod_polls)
     lst = pods_ops.listings(pod_polls, polls)
-    return feed_ops.activity_feed(pods_ops.lifecycle_event_rows(lst, polls),
-                                  api.app_event_rows(snap.parse_api_polls(api_polls)))
+    return feed_ops.feed_events(pods_ops.lifecycle_event_rows(lst, polls),
+                                api.app_event_rows(snap.parse_api_polls(api_polls)))
 
 
 def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing has been written there yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
-def append_feed(spark: SparkSession, feed: DataFrame, feed_path: str) -> DataFrame:
-    """Append to the stored feed only events beyond each scope's stored last ``event_seq``.
+def append_feed(events: DataFrame, feed_path: str) -> None:
+    """Append what changed since the last run to the stored feed.
 
-    The table is append-only: stored rows are never rewritten, and running
-    the job again over the same polls appends nothing.
+    A poll that lands late can bring events into the past, and take away others that had been
+    put down to a later poll. Stored rows are never rewritten: each says that an event came
+    (``change`` 1) or went (-1). The difference between the events and what is stored is one
+    aggregation, and nothing is appended if there is none.
     """
-    new = feed
-    existing = _read_if_present(spark, feed_path)
-    if existing is not None:
-        stored = existing.groupBy("scope").agg(F.max("event_seq").alias("_stored"))
-        new = (feed.join(stored, "scope", "left")
-               .filter(F.col("_stored").isNull() | (F.col("event_seq") > F.col("_stored")))
-               .drop("_stored"))
-    new.write.mode("append").parquet(feed_path)
-    return spark.read.parquet(feed_path)
+    columns = events.columns
+    rows = events.withColumn("change", F.lit(1))
+    stored = _read_if_present(events.sparkSession, feed_path)
+    if stored is not None:
+        rows = rows.unionByName(stored.withColumn("change", -F.col("change")))
+    changes = rows.groupBy(*columns).agg(F.sum("change").cast("int").alias("change")).filter("change <> 0")
+    changes.write.mode("append").parquet(feed_path)
+
+
+def read_feed(spark: SparkSession, feed_path: str) -> DataFrame:
+    """The stored feed as it stands: every event once, numbered per scope."""
+    stored = spark.read.parquet(feed_path)
+    columns = [c for c in stored.columns if c != "change"]
+    return feed_ops.number_events(stored.groupBy(*columns).agg(F.sum("change").alias("n")).filter("n > 0").drop("n"))
 
 
 def activity_feed_job(spark: SparkSession, pod_polls: DataFrame, api_polls: DataFrame,
                       feed_path: str) -> DataFrame:
-    """Build the activity feed and append its new events to the stored feed."""
-    return append_feed(spark, feed_from_polls(pod_polls, api_polls), feed_path)
+    """Bring the stored activity feed up to date with all polls landed so far, and read it."""
+    append_feed(events_of_polls(pod_polls, api_polls), feed_path)
+    return read_feed(spark, feed_path)
 
 
 def state_document(pod_polls: DataFrame, api_polls: DataFrame, recent: int = 50) -> DataFrame:

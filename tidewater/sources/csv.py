@@ -36,8 +36,8 @@ TYPED_CSV_OPTIONS = {
 }
 
 
-def csv_scan_typed(spark: SparkSession, path: str) -> DataFrame:
-    """Read every CSV file under ``path`` (any Hadoop URI) under ``SALES_SCHEMA``.
+def csv_scan_typed(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Read every CSV file under ``path`` (any Hadoop URI, or several) under ``SALES_SCHEMA``.
 
     An empty field is null; a value that is not a number of its type or not a
     ``yyyy-MM-dd`` date is null in that field only; short lines are padded with

@@ -1,10 +1,10 @@
-"""Parquet publication and read-back, and schema description.
+"""Parquet tables that are replaced as a whole, and schema description.
 
-A published table is a folder of immutable versions: every publication
-writes ``<path>/version=<id>`` and then appends its id to
-``<path>/_versions``; readers take the newest recorded version. Earlier
-versions are never deleted by this library, so a failed publication leaves
-the previous one readable, and a rerun publishes an identical new version.
+A table has a fixed name in the catalog, and its files lie in folders of their own, one for
+each version: ``<path>/version=<id>``. A new version is written in full before the name
+leads to it, in one step, so readers of the name always get all rows of one version.
+Earlier versions stay, and ``switch_readers`` can lead readers back to them. Nothing is
+deleted here; old versions can be expired by the storage's own rules.
 """
 
 from __future__ import annotations
@@ -13,44 +13,38 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
-def _version_id() -> str:
-    now = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return f"v{now}_{uuid.uuid4().hex[:8]}"
+def new_version() -> str:
+    """An identifier for a version; later ones sort after earlier ones."""
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f_") + uuid.uuid4().hex[:8]
 
 
-def publish(df: DataFrame, path: str) -> str:
-    """Publish ``df`` as the new current version of the table at ``path``.
+def write_version(df: DataFrame, path: str, version: str) -> DataFrame:
+    """Write ``df`` as a version of the table at ``path``, unseen by readers yet; returns what was written."""
+    target = f"{path.rstrip('/')}/version={version}"
+    df.write.parquet(target)
+    return df.sparkSession.read.schema(df.schema).parquet(target)
 
-    Files are written in parallel by every task (never ``coalesce(1)``).
-    Returns the folder of the new version.
-    """
-    base = path.rstrip("/")
-    version = _version_id()
-    target = f"{base}/version={version}"
-    df.write.mode("errorifexists").parquet(target)
-    (df.sparkSession.createDataFrame([(version,)], "version string")
-     .write.mode("append").parquet(f"{base}/_versions"))
-    return target
 
+def switch_readers(spark: SparkSession, table: str, path: str, version: str) -> None:
+    """Let readers of ``table`` get a ``version`` of the table at ``path`` from now on."""
+    name = ".".join(f"`{part}`" for part in table.split("."))
+    target = f"{path.rstrip('/')}/version={version}".replace("`", "``")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{target}`")
 
-def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """The current (newest recorded) version of a published table."""
-    base = path.rstrip("/")
-    latest = spark.read.parquet(f"{base}/_versions").agg(F.max("version")).first()[0]
-    return spark.read.parquet(f"{base}/version={latest}")
 
+def parquet_overwrite(df: DataFrame, path: str, table: str) -> DataFrame:
+    """Replace what readers of ``table`` get by the rows of ``df``; returns these as stored."""
+    version = new_version()
+    stored = write_version(df, path, version)
+    switch_readers(df.sparkSession, table, path, version)
+    return stored
 
-def parquet_overwrite(df: DataFrame, path: str) -> None:
-    """Replace the published content at ``path`` (a new version; nothing is deleted)."""
-    publish(df, path)
 
-
-def parquet_read_back(spark: SparkSession, path: str) -> DataFrame:
-    """Read a published table back."""
-    return read_published(spark, path)
+def parquet_read_back(spark: SparkSession, table: str) -> DataFrame:
+    """The current rows of a published table."""
+    return spark.table(table)
 
 
 def describe_schema(spark: SparkSession, df: DataFrame) -> DataFrame:
