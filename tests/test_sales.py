@@ -214,3 +214,39 @@ def test_landing_check_names_every_fault(spark):
     checked = sales_landing.checked_lines(landed)
     assert {r.line: r.faults for r in checked.collect()} == cases
     assert [tuple(r) for r in sales_landing.file_summary(checked).collect()] == [("f.csv", 9, 7)]
+
+
+def test_products_bought_together_matches_sql(spark, data_root, monkeypatch):
+    from tidewater.operators import baskets
+    from tidewater.plans import sales_reports
+    for block in (200, 2):                      # small blocks spread every order over tasks
+        monkeypatch.setattr(baskets, "BLOCK", block)
+        for which in ("sf0.01", "odd"):
+            tables = f"{data_root}/{which}"
+            assert_same(sales_reports.products_bought_together(spark, tables), sales_reports.PRODUCTS_BOUGHT_TOGETHER_SQL,
+                        tables)
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_forecast_beats_the_yearly_mean(spark, data_root, which):
+    """Over the first four of the last five weeks, with errors of three quarters at most."""
+    from tidewater.operators.sales_forecast import weekly_sales_forecast
+    from tidewater.plans import sales_reports
+    clean = sales_reports.clean_lines(spark, f"{data_root}/{which}").filter("order_date is not null").withColumn(
+        "week", F.trunc("order_date", "week"))
+    last = clean.agg(F.max("week")).first()[0]
+    weeks = [last - dt.timedelta(7 * k) for k in range(1, 5)]
+    past = clean.filter(F.col("week") < min(weeks))
+    lines = {(r.category, r.week): r["count"] for r in clean.groupBy("category", "week").count().collect()}
+    found = {(r.category, r.week_start): r.forecast_lines for r in weekly_sales_forecast(past).collect()}
+    year = past.filter(F.col("week") >= min(weeks) - dt.timedelta(52 * 7)).groupBy("category").count().collect()
+    mean = {r.category: r["count"] / 52 for r in year}
+    keys = [(category, week) for category in {category for category, _ in [*lines, *found]} for week in weeks]
+    assert {week for _, week in found} == set(weeks) and min(found.values()) >= 0
+    error = lambda expect: sum(abs(lines.get(key, 0) - expect(key)) for key in keys)
+    assert error(lambda key: found.get(key, 0)) <= 0.75 * error(lambda key: mean.get(key[0], 0))
+
+
+def test_forecast_of_no_sales(spark):
+    from tidewater.operators.sales_forecast import weekly_sales_forecast
+    assert weekly_sales_forecast(ops.clean_sales(_rows(spark, []))).count() == 0

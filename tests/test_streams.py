@@ -1,5 +1,6 @@
 """Streams fed in landing rounds, each a restart from the checkpoint, against a walk over the polls."""
 
+import os
 import tempfile
 
 import pyarrow as pa
@@ -148,3 +149,24 @@ def test_run_history_stream(spark, d):
     cols = rh.RUN_HISTORY_COLUMNS
     assert _rows(ts.run_history_table(spark, f"{out}/store"), cols) == _rows(
         rh.run_history(parse_event_lines(lines)), cols)
+
+
+def test_raw_landings_lose_and_double_no_poll(spark, scratch_dir):
+    """Records made up for the test: one torn and landed whole later, one landed twice, one hours late."""
+    record = lambda k, more="": ('{"scope":"ns","poll_id":%d,"poll_ts":"2026-01-01T00:00:0%d.000001Z","landed_ts":'
+                                 '"2026-01-01T0%d:00:09Z"%s}' % (k, k, 3 * (k == 2), more))
+    pod = ',"ok":true,"payload":"{\\"items\\":[]}"'
+    files = [{"pods": [record(1, pod), record(3)[:40]], "api": [record(1, ',"driver_found":true,"applications":"[{}]"')]},
+             {"pods": [record(3, ',"ok":true,"payload":"{\\"items"'), record(1, pod), "", record(2, pod)], "api": ["[1]"]}]
+    run = [f"{scratch_dir}/{name}" for name in ("pods", "api", "store", "checkpoint")]
+    for k, landed in enumerate(files):
+        for name, lines in landed.items():
+            os.makedirs(f"{scratch_dir}/{name}", exist_ok=True)
+            with open(f"{scratch_dir}/{name}/{k}.json", "w") as file:
+                file.write("\n".join(lines))
+        ts.start_poll_landing_stream(spark, *run).awaitTermination()
+    found = {(r.source, r.poll_id, r.success, r.late) for r in ts.landed_poll_ledger(spark, run[2]).collect()}
+    assert found == {("pods", 1, True, False), ("pods", 2, True, True), ("pods", 3, False, False), ("api", 1, True, False)}
+    assert ts.landed_poll_ledger(spark, run[2]).count() == 4
+    torn = {(r.source, os.path.basename(r.file), r.line) for r in ts.torn_records(spark, run[2]).collect()}
+    assert torn == {("pods", "0.json", record(3)[:40]), ("api", "1.json", "[1]")}

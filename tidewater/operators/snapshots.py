@@ -20,8 +20,9 @@ FIRST_ENTRIES = 20
 POLL_KEY = ["scope", "poll_id", "poll_ts"]
 
 
-def _late() -> Column:
-    return (F.unix_micros("landed_ts") - F.unix_micros("poll_ts")) > LATE_AFTER_SECONDS * 1_000_000
+def landed_late(landed_ts: Column | str = "landed_ts", poll_ts: Column | str = "poll_ts") -> Column:
+    """Whether a poll landed more than ``LATE_AFTER_SECONDS`` after it was taken."""
+    return (F.unix_micros(landed_ts) - F.unix_micros(poll_ts)) > LATE_AFTER_SECONDS * 1_000_000
 
 
 # --------------------------------------------------------------------------- pods
@@ -33,11 +34,34 @@ def parse_pod_polls(pod_polls: DataFrame) -> DataFrame:
             .withColumn("success", F.coalesce(F.col("ok"), F.lit(False)) & F.col("doc").isNotNull()))
 
 
+def pod_poll_success(ok: Column, payload: Column) -> Column:
+    """Whether a pod listing succeeded: its command did, and it is a JSON object."""
+    return F.coalesce(ok, F.lit(False)) & parse_object(payload, POD_LIST_SCHEMA).isNotNull()
+
+
+def api_poll_success(driver_found: Column, applications: Column) -> Column:
+    """Whether an API poll reached an application: a driver was found, and it lists one at least."""
+    return (F.coalesce(driver_found, F.lit(False))
+            & F.coalesce(F.size(parse_array(applications, APPLICATIONS_SCHEMA)) > 0, F.lit(False)))
+
+
+def ledger_rows(polls: DataFrame, source: str, success: Column) -> DataFrame:
+    """One ledger row per landed poll, copies included."""
+    return polls.select("scope", F.lit(source).alias("source"), "poll_id", "poll_ts", "landed_ts",
+                        success.alias("success"), landed_late().alias("late"))
+
+
+def pod_ledger_rows(pod_polls: DataFrame) -> DataFrame:
+    return ledger_rows(pod_polls, "pods", pod_poll_success(F.col("ok"), F.col("payload")))
+
+
+def api_ledger_rows(api_polls: DataFrame) -> DataFrame:
+    return ledger_rows(api_polls, "api", api_poll_success(F.col("driver_found"), F.col("applications")))
+
+
 def pod_poll_ledger(pod_polls: DataFrame) -> DataFrame:
     """One row per distinct pod poll: scope, poll_id, poll_ts, landed_ts, success, late."""
-    parsed = parse_pod_polls(pod_polls)
-    return (parsed.select("scope", "poll_id", "poll_ts", "landed_ts", "success", _late().alias("late"))
-            .dropDuplicates(["poll_id"]))
+    return pod_ledger_rows(pod_polls).drop("source").dropDuplicates(["poll_id"])
 
 
 def successful_pod_polls(pod_polls: DataFrame) -> DataFrame:
@@ -130,12 +154,7 @@ def parse_api_rows(api_polls: DataFrame) -> DataFrame:
 
 def api_poll_ledger(api_polls: DataFrame) -> DataFrame:
     """One row per distinct API poll: scope, poll_id, poll_ts, landed_ts, success, late."""
-    return (api_polls.select(
-        "scope", "poll_id", "poll_ts", "landed_ts",
-        (F.coalesce(F.col("driver_found"), F.lit(False)) & F.coalesce(
-            F.size(parse_array(F.col("applications"), APPLICATIONS_SCHEMA)) > 0,
-            F.lit(False))).alias("success"),
-        _late().alias("late")).dropDuplicates(["poll_id"]))
+    return api_ledger_rows(api_polls).drop("source").dropDuplicates(["poll_id"])
 
 
 def _connected(parsed: DataFrame, list_col: str) -> DataFrame:
@@ -208,7 +227,5 @@ def executor_snapshots(parsed_api: DataFrame) -> DataFrame:
 
 def poll_ledger(pod_polls: DataFrame, api_polls: DataFrame) -> DataFrame:
     """Both ledgers in one table with ``source`` 'pods' or 'api'."""
-    cols = ["scope", "source", "poll_id", "poll_ts", "landed_ts", "success", "late"]
-    pods = pod_poll_ledger(pod_polls).withColumn("source", F.lit("pods")).select(*cols)
-    api = api_poll_ledger(api_polls).withColumn("source", F.lit("api")).select(*cols)
-    return pods.unionByName(api)
+    rows = pod_ledger_rows(pod_polls).unionByName(api_ledger_rows(api_polls))
+    return rows.dropDuplicates(["source", "poll_id"])

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import sales as ops
-from tidewater.operators import sales_landing, sketches
+from tidewater.operators import baskets, sales_forecast, sales_landing, sketches
 from tidewater.session import job_dir
 from tidewater.sources.parquet import describe_schema, parquet_overwrite
 from tidewater.sources.tables import read_table
@@ -152,6 +152,16 @@ def sales_text_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB dialect, tables registered as views by name) stating
 # what the reports above return; tests compare the Spark results with them.
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products bought in the same order, and how much more often than by chance."""
+    return baskets.products_bought_together(clean_lines(spark, tables_dir))
+
+
+def weekly_sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected sales lines per category in the next four weeks."""
+    return sales_forecast.weekly_sales_forecast(clean_lines(spark, tables_dir))
+
+
 CLEAN_SALES_SQL = """
 SELECT *, CAST(quantity AS DOUBLE) * unit_price AS total_amount
 FROM order_lines
@@ -272,3 +282,13 @@ SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS
 FROM c JOIN f USING (customer_id) JOIN z USING (cohort_month)
 GROUP BY cohort_month, month, cohort_size
 """
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+WITH i AS (SELECT DISTINCT order_id, product FROM ({CLEAN_SALES_SQL}) s WHERE order_id IS NOT NULL),
+n AS (SELECT product, COUNT(*) AS orders FROM i GROUP BY product),
+p AS (SELECT a.product AS product_a, b.product AS product_b, COUNT(*) AS orders_together
+      FROM i a JOIN i b ON a.order_id = b.order_id AND a.product < b.product GROUP BY 1, 2)
+SELECT product_a, product_b, orders_together, x.orders AS orders_a, y.orders AS orders_b,
+       orders_together * (SELECT COUNT(DISTINCT order_id) FROM i)::DOUBLE / (x.orders::DOUBLE * y.orders) AS lift
+FROM p JOIN n x ON x.product = product_a JOIN n y ON y.product = product_b
+"""

@@ -18,8 +18,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tidewater.functions.bytes import clock_time
+from tidewater.functions.json_schemas import parse_object
 from tidewater.operators import api_changes as api
 from tidewater.operators import feed as feed_ops
 from tidewater.operators import pod_changes as pods_ops
@@ -252,6 +254,59 @@ def snapshot_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     return BatchStore(spark, f"{out_dir.rstrip('/')}/{side}").appended(name)
 
 
+# ------------------------------------------------------------------ raw landings
+
+def _landed_records(spark: SparkSession, uri: str, source: str, schema: StructType,
+                    success: Callable[[Column], Column], max_files: int | None) -> DataFrame:
+    """A ledger row for each JSON record in a landing folder, or ``file`` and ``torn`` for what is none."""
+    reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    fields = ", ".join(f"{field.name}: {field.dataType.simpleString()}" for field in schema.fields)
+    lines = (reader.load(uri).filter(F.col("value").rlike(r"\S"))
+             .select("value", F.col("_metadata.file_path").alias("path"), parse_object(F.col("value"), fields).alias("r")))
+    torn = F.col("r.poll_id").isNull()
+    return lines.select(
+        "r.scope", F.lit(source).alias("source"), "r.poll_id", "r.poll_ts", "r.landed_ts", success(F.col("r")).alias("success"),
+        snap.landed_late("r.landed_ts", "r.poll_ts").alias("late"), F.when(torn, F.col("path")).alias("file"),
+        F.when(torn, F.col("value")).alias("torn"))
+
+
+def start_poll_landing_stream(spark: SparkSession, pod_uri: str, api_uri: str, store_dir: str, checkpoint: str,
+                              available_now: bool = True, interval: str = "10 seconds",
+                              max_files: int | None = None) -> StreamingQuery:
+    """Keep the poll ledger from folders of raw JSON files, one record a line.
+
+    A record cut off while its file was written is stored apart, with the file it came from;
+    the ledger takes the poll from the copy that lands whole. A poll counts once, however late
+    its copies land: Spark's state store keeps the number of every poll, but nothing else of it.
+    """
+    store = BatchStore(spark, store_dir)
+    records = (_landed_records(spark, pod_uri, "pods", POD_POLL_SCHEMA,
+                               lambda r: snap.pod_poll_success(r["ok"], r["payload"]), max_files)
+               .unionByName(_landed_records(spark, api_uri, "api", API_POLL_SCHEMA,
+                                            lambda r: snap.api_poll_success(r["driver_found"], r["applications"]), max_files)))
+
+    def keep(rows: DataFrame, batch_id: int) -> None:
+        rows = rows.persist()
+        store.write("ledger", rows.filter("torn is null").drop("file", "torn"), batch_id)
+        store.write("torn", rows.filter("torn is not null").select("source", "file", F.col("torn").alias("line")), batch_id)
+        store.commit(batch_id)
+        rows.unpersist()
+
+    return _run(records.dropDuplicates(["source", "poll_id", "file", "torn"]), keep, checkpoint, available_now, interval)
+
+
+def landed_poll_ledger(spark: SparkSession, store_dir: str) -> DataFrame:
+    """One row per poll that has landed whole."""
+    return BatchStore(spark, store_dir).appended("ledger")
+
+
+def torn_records(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The lines that are no records, with their files."""
+    return BatchStore(spark, store_dir).appended("torn")
+
+
 # ------------------------------------------------------------------ activity-feed sink
 
 FEED_ROWS = ("scope string, what string, key string, source int, event_seq bigint, poll_id bigint, poll_us bigint, "
