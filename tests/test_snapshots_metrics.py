@@ -4,6 +4,7 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 import brute
 from tidewater.functions.bytes import byte_label
@@ -259,3 +260,16 @@ def test_poll_quality(spark, tables, data_root):
                             late=sum((r["landed_ts"] - r["poll_ts"]).total_seconds() > 60 for r in rs),
                             max_gap_seconds=max(gaps) if gaps else None, gaps_over_5s=sum(g > 5 for g in gaps)))
     _cmp(t.poll_quality_report(spark, d), exp, list(exp[0]))
+
+
+def test_arrays_are_parsed_whole_and_entry_by_entry(spark):
+    """Texts made up for the test."""
+    from tidewater.functions.json_schemas import parse_array
+    cases = {'[{"id":"a"},{"id":"b"}]': ["a", "b"], ' [ ] ': [], '[{"id":"a"}] xx': None, '[{"id":"a"}][]': None,
+             '[{"id":"a"}': None, '{"id":"a"}': None, "null": None, "": None, None: None, "[{}]": [None],
+             '[{"id":"a"},5,"x",null,[1],{"id":"b"}]': ["a", None, None, None, None, "b"],
+             '[{"id":"a","n":"x"},{"id":"b","n":2}]': ["a", "b"], '[5]': [None], '[{"id":"a"}],[{"id":"b"}]': None}
+    table = spark.createDataFrame(list(enumerate(cases)), "k int, text string")
+    parsed = table.select("k", parse_array(F.col("text"), "array<struct<id: string, n: int>>").alias("found"))
+    found = {row.k: None if row.found is None else [entry and entry.id for entry in row.found] for row in parsed.collect()}
+    assert found == dict(enumerate(cases.values()))

@@ -42,5 +42,19 @@ def parse_object(text: Column, schema: str) -> Column:
 
 
 def parse_array(text: Column, schema: str) -> Column:
-    """Parse a JSON array of objects; null unless ``text`` is a well-formed JSON array."""
-    return F.when(F.regexp_like(text, F.lit(r"^\s*\[")), F.from_json(text, schema))
+    """Parse a JSON array of objects; null unless the whole of ``text`` is one well-formed JSON array.
+
+    ``schema`` is that of the array. An entry that is no object is null, and leaves the others
+    as they are; so does a field of another type than declared.
+    """
+    entry = schema.removeprefix("array<").removesuffix(">")
+
+    def whole(kind: str) -> Column:
+        # As with objects: anything after the array changes the length of the list around it.
+        lists = F.from_json(F.concat(F.lit("["), text, F.lit(", null]")), f"array<{kind}>")
+        return F.transform(F.array(lists), lambda found: F.when(F.size(found) == 2, found[0]))[0]
+
+    # One entry of another kind spoils the list for a reader of objects. Such lists are rare,
+    # and only they are read again, entry by entry.
+    each = F.transform(whole("array<string>"), lambda one: F.when(one.startswith("{"), F.from_json(one, entry)))
+    return F.when(F.regexp_like(text, F.lit(r"^\s*\[")), F.coalesce(whole(schema), each))
