@@ -37,6 +37,7 @@ CHOICES = SPAN - GRAM + 1
 BUCKET_BYTES = 12 << 20
 PART_BYTES = 10 << 20
 SEGMENT = 1 << 16
+#: Range splitters are taken from the beginnings of about so many documents.
 SAMPLE_DOCS = 1000
 LOW = np.uint64((1 << 40) - 1)
 
@@ -233,13 +234,16 @@ def remove_earlier_passages(docs: DataFrame, id_col: str = "doc_id", text_col: s
     without identifier counts as the last. A null text counts as empty.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    long = F.octet_length("text") >= SPAN
+    size, count = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count_if(long)).first()
     buckets, parts = size // BUCKET_BYTES + 1, max(size // PART_BYTES, 24)
     rows = rows.withColumn("bucket", F.pmod(F.xxhash64("id", F.octet_length("text")), F.lit(buckets)))
     marked = rows.withColumn("copy", F.lit(None).cast("long")).unionByName(copy_markers(rows))
     texts = lambda: marked.groupBy("bucket")
-    sample = [row.start.encode() for row in rows.filter(F.octet_length("text") >= SPAN).orderBy(F.xxhash64("id"))
-              .limit(SAMPLE_DOCS).select(F.substring("text", 1, 2000).alias("start")).collect()]
+    # A hash chooses about so many documents, and only their beginnings leave the tasks.
+    chosen = F.pmod(F.xxhash64("id", F.octet_length("text")), F.lit(max(count // SAMPLE_DOCS, 1))) == 0
+    sample = sorted(row.start.encode() for row in
+                    rows.filter(long & chosen).select(F.substring("text", 1, 2000).alias("start")).collect())
     joined = b"".join(sample)
     places = anchors(np.frombuffer(joined, np.uint8), np.cumsum([len(text) for text in sample], dtype=np.int64))[1]
     grams = sorted({joined[k:k + GRAM] for k in places.tolist()})
