@@ -27,6 +27,7 @@ from tidewater.llm.components import connected_components
 from tidewater.llm.frames import persisted, text_slices
 
 SEED = 42
+#: The tree is grown on about so many distinct fingerprints, twice as many at most.
 SAMPLE = 50_000
 #: Distinct fingerprints that a task searches together, and that are compared one by one.
 SHARD, LEAF = 60_000, 500
@@ -125,9 +126,10 @@ def close_links(prints: DataFrame, max_bits: int) -> DataFrame:
 
     Members of a leaf that belong together are linked as a chain, not pair by pair.
     """
-    sample = np.array([row.bits for row in prints.select("bits").orderBy(F.xxhash64("bits"), "bits")
-                      .limit(SAMPLE).collect()], np.int64).view(np.uint64)
-    share = len(sample) / max(prints.count(), 1)
+    total = prints.count()
+    chosen = prints.filter(F.pmod(F.xxhash64("bits"), F.lit(max(total // SAMPLE, 1))) == 0).select("bits")
+    sample = np.sort(chosen.toArrow().column("bits").to_numpy()).view(np.uint64)
+    share = len(sample) / max(total, 1)
     tree = grow_tree(sample, max_bits, max(int(SHARD * share), 20))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
