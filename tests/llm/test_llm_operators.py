@@ -274,3 +274,26 @@ def test_archives_hold_every_row_when_identifiers_are_null_or_repeated(spark):
         (8, "second, longer", "response", None), (7, "second, longer", "revisit", 8),
         (None, "only here", "response", None), (None, "only here", "revisit", None), (None, "", "response", None)], key=str)
     assert records.select("record_id").distinct().count() == len(pages)
+
+
+def test_gradients_hold_for_more_text_than_is_read_at_once():
+    """Slopes against the change of the loss, with a batch of texts longer than one step of the network."""
+    rng = np.random.default_rng(4)
+    texts = [bytes(rng.integers(32, 127, 12_000, np.uint8)) for _ in range(50)]
+    labels = np.arange(50) % 2
+    net = quality_network.QualityNetwork.initial(rng)
+    net.weights *= 0.1
+    slopes = quality_network.gradients(net, texts, labels)
+
+    def loss():
+        score = net.score(texts)
+        return -np.mean(np.log(np.where(labels, score, 1 - score)))
+
+    for name in ("first", "bias"):
+        values, step = getattr(net, name), slopes[name] / np.linalg.norm(slopes[name]) * 1e-2
+        values += step
+        above = loss()
+        values -= 2 * step
+        below = loss()
+        values += step
+        assert (above - below) / 2e-2 == pytest.approx(np.linalg.norm(slopes[name]), rel=0.1)

@@ -49,12 +49,12 @@ class QualityNetwork:
         return cls(embedding, draw(BLOCK * EMBEDDING, FILTERS), draw(BLOCK * EMBEDDING, FILTERS),
                    np.zeros(FILTERS, np.float32), draw(FILTERS + 1), np.zeros(1, np.float32))
 
-    def responses(self, data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Strongest response of each filter in each half chunk, and its block. ``ends``
-        are the texts' last blocks, where the next text would be read."""
+    def responses(self, data: np.ndarray, ends: np.ndarray, with_places: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """Strongest response of each filter in each half chunk, and its block (only found if
+        ``with_places``). ``ends`` are the texts' last blocks, where the next text would be read."""
         halves = len(data) // HALF
         peaks = np.empty((halves, FILTERS), np.float32)
-        places = np.empty((halves, FILTERS), np.int32)
+        places = np.zeros((halves, FILTERS), np.int32)
         data = np.append(data, np.zeros(BLOCK, np.uint8))
         for start in range(0, halves, STEP):
             end = min(start + STEP, halves)
@@ -66,7 +66,8 @@ class QualityNetwork:
             found[inside - start * BLOCKS] = 0
             found = found.reshape(end - start, BLOCKS, FILTERS)
             peaks[start:end] = found.max(axis=1)
-            places[start:end] = found.argmax(axis=1) if len(data) <= STEP * HALF else 0
+            if with_places:
+                places[start:end] = found.argmax(axis=1)
         return np.maximum(peaks, 0), places
 
     def score(self, texts: list[bytes]) -> np.ndarray:
@@ -140,7 +141,7 @@ def gradients(net: QualityNetwork, texts: list[bytes], labels: np.ndarray) -> di
     """Slope of the mean log loss by parameter. Only the strongest response of a chunk
     passes it on, so the work is small beside that of reading the texts."""
     data, counts = padded(texts)
-    peaks, places = net.responses(data, np.cumsum(counts) * BLOCKS - 1)
+    peaks, places = net.responses(data, np.cumsum(counts) * BLOCKS - 1, with_places=True)
     weight, taken, pooled = chunk_means(peaks, counts)
     pooled = with_gap(pooled, texts)
     error = (1 / (1 + np.exp(-np.clip(pooled @ net.weights + net.offset, -30, 30))) - labels).astype(np.float32)
