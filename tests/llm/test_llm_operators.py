@@ -2,7 +2,6 @@
 empty and long texts, repeated rows, and extra columns whose names clash."""
 
 import base64
-import gzip
 import hashlib
 import io
 import os
@@ -68,7 +67,10 @@ def test_byte_bpe_matches_reference_encoder_and_round_trips(docs, no_docs, texts
     assert byte_bpe.encode_texts(no_docs, rank_path()).count() == 0
 
 
-def test_passages_of_earlier_documents_are_removed(docs, no_docs, texts):
+@pytest.mark.parametrize("bucket_bytes", [suffix_dedup.BUCKET_BYTES, 5000])
+def test_passages_of_earlier_documents_are_removed(docs, no_docs, texts, bucket_bytes, monkeypatch):
+    """In one bucket and in many."""
+    monkeypatch.setattr(suffix_dedup, "BUCKET_BYTES", bucket_bytes)
     seen = set()
     found = {row.doc_id: row for row in suffix_dedup.remove_earlier_passages(docs).collect()}
     for doc in sorted(texts):
@@ -257,8 +259,8 @@ def test_archives_hold_equal_payloads_once(spark):
         assert bytes(found[page].payload) == data and found[page].payload_bytes == len(data)
         assert found[page].payload_digest == base64.b32encode(hashlib.sha1(data).digest()).decode()
     assert {page: row.refers_to for page, row in found.items()} == {1: 2, 2: None, 3: 4, 4: None, 5: None}
-    for row in spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).collect():
-        assert list(warc_archives.records(gzip.open(io.BytesIO(bytes(row.content)))))
+    for row in spark.read.format("binaryFile").option("pathGlobFilter", "*.txt").load(path).collect():
+        assert list(warc_archives.records(io.BytesIO(bytes(row.content))))
 
 
 def test_archives_hold_every_row_when_identifiers_are_null_or_repeated(spark):

@@ -12,7 +12,9 @@ sends them as front-coded runs, each suffix with the length that it shares with
 before, cut at sampled splitters. A loser tree merges the runs of a range. It compares
 shared lengths first and characters only beyond them, so nothing known to be equal is
 read again. Suffixes with one anchor then stand together, and the strings around them
-are compared in full.
+are compared in full. A run names each distinct string once, with the least and the
+largest identifier that has it, so a passage in very many documents fills no range; the
+bucket itself finds all places of the strings that have to go.
 
 Texts are shuffled once, into buckets of bounded size which all steps read. A document
 whose whole text an earlier one has goes entirely, and its suffixes need no sorting.
@@ -199,18 +201,17 @@ def merge_runs(runs: list[Iterator[tuple[int, bytes, bytes]]]) -> Iterator[tuple
             node >>= 1
 
 
-def covered(group: list[tuple[bytes, bytes, np.ndarray]]) -> Iterator[tuple[int, int, int, int]]:
-    """For suffixes with one anchor, as (text before, suffix, owners' identifiers): number in
-    the group, first and last string, and the least identifier that has these strings."""
+def covered(group: list[tuple[bytes, bytes, int]]) -> Iterator[tuple[int, int, int, int]]:
+    """For suffixes with one anchor, as (text before, suffix, least identifier that has both):
+    number in the group, first and last string, and the least identifier that has these strings."""
     strings = [left + suffix for left, suffix, _ in group]
     if len(set(strings)) == 1:
-        least = min(int(docs.min()) for _, _, docs in group)
+        least = min(doc for _, _, doc in group)
         for k, string in enumerate(strings):
             yield k, 0, len(string) - SPAN, least
         return
     owner: dict[bytes, int] = {}
-    for string, (_, _, docs) in zip(strings, group):
-        least = int(docs.min())
+    for string, (_, _, least) in zip(strings, group):
         for k in range(len(string) - SPAN + 1):
             part = string[k:k + SPAN]
             if owner.get(part, least) >= least:
@@ -224,6 +225,28 @@ def covered(group: list[tuple[bytes, bytes, np.ndarray]]) -> Iterator[tuple[int,
                 start = k
 
 
+def numbers_of(ids: list) -> np.ndarray:
+    """Identifiers as integers; one that is missing counts as the last."""
+    return np.array([np.iinfo(np.int64).max if doc is None else doc for doc in ids], np.int64)
+
+
+def all_places(joined: bytes, found: tuple[np.ndarray, ...], members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every anchor of ``found`` with the same string around it as one of ``members`` (numbers
+    of anchors): positions in ``members``, and numbers of the anchors."""
+    hashes, place, first, last = found
+    _, group, sizes = np.unique(hashes, return_inverse=True, return_counts=True)
+    wanted = np.zeros(len(sizes), bool)
+    wanted[group[members]] = True
+    alike, earliest = np.arange(len(hashes)), {}
+    for k in np.flatnonzero((wanted & (sizes > 1))[group]).tolist():
+        alike[k] = earliest.setdefault((place[k] - first[k], joined[first[k]:last[k] + SPAN]), k)
+    order = np.argsort(alike, kind="stable")
+    start, end = (np.searchsorted(alike[order], alike[members], side) for side in ("left", "right"))
+    counts = end - start
+    inside = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    return np.repeat(np.arange(len(members)), counts), order[np.repeat(start, counts) + inside]
+
+
 def remove_earlier_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``id_col``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs)
     and ``kept``, the remaining bytes.
@@ -286,80 +309,78 @@ def remove_earlier_passages(docs: DataFrame, id_col: str = "doc_id", text_col: s
         for number, packed in zip(hints.column("part").to_pylist(), hints.column("hashes").to_pylist()):
             own = order[cuts[number]:cuts[number + 1]]
             wanted[own] = np.isin(low[own], unpack(packed) >> np.uint64(1))
-        place, first, last = place[wanted], first[wanted], last[wanted]
-        owner = np.searchsorted(ends, place, "right")
-        start = first - np.r_[0, ends][owner]
-        pairs = [(joined[a:c + SPAN], joined[b:a]) for a, b, c in zip(place.tolist(), first.tolist(), last.tolist())]
+        members = np.flatnonzero(wanted)
+        pairs = [(joined[a:c + SPAN], joined[b:a]) for a, b, c in
+                 zip(place[members].tolist(), first[members].tolist(), last[members].tolist())]
         order = sorted(range(len(pairs)), key=pairs.__getitem__)
         pairs = [pairs[k] for k in order]
         lead = [k for k in range(len(pairs)) if not k or pairs[k] != pairs[k - 1]]
         run = [pairs[k] for k in lead]
-        counts = np.diff([*lead, len(pairs)])
-        owner, start = owner[order], start[order]
-        names = np.array([np.iinfo(np.int64).max if doc is None else doc for doc in ids], np.int64)[owner]
+        members = members[order]
+        names = numbers_of(ids)[np.searchsorted(ends, place[members], "right")]
         cuts = [0, *[bisect_left(run, (splitter,)) for splitter in splitters], len(run)]
-        lead.append(len(pairs))
         rows = []
         for number, (a, b) in enumerate(zip(cuts, cuts[1:])):
             if a < b:
-                own = slice(lead[a], lead[b])
-                rows.append((number, bucket[0].as_py(), *front_code(run[a:b]), counts[a:b].astype("<u4").tobytes(),
-                             names[own].tobytes(), owner[own].astype("<u4").tobytes(), start[own].astype("<u4").tobytes()))
-        kinds = [pa.int64()] * 2 + [pa.binary()] * 6
+                own = slice(lead[a], lead[b] if b < len(lead) else None)
+                starts = np.array(lead[a:b]) - lead[a]
+                rows.append((number, bucket[0].as_py(), *front_code(run[a:b]), members[lead[a:b]].astype("<u4").tobytes(),
+                             np.minimum.reduceat(names[own], starts).tobytes(),
+                             np.maximum.reduceat(names[own], starts).tobytes()))
+        kinds = [pa.int64()] * 2 + [pa.binary()] * 5
         return pa.table([pa.array([row[k] for row in rows], kind) for k, kind in enumerate(kinds)],
-                        names=["range", "bucket", "lengths", "rest", "counts", "docs", "owners", "starts"])
+                        names=["range", "bucket", "lengths", "rest", "members", "least", "largest"])
 
     def compare(table: pa.Table) -> pa.Table:
         runs = table.to_pylist()
         for run in runs:
-            run["ends"] = np.cumsum(np.frombuffer(run["counts"], "<u4"), dtype=np.int64).tolist()
             run["at"] = 0
-            run["docs"], run["owners"], run["starts"] = (
-                np.frombuffer(run[name], kind) for name, kind in (("docs", "<i8"), ("owners", "<u4"), ("starts", "<u4")))
+            run["least"], run["largest"] = (np.frombuffer(run[name], "<i8").tolist() for name in ("least", "largest"))
         removed = [[] for _ in runs]
         group: list = []
 
         def close() -> None:
-            if len(group) == 1 and len(group[0][2]) == 1:
+            if len(group) == 1 and group[0][2] == group[0][3]:
                 return
             for k, start, last, least in covered([member[:3] for member in group]):
-                _, _, docs, number, own = group[k]
-                later = np.flatnonzero(docs > least) + own
-                if len(later):
-                    removed[number].append((later, start, last + SPAN))
+                _, _, _, largest, number, at = group[k]
+                if largest > least:
+                    removed[number].append((at, start, last + SPAN, least))
 
         for common, number, suffix, left in merge_runs([decode_run(run["lengths"], run["rest"]) for run in runs]):
             if common < GRAM and group:
                 close()
                 group = []
             run = runs[number]
-            own, end = run["ends"][run["at"] - 1] if run["at"] else 0, run["ends"][run["at"]]
+            at = run["at"]
             run["at"] += 1
-            group.append((left, suffix, run["docs"][own:end], number, own))
+            group.append((left, suffix, run["least"][at], run["largest"][at], number, at))
         if group:
             close()
         rows = []
         for run, found in zip(runs, removed):
             if found:
-                places = np.concatenate([later for later, _, _ in found])
-                sizes = [len(later) for later, _, _ in found]
-                starts = run["starts"][places].astype(np.int64)
-                rows.append((run["bucket"], run["owners"][places].astype("<u4").tobytes(),
-                             *[(starts + np.repeat([cut[k] for cut in found], sizes)).astype("<u4").tobytes()
-                               for k in (1, 2)]))
-        kinds = [pa.int64()] + [pa.binary()] * 3
+                at, starts, stops, least = (np.array(column, np.int64) for column in zip(*found))
+                rows.append((run["bucket"], np.frombuffer(run["members"], "<u4")[at].tobytes(),
+                             starts.astype("u1").tobytes(), stops.astype("u1").tobytes(), least.tobytes()))
+        kinds = [pa.int64()] + [pa.binary()] * 4
         return pa.table([pa.array([row[k] for row in rows], kind) for k, kind in enumerate(kinds)],
-                        names=["bucket", "owners", "starts", "ends"])
+                        names=["bucket", "members", "starts", "ends", "least"])
 
     def cut(table: pa.Table, cuts: pa.Table) -> pa.Table:
         ids, joined, ends, copied = bucket_texts(table)
         begins = np.r_[0, ends]
-        owner, first, last = (np.concatenate([np.zeros(0, "<u4"), *[np.frombuffer(x, "<u4") for x in
-                                              cuts.column(name).to_pylist()]]).astype(np.int64)
-                              for name in ("owners", "starts", "ends"))
+        members, starts, stops, least = (
+            np.concatenate([np.zeros(0, kind), *[np.frombuffer(x, kind) for x in cuts.column(name).to_pylist()]]).astype(np.int64)
+            for name, kind in (("members", "<u4"), ("starts", "u1"), ("ends", "u1"), ("least", "<i8")))
         edges = np.zeros(len(joined) + 1, np.int32)
-        np.add.at(edges, first + begins[owner], 1)
-        np.add.at(edges, last + begins[owner], -1)
+        if len(members):
+            found = anchors(np.frombuffer(joined, np.uint8), ends)
+            which, places = all_places(joined, found, members)
+            later = numbers_of(ids)[np.searchsorted(ends, found[1][places], "right")] > least[which]
+            which, first = which[later], found[2][places[later]]
+            np.add.at(edges, first + starts[which], 1)
+            np.add.at(edges, first + stops[which], -1)
         gone = np.cumsum(edges[:-1]) > 0
         data = np.frombuffer(joined, np.uint8)
         rows = [(doc, size, size, 1, b"") for doc, size in copied]
@@ -374,8 +395,8 @@ def remove_earlier_passages(docs: DataFrame, id_col: str = "doc_id", text_col: s
     hints = (texts().applyInArrow(list_anchors, "part bigint, bucket bigint, hashes binary")
              .groupBy("part").applyInArrow(find_shared, "part bigint, bucket bigint, hashes binary"))
     runs = texts().cogroup(hints.groupBy("bucket")).applyInArrow(
-        sort_suffixes, "range bigint, bucket bigint, lengths binary, rest binary, counts binary, docs binary, "
-                       "owners binary, starts binary")
-    cuts = runs.groupBy("range").applyInArrow(compare, "bucket bigint, owners binary, starts binary, ends binary")
+        sort_suffixes, "range bigint, bucket bigint, lengths binary, rest binary, members binary, least binary, "
+                       "largest binary")
+    cuts = runs.groupBy("range").applyInArrow(compare, "bucket bigint, members binary, starts binary, ends binary, least binary")
     return texts().cogroup(cuts.groupBy("bucket")).applyInArrow(
         cut, f"`{id_col}` bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
