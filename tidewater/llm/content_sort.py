@@ -2,10 +2,10 @@
 
 Sampled splitters range-partition the texts by their first characters and SHA-256,
 each partition is sorted (spilling to disk where needed) and neighbours are compared
-in full, so equal texts form one run of the order. A text that makes up more than a
-thousandth of all rows would leave a run too long for one task: those groups, a
-thousand at most, are counted beforehand by an aggregation that combines before its
-shuffle, and their rows are dealt out by identifier.
+in full, so equal texts form one run of the order. A text with more than ``HOT_COPIES``
+copies would leave a run too long for one task. Such texts are counted beforehand by an
+aggregation that combines before its shuffle, and their rows are dealt out by identifier,
+so no task holds more copies of a text, however large the table is.
 """
 
 from __future__ import annotations
@@ -15,10 +15,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.frames import unused_name
+from tidewater.llm.frames import persisted, unused_name
 
 PREFIX_CHARS = 32
-HOT_SHARE = 1000
+HOT_COPIES = 1000
 
 
 def with_copies(docs: DataFrame, into: str, id_col: str = "doc_id", text_col: str = "text",
@@ -38,10 +38,10 @@ def with_copies(docs: DataFrame, into: str, id_col: str = "doc_id", text_col: st
                        docs[id_col].alias("id"),
                        normalise(F.coalesce(docs[text_col], F.lit(""))).alias("content"))
     rows = rows.withColumn("sha", F.sha2("content", 256))
-    hot_size = max(docs.count() // HOT_SHARE, 100)
-    hot = (rows.groupBy("sha").agg(pick("id").alias("hot_id"), F.count("*").alias("hot_size"))
-           .filter(F.col("hot_size") > hot_size))
-    rows = (rows.join(F.broadcast(hot), "sha", "left")
+    # As a written table it has a known size, by which Spark chooses to broadcast it or not.
+    hot = persisted(rows.groupBy("sha").agg(pick("id").alias("hot_id"), F.count("*").alias("hot_size"))
+                    .filter(F.col("hot_size") > HOT_COPIES))
+    rows = (rows.join(hot, "sha", "left")
             .withColumn("spread", F.when(F.col("hot_size").isNotNull(), F.xxhash64("id")).otherwise(0))
             .withColumn("prefix", F.substring("content", 1, PREFIX_CHARS)))
     place = ["prefix", "sha", "spread"]
