@@ -6,13 +6,12 @@ as ``response`` records, the others as ``revisit`` records that name the origina
 have no payload. Reading resolves revisits again by joining them to their originals.
 
 Records end with two line breaks, which Spark's text writer puts between rows, so
-archives go to any storage Spark can write to, and every file is a complete gzipped
-WARC of bounded size.
+archives go to any storage Spark can write to, and every file is a complete, uncompressed
+WARC of bounded size, in which common readers can jump to any record.
 """
 
 from __future__ import annotations
 
-import gzip
 import io
 import re
 from collections.abc import Iterator
@@ -90,7 +89,7 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
         header("Content-Length", (stored + len(HTTP_HEAD)).cast("string")))
     (rows.select(F.concat(head, F.lit("\r\n\r\n" + HTTP_HEAD), F.col("payload")))
      .write.option("maxRecordsPerFile", int(FILE_BYTES // (mean + 500)) + 1)
-     .option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path))
+     .option("lineSep", "\r\n\r\n").option("compression", "none").text(path))
 
 
 def records(archive) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -109,7 +108,7 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = False) ->
     """One row per record in the archives of folder ``path``: ``record_id``, ``page_id``,
     ``record_type``, ``refers_to_record`` and ``refers_to`` (record and page of the original),
     ``payload_digest``, ``payload_bytes`` (both of what the record itself holds) and, if
-    wanted, ``payload``. Each file is decompressed as a stream."""
+    wanted, ``payload``."""
     def page(uri: str | None) -> int | None:
         found = re.search(RECORD_URI + r"(-?\d+)", uri or "")
         return int(found[1]) if found else None
@@ -124,7 +123,7 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = False) ->
         for batch in batches:
             for content in batch.column("content"):
                 rows, held = [], 0
-                with gzip.open(io.BytesIO(content.as_buffer())) as archive:
+                with io.BytesIO(content.as_buffer()) as archive:
                     for headers, payload in records(archive):
                         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
                         record, original = headers["warc-record-id"], headers.get("warc-refers-to")
@@ -136,7 +135,7 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = False) ->
                             rows, held = [], 0
                 yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
-    found = (spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("content")
+    found = (spark.read.format("binaryFile").option("pathGlobFilter", "*.txt").load(path).select("content")
              .mapInArrow(read, HEADERS))
     return found if with_payload else found.drop("payload")
 
