@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 import brute
 from tidewater.functions.bytes import byte_label
+from tidewater.operators import metrics
 from tidewater.plans import telemetry_reports as t
 
 WHICH = ["sf0.01", "odd"]
@@ -273,3 +274,23 @@ def test_arrays_are_parsed_whole_and_entry_by_entry(spark):
     parsed = table.select("k", parse_array(F.col("text"), "array<struct<id: string, n: int>>").alias("found"))
     found = {row.k: None if row.found is None else [entry and entry.id for entry in row.found] for row in parsed.collect()}
     assert found == dict(enumerate(cases.values()))
+
+
+def test_live_pods_meet_their_executors(spark):
+    """By both labels, or by number where a pod does not name its executor."""
+    app, other = {"spark-app-selector": "a"}, {"spark-app-selector": "b"}
+    pods = spark.createDataFrame(
+        [("s", "p1", 1, "Running", {**app, "spark-exec-id": "7"}), ("s", "p2", 2, "Running", {}), ("s", "p3", 3, "removing", app),
+         ("s", "p4", 4, "Pending", {**other, "spark-exec-id": "7"}), ("s", "p5", 5, "Running", app), ("t", "p1", 2, "Running", {})],
+        "scope string, name string, num int, status string, labels map<string, string>")
+    counters = "completed_tasks total_tasks memory_used max_memory total_input_bytes total_shuffle_read total_shuffle_write"
+    executors = spark.createDataFrame(
+        [("s", 1, "a", "5", 9, *range(7)), ("s", 2, "a", "7", 4, *range(7)), ("s", 2, "a", "2", 0, *range(7)),
+         ("s", 2, "a", "3", 1, *range(7))],
+        "scope string, poll_id bigint, app_id string, executor_id string, active_tasks int, "
+        + ", ".join(f"{name} bigint" for name in counters.split()))
+    found = {(row.scope, row.name): (row.label, row.busy, row.total_shuffle_write)
+             for row in metrics.executor_overview(pods, executors).collect()}
+    assert found == {("s", "p1"): ("4 active", True, 6), ("s", "p2"): ("0 active", False, 6),
+                     ("s", "p3"): ("shutting down...", False, 6), ("s", "p4"): ("starting...", False, None),
+                     ("s", "p5"): ("idle", False, None), ("t", "p1"): ("idle", False, None)}

@@ -134,19 +134,20 @@ def latest_executors(executors: DataFrame) -> DataFrame:
 def executor_overview(live_pods: DataFrame, executors: DataFrame) -> DataFrame:
     """Live executor pods with the metrics of their executor, a label and a busy flag.
 
-    A pod meets its executor by application label and ``spark-exec-id``
-    label; a pod without that label falls back to its number as the id.
+    A pod meets its executor by application label and ``spark-exec-id`` label. One
+    without the latter meets the executor whose id is its number, whatever the application.
     """
     latest = latest_executors(executors).select(
-        "scope", "app_id", "executor_id", "active_tasks", "completed_tasks", "total_tasks",
-        "memory_used", "max_memory", "total_input_bytes", "total_shuffle_read",
-        "total_shuffle_write", F.lit(True).alias("_has"))
+        F.col("scope").alias("_scope"), F.col("app_id").alias("_app_id"), F.col("executor_id").alias("_executor_id"),
+        "active_tasks", "completed_tasks", "total_tasks", "memory_used", "max_memory", "total_input_bytes",
+        "total_shuffle_read", "total_shuffle_write", F.lit(True).alias("_has"))
+    labelled = F.try_element_at("labels", F.lit("spark-exec-id"))
     pods = live_pods.select(
-        "scope", "name", "num", "status",
+        "scope", "name", "num", "status", labelled.isNull().alias("by_number"),
         F.try_element_at("labels", F.lit("spark-app-selector")).alias("app_id"),
-        F.coalesce(F.try_element_at("labels", F.lit("spark-exec-id")),
-                   F.col("num").cast("string")).alias("executor_id"))
-    joined = join_null_safe(pods, latest, ["scope", "app_id", "executor_id"], "left")
+        F.coalesce(labelled, F.col("num").cast("string")).alias("executor_id"))
+    joined = pods.join(latest, (F.col("scope") == F.col("_scope")) & (F.col("executor_id") == F.col("_executor_id"))
+                       & (F.col("by_number") | (F.col("app_id") == F.col("_app_id"))), "left")
     label = (F.when(F.col("status") == "removing", F.lit("shutting down..."))
              .when(F.col("_has"), F.format_string("%d active", F.col("active_tasks")))
              .when(F.col("status") == "Pending", F.lit("starting..."))

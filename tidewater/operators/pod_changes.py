@@ -108,7 +108,7 @@ def lifecycle_events(lst: DataFrame, polls: DataFrame) -> DataFrame:
         events, ["scope"], F.floor(F.col("seq") / F.lit(1 << 14)),
         [F.col("seq"), F.col("_cause_rank"), F.col("pos"), F.col("name")], out="event_seq")
     return numbered.select("scope", "event_seq", "poll_id", "poll_ts", "name", "role", "kind",
-                           "cause", "message", "pos", "_cause_rank")
+                           "cause", "message", "pos", "_cause_rank", "seq")
 
 
 def lifecycle_event_rows(lst: DataFrame, polls: DataFrame) -> DataFrame:

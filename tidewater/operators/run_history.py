@@ -21,6 +21,7 @@ JOB_END = "SparkListenerJobEnd"
 APP_START = "SparkListenerApplicationStart"
 APP_END = "SparkListenerApplicationEnd"
 EXECUTOR_ADDED = "SparkListenerExecutorAdded"
+ENVIRONMENT = "SparkListenerEnvironmentUpdate"
 
 STAGE_KEY = ["app_id", "stage_id", "attempt_id"]
 #: Times of one application are swept in stretches of ten minutes, each of which a task can hold.
@@ -171,29 +172,61 @@ def failed_task_report(events: DataFrame) -> DataFrame:
                                 "error_class", F.timestamp_millis("finish_ms").alias("finished_at"))
 
 
-def recurring_run_comparison(summaries: DataFrame) -> DataFrame:
-    """Each finished run of ``app_run_summary`` against the run of the same name before it.
+def recurring_runs(summaries: DataFrame) -> DataFrame:
+    """Finished runs of ``app_run_summary`` with ``before``, the run of the same name before it.
 
-    Changes of duration and input are relative (0.5: half as much again), and null if the
-    earlier figure is 0. The window holds one narrow row per log.
+    The window holds one narrow row per log.
     """
     runs = summaries.filter("finished and app_name is not null and started is not null and ended is not null").select(
         "log_path", "app_id", "app_name", "started",
         ((F.unix_micros("ended") - F.unix_micros("started")) / 1e6).alias("duration_seconds"),
         "input_bytes", "failed_tasks")
-    before = F.lag(F.struct("app_id", "duration_seconds", "input_bytes", "failed_tasks")).over(
-        Window.partitionBy("app_name").orderBy("started", "log_path"))
+    return runs.withColumn("before", F.lag(F.struct(*runs.columns)).over(
+        Window.partitionBy("app_name").orderBy("started", "log_path")))
 
+
+def recurring_run_comparison(summaries: DataFrame) -> DataFrame:
+    """Each finished run of ``app_run_summary`` against the run of the same name before it.
+
+    Changes of duration and input are relative (0.5: half as much again), and null if the
+    earlier figure is 0.
+    """
     def change(name):
         return F.when(F.col(f"before.{name}") != 0, F.col(name) / F.col(f"before.{name}") - 1)
 
-    return runs.withColumn("before", before).select(
+    return recurring_runs(summaries).select(
         "log_path", "app_id", "app_name", "started", "duration_seconds",
         F.col("before.app_id").alias("previous_app_id"),
         change("duration_seconds").alias("duration_change"), change("input_bytes").alias("input_change"),
         (F.col("failed_tasks") - F.col("before.failed_tasks")).alias("failed_tasks_change"))
 
 
+def run_settings(lines: DataFrame) -> DataFrame:
+    """``log_path`` and ``settings``, the Spark properties that a log's last environment line gives.
+    Logs without such a line, or whose line has no properties, are left out."""
+    found = parse_object(F.col("line"), "Event string, `Spark Properties` map<string, string>")
+    return (lines.select("log_path", "line_no", found.alias("found"))
+            .filter(F.col("found.Event") == ENVIRONMENT)
+            .groupBy("log_path").agg(F.max_by("found.`Spark Properties`", "line_no").alias("settings"))
+            .filter("settings is not null"))
+
+
+def run_setting_changes(summaries: DataFrame, settings: DataFrame) -> DataFrame:
+    """One row per Spark setting that differs between a finished run and the run of the same
+    name before it. A setting without value counts as missing."""
+    earlier = settings.select(F.col("log_path").alias("previous_log_path"), F.col("settings").alias("old"))
+    pairs = (recurring_runs(summaries)
+             .select("log_path", "app_id", F.col("before.app_id").alias("previous_app_id"),
+                     F.col("before.log_path").alias("previous_log_path"))
+             .join(settings, "log_path").join(earlier, "previous_log_path"))
+    named = pairs.withColumn("setting", F.explode(F.array_union(F.map_keys("old"), F.map_keys("settings"))))
+    old, new = (F.try_element_at(values, F.col("setting")) for values in (F.col("old"), F.col("settings")))
+    return named.filter(~old.eqNullSafe(new)).select(
+        "log_path", "app_id", "previous_app_id", "setting",
+        F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed").alias("change"),
+        old.alias("old_value"), new.alias("new_value"))
+
+
 def task_skew_report(events: DataFrame) -> DataFrame:
     """Per stage attempt: how much longer its slowest successful task ran than the median one.
 

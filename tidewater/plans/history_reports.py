@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import run_history as rh
 from tidewater.operators import sketches, snapshots
+from tidewater.operators.application_audit import application_audit as audit_applications
 from tidewater.operators.stage_failures import stage_failure_predictions
+from tidewater.plans.telemetry_reports import CONNECTED_API_POLLS_SQL, LISTED_PODS_SQL, POD_ROLE_READINESS_SQL
 from tidewater.session import job_dir
 from tidewater.sources.eventlog import event_table, parse_event_lines, read_event_log_folder
 from tidewater.sources.parquet import parquet_overwrite
@@ -68,6 +70,20 @@ def recurring_run_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rh.recurring_run_comparison(rh.app_run_summary(events(spark, tables_dir)))
 
 
+def run_setting_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spark settings that differ between a finished run and the run of the same name before."""
+    return rh.run_setting_changes(rh.app_run_summary(events(spark, tables_dir)),
+                                  rh.run_settings(log_lines(spark, tables_dir)))
+
+
+def application_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every application in pod polls, API polls or event logs, and where it was found."""
+    pods = snapshots.with_roles(snapshots.pod_snapshots(read_table(spark, tables_dir, "pod_polls")))
+    audit = audit_applications(pods, snapshots.parse_api_polls(read_table(spark, tables_dir, "api_polls")),
+                               rh.app_run_summary(events(spark, tables_dir)))
+    return parquet_overwrite(audit, job_dir(spark, "history", "application_audit"), "application_audit")
+
+
 def task_skew_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The slowest task of each stage attempt against the typical one."""
     return rh.task_skew_report(events(spark, tables_dir))
@@ -270,6 +286,41 @@ SELECT log_path, app_id, app_name, started, seconds AS duration_seconds, LAG(app
 FROM r WINDOW w AS (PARTITION BY app_name ORDER BY started, log_path)
 """
 
+RUN_SETTING_CHANGES_SQL = f"""
+WITH s AS (SELECT log_path, arg_max(json_extract(line, '$."Spark Properties"'), line_no) AS settings
+           FROM ({PARSED_EVENTS_SQL}) e WHERE event = 'SparkListenerEnvironmentUpdate' GROUP BY log_path),
+v AS (SELECT log_path, setting, json_extract_string(settings, '$."' || setting || '"') AS value
+      FROM (SELECT *, unnest(json_keys(settings)) AS setting FROM s) k),
+r AS (SELECT log_path, app_id, LAG(app_id) OVER w AS previous_app_id, LAG(log_path) OVER w AS previous_log_path
+      FROM ({APP_RUN_SUMMARY_SQL}) a
+      WHERE finished AND app_name IS NOT NULL AND started IS NOT NULL AND ended IS NOT NULL
+      WINDOW w AS (PARTITION BY app_name ORDER BY started, log_path)),
+p AS (SELECT r.* FROM r JOIN s ON s.log_path = r.log_path JOIN s b ON b.log_path = r.previous_log_path),
+k AS (SELECT p.*, setting FROM p JOIN v USING (log_path)
+      UNION SELECT p.*, setting FROM p JOIN v ON v.log_path = p.previous_log_path)
+SELECT k.log_path, k.app_id, k.previous_app_id, k.setting,
+       CASE WHEN b.value IS NULL THEN 'added' WHEN a.value IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       b.value AS old_value, a.value AS new_value
+FROM k LEFT JOIN v a ON a.log_path = k.log_path AND a.setting = k.setting
+LEFT JOIN v b ON b.log_path = k.previous_log_path AND b.setting = k.setting
+WHERE a.value IS DISTINCT FROM b.value
+"""
+
+APPLICATION_AUDIT_SQL = f"""
+WITH p AS (SELECT l.*, r.role FROM ({LISTED_PODS_SQL}) l JOIN ({POD_ROLE_READINESS_SQL}) r USING (poll_id, pos)),
+seen AS (SELECT app_id, poll_ts, 'pods' AS source FROM p UNION ALL
+         SELECT app_id, poll_ts, 'api' FROM ({CONNECTED_API_POLLS_SQL}) c),
+s AS (SELECT app_id, bool_or(source = 'pods') AS in_pods, bool_or(source = 'api') AS in_api,
+             MIN(poll_ts) AS first_seen, MAX(poll_ts) AS last_seen FROM seen WHERE app_id IS NOT NULL GROUP BY app_id),
+d AS (SELECT app_id, FIRST(phase ORDER BY poll_ts DESC, poll_id DESC, pos) AS driver_phase
+      FROM p WHERE role = 'driver' GROUP BY app_id),
+l AS (SELECT app_id, bool_or(finished) AS log_finished, CAST(SUM(failed_jobs) AS BIGINT) AS failed_jobs
+      FROM ({APP_RUN_SUMMARY_SQL}) a GROUP BY app_id)
+SELECT app_id, COALESCE(in_pods, FALSE) AS in_pods, COALESCE(in_api, FALSE) AS in_api,
+       log_finished IS NOT NULL AS in_log, first_seen, last_seen, driver_phase, log_finished, failed_jobs
+FROM s FULL JOIN l USING (app_id) LEFT JOIN d USING (app_id)
+"""
+
 TASK_SKEW_REPORT_SQL = f"""
 SELECT app_id, stage_id, attempt_id, COUNT(*) AS tasks, MEDIAN(run_time_ms) AS median_ms, MAX(run_time_ms) AS max_ms,
        MAX(run_time_ms) / NULLIF(MEDIAN(run_time_ms), 0) AS skew,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import sales as ops
-from tidewater.operators import baskets, sales_forecast, sales_landing, sketches
+from tidewater.operators import baskets, restatements, sales_forecast, sales_landing, sketches
 from tidewater.session import job_dir
 from tidewater.sources.parquet import describe_schema, parquet_overwrite
 from tidewater.sources.tables import read_table
@@ -145,6 +145,13 @@ def sales_landing_check(spark: SparkSession, tables_dir: str) -> DataFrame:
                              "sales_landing_faults")
 
 
+def revenue_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each landing day changed the revenue known for each order date."""
+    clean = restatements.clean_landed_lines(read_table(spark, tables_dir, "order_csv"))
+    return parquet_overwrite(restatements.revenue_restatements(clean), job_dir(spark, "sales", "revenue_restatements"),
+                             "revenue_restatements")
+
+
 def sales_text_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw spellings of region and category per normalized key, for data-quality review."""
     return ops.text_variants(order_lines(spark, tables_dir))

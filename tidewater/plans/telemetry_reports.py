@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import api_changes as api
+from tidewater.operators import executor_usage
 from tidewater.operators import feed as feed_ops
 from tidewater.operators import metrics
 from tidewater.operators import pod_changes as pods_ops
 from tidewater.operators import snapshots as snap
-from tidewater.session import shared_dir
+from tidewater.session import job_dir, shared_dir
+from tidewater.sources.parquet import parquet_overwrite
 from tidewater.sources.tables import read_table
 
 
@@ -257,17 +259,29 @@ def app_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
 def telemetry_snapshot_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Poll ledger and the four snapshot tables, published; returns the ledger."""
     from tidewater.plans import telemetry_jobs
-    from tidewater.session import job_dir
     from tidewater.sources.polls import read_api_polls, read_pod_polls
     return telemetry_jobs.telemetry_snapshot_ingest(
         spark, read_pod_polls(spark, f"{tables_dir}/pod_polls.parquet"),
         read_api_polls(spark, f"{tables_dir}/api_polls.parquet"), job_dir(spark, "telemetry", "ingest"))
 
 
+def executor_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours that each application's executor pods ran, per clock hour."""
+    raw = pod_polls(spark, tables_dir)
+    hours = executor_usage.executor_hours(snap.with_roles(snap.pod_snapshots(raw)), pods_ops.numbered_polls(raw))
+    return parquet_overwrite(hours, job_dir(spark, "telemetry", "executor_hours"), "executor_hours")
+
+
+def executor_loss_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Executor pods that failed or ended, and what their executors did and held just before."""
+    _, polls, lst = _pod_inputs(spark, tables_dir)
+    return executor_usage.executor_losses(pods_ops.lifecycle_events(lst, polls), lst,
+                                          snap.executor_snapshots(_parsed_api(spark, tables_dir)))
+
+
 def pod_lifecycle_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pod event table and current pod state table, published; returns the events."""
     from tidewater.plans import telemetry_jobs
-    from tidewater.session import job_dir
     return telemetry_jobs.pod_lifecycle_job(spark, pod_polls(spark, tables_dir),
                                             job_dir(spark, "telemetry", "pod_lifecycle"))
 
@@ -275,7 +289,6 @@ def pod_lifecycle_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def spark_app_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """API event table and job, stage and executor snapshots, published; returns the events."""
     from tidewater.plans import telemetry_jobs
-    from tidewater.session import job_dir
     return telemetry_jobs.spark_app_events_job(spark, api_polls(spark, tables_dir),
                                                job_dir(spark, "telemetry", "app_events"))
 
@@ -461,3 +474,29 @@ SELECT w.scope, w.app_id, w.executor_id, seen_seconds, COALESCE(idle_seconds, 0)
        COALESCE(longest_idle_seconds, 0) AS longest_idle_seconds, COALESCE(overstay_seconds, 0) AS overstay_seconds
 FROM w LEFT JOIN t ON w.scope = t.scope AND w.app_id IS NOT DISTINCT FROM t.app_id AND w.executor_id = t.executor_id
 """
+
+# One row per pod of each successful listing, with its application.
+LISTED_PODS_SQL = """
+SELECT scope, poll_id, poll_ts, pos, COALESCE(json_extract_string(x, '$.status.phase'), 'Unknown') AS phase,
+       json_extract_string(x, '$.metadata.labels."spark-app-selector"') AS app_id
+FROM (SELECT scope, poll_id, poll_ts, CAST(i AS INTEGER) AS pos, json_extract(payload, '$.items[' || i || ']') AS x
+      FROM (SELECT * FROM pod_polls WHERE ok AND json_valid(payload) AND json_type(payload) = 'OBJECT'
+            QUALIFY row_number() OVER (PARTITION BY poll_id ORDER BY landed_ts) = 1) s,
+           LATERAL range(CAST(COALESCE(json_array_length(payload, '$.items'), 0) AS BIGINT)) r(i)) i
+"""
+
+EXECUTOR_HOURS_SQL = f"""
+WITH p AS (SELECT poll_id, poll_ts, LEAD(poll_ts) OVER (PARTITION BY scope ORDER BY poll_id) AS until
+           FROM (SELECT DISTINCT scope, poll_id, poll_ts FROM pod_polls
+                 WHERE ok AND json_valid(payload) AND json_type(payload) = 'OBJECT') s),
+c AS (SELECT l.scope, l.app_id, l.poll_id, p.poll_ts, until, COUNT(*) FILTER (WHERE phase = 'Running') AS running,
+             COUNT(*) FILTER (WHERE phase = 'Pending') AS pending
+      FROM ({LISTED_PODS_SQL}) l JOIN p USING (poll_id) JOIN ({POD_ROLE_READINESS_SQL}) r USING (poll_id, pos)
+      WHERE role = 'executor' AND phase IN ('Running', 'Pending') AND until > p.poll_ts GROUP BY ALL),
+h AS (SELECT *, unnest(generate_series(date_trunc('hour', poll_ts), until - INTERVAL 1 MICROSECOND, INTERVAL 1 HOUR))
+             AS hour FROM c),
+m AS (SELECT *, epoch_us(least(until, hour + INTERVAL 1 HOUR)) - epoch_us(greatest(poll_ts, hour)) AS micros FROM h)
+SELECT scope, app_id, hour, SUM(running * micros) / 1e6 AS running_seconds,
+       SUM(pending * micros) / 1e6 AS pending_seconds, MAX(running) AS peak_running
+FROM m GROUP BY scope, app_id, hour
+"""
