@@ -1,12 +1,15 @@
+import json
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from tidewater.functions.ordering import with_previous
 from tidewater.operators import pod_changes as pods_ops
 from tidewater.plans import telemetry_jobs as jobs
 from tidewater.plans import telemetry_reports as t
+from tidewater.sources.parquet import persisted
 
 
 def _rows(df, cols):
@@ -81,3 +84,23 @@ def test_readers_get_one_whole_run_and_can_go_back(spark, scratch_dir):
     assert spark.table("clean_sales").columns == first.clean.columns
     switch_sales_readers(spark, f"{scratch_dir}/out", first.version)
     assert seen() == one
+
+
+def test_joins_over_all_polls_are_never_broadcast(spark, sf001, capsys):
+    """The files of polls are small, their rows many: no side of these joins may pass through the driver."""
+    raw = spark.read.parquet(f"{sf001}/pod_polls.parquet")
+    polls = persisted(pods_ops.numbered_polls(raw))
+    listed = persisted(pods_ops.listings(raw, polls))
+    for joined in (with_previous(polls, ["scope"], "seq", ["poll_id"]), pods_ops.lifecycle_event_rows(listed, polls),
+                   pods_ops.pod_deletions(listed, polls), pods_ops.pod_phase_events(listed)):
+        joined.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_state_document_holds_each_scope_s_state(spark, sf001):
+    docs = {r.scope: json.loads(r.document) for r in t.state_document(spark, sf001).collect()}
+    pods = {(scope, name, pod["status"]) for scope, doc in docs.items() for name, pod in doc["pods"].items()}
+    assert pods == {(r.scope, r.name, r.status) for r in t.pod_state(spark, sf001).collect()} != set()
+    events = {(scope, e["event_seq"], e["message"]) for scope, doc in docs.items() for e in doc["events"]}
+    assert events == {(r.scope, r.event_seq, r.message) for r in t.recent_events(spark, sf001).collect()} != set()

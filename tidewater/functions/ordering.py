@@ -20,6 +20,15 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKET_WIDTH = 1 << 16
 
 
+def shuffled(df: DataFrame) -> DataFrame:
+    """``df`` for a join that deals both sides out by key and never sends one to every executor.
+
+    Spark takes a side for small by the size of its files. Those of polls are up to a hundred
+    times smaller than their rows, which would then all pass through the driver's memory.
+    """
+    return df.hint("merge")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, cols: list[str],
                    how: str = "inner") -> DataFrame:
     """Equi-join on ``cols`` where null matches null; keeps one copy of each key column."""
@@ -70,7 +79,7 @@ def with_previous(df: DataFrame, group_cols: list[str], seq: str, cols: list[str
     """Attach the ``cols`` of the row with ``seq - 1`` in the same group (null for the first)."""
     prev = df.select(*group_cols, (F.col(seq) + 1).alias(seq),
                      *[F.col(c).alias(prefix + c) for c in cols])
-    return join_null_safe(df, prev, [*group_cols, seq], "left")
+    return join_null_safe(df, shuffled(prev), [*group_cols, seq], "left")
 
 
 def prefix_max_before(df: DataFrame, group_cols: list[str], order_col: str, value_col: str,

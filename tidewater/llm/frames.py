@@ -7,19 +7,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidewater.session import fresh_dir
+from tidewater.sources.parquet import persisted
 
-
-def persisted(df: DataFrame) -> DataFrame:
-    """``df`` written once to a new table in the shared folder, so later steps neither
-    recompute it nor depend on the executors that made it. Unlike a checkpoint, the table
-    has a known size, which repeated joins need for their plans."""
-    path = fresh_dir(df.sparkSession, "steps")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["let", "list_array", "persisted", "text_slices", "unused_name"]
 
 
 def unused_name(taken: list[str], wanted: str) -> str:

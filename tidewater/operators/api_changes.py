@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.ordering import join_null_safe, number_by_id, number_within, with_previous
+from tidewater.functions.ordering import join_null_safe, number_by_id, number_within, shuffled, with_previous
 from tidewater.operators import snapshots as snap
 
 STAGE_KEY = ["app_id", "stage_id", "attempt_id"]
@@ -44,7 +44,7 @@ def stage_observations(parsed_api: DataFrame) -> DataFrame:
              .agg(F.min_by(F.struct(*[c for c in entries.columns if c not in ("poll_id", *STAGE_KEY)]),
                            "pos").alias("e"))
              .select("poll_id", *STAGE_KEY, "e.*"))
-    return first.join(obs.drop("scope"), "poll_id")
+    return first.join(shuffled(obs.drop("scope")), "poll_id")
 
 
 def _with_previous_observation(obs: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def _with_previous_observation(obs: DataFrame) -> DataFrame:
                       F.lit(True).alias("held_before"),
                       F.col("status").alias("prev_status"),
                       F.col("shuffle_write_bytes").alias("prev_shuffle_write_bytes"))
-    return join_null_safe(obs, prev, ["scope", *STAGE_KEY, "obs_seq"], "left")
+    return join_null_safe(obs, shuffled(prev), ["scope", *STAGE_KEY, "obs_seq"], "left")
 
 
 EVENT_COLUMNS = ["scope", "poll_id", "poll_ts", "app_id", "stage_id", "attempt_id", "pos", "message"]

@@ -128,7 +128,7 @@ def executor_memory_peaks(executors: DataFrame) -> DataFrame:
 def latest_executors(executors: DataFrame) -> DataFrame:
     """Executor snapshots of each scope's last poll that has any."""
     last = executors.groupBy("scope").agg(F.max("poll_id").alias("poll_id"))
-    return executors.join(last, ["scope", "poll_id"])
+    return executors.join(F.broadcast(last), ["scope", "poll_id"])
 
 
 def executor_overview(live_pods: DataFrame, executors: DataFrame) -> DataFrame:

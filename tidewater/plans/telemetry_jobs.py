@@ -11,12 +11,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.ordering import number_by_id
+from tidewater.functions.ordering import number_by_id, shuffled
 from tidewater.operators import api_changes as api
 from tidewater.operators import feed as feed_ops
 from tidewater.operators import pod_changes as pods_ops
 from tidewater.operators import snapshots as snap
-from tidewater.sources.parquet import parquet_overwrite
+from tidewater.sources.parquet import parquet_overwrite, persisted
 
 
 def _publish(df: DataFrame, out_dir: str, table: str) -> DataFrame:
@@ -109,16 +109,17 @@ def state_document(pod_polls: DataFrame, api_polls: DataFrame, recent: int = 50)
     Fields: pods (current state by name), connected, app_id, jobs and stages
     (first 20 of the last connected poll), executors (of the scope's last
     poll that listed any) and the newest ``recent`` feed events. Every part
-    is bounded per scope, so each scope's row stays small.
+    is bounded per scope, so each scope's row stays small. Payloads are parsed
+    once, into tables that all parts read.
     """
     from tidewater.operators import metrics
-    parsed = snap.parse_api_polls(api_polls)
-    polls = pods_ops.numbered_polls(pod_polls)
-    lst = pods_ops.listings(pod_polls, polls)
+    parsed = persisted(snap.parse_api_polls(api_polls))
+    polls = persisted(pods_ops.numbered_polls(pod_polls))
+    lst = persisted(pods_ops.listings(pod_polls, polls))
     state = pods_ops.pod_state(lst, polls)
     pods_doc = state.groupBy("scope").agg(F.map_from_entries(F.array_sort(F.collect_list(
         F.struct("name", F.struct("status", "role", "ready", "created", "last_seen_poll_id"))))).alias("pods"))
-    last_conn = parsed.filter("connected").groupBy("scope").agg(F.max("poll_id").alias("poll_id"))
+    last_conn = F.broadcast(parsed.filter("connected").groupBy("scope").agg(F.max("poll_id").alias("poll_id")))
     last_any = parsed.groupBy("scope").agg(F.max_by("connected", "poll_id").alias("connected"))
     conn_poll = parsed.join(last_conn, ["scope", "poll_id"]).select("scope", "poll_id", "app_id")
     jobs = (snap.job_snapshots(parsed).join(last_conn, ["scope", "poll_id"])
@@ -137,9 +138,9 @@ def state_document(pod_polls: DataFrame, api_polls: DataFrame, recent: int = 50)
               .agg(F.array_sort(F.collect_list(F.struct("event_seq", "time", "type", "message")))
                    .alias("events")))
     scopes = (polls.select("scope").unionByName(parsed.select("scope")).distinct())
-    doc = (scopes.join(pods_doc, "scope", "left").join(last_any, "scope", "left")
-           .join(conn_poll, "scope", "left").join(jobs, "scope", "left")
-           .join(stages, "scope", "left").join(execs, "scope", "left").join(events, "scope", "left"))
+    doc = scopes
+    for part in (pods_doc, last_any, conn_poll, jobs, stages, execs, events):
+        doc = doc.join(shuffled(part), "scope", "left")
     body = F.struct(
         F.coalesce("pods", F.create_map().cast(pods_doc.schema["pods"].dataType)).alias("pods"),
         F.coalesce("connected", F.lit(False)).alias("connected"), "app_id",
