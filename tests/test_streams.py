@@ -12,6 +12,7 @@ import brute
 from tidewater.operators import run_history as rh
 from tidewater.sources.eventlog import parse_event_lines
 from tidewater.streaming import telemetry_streams as ts
+from tidewater.streaming.batch_store import BatchStore
 
 
 def _rows(df, cols):
@@ -170,3 +171,18 @@ def test_raw_landings_lose_and_double_no_poll(spark, scratch_dir):
     assert ts.landed_poll_ledger(spark, run[2]).count() == 4
     torn = {(r.source, os.path.basename(r.file), r.line) for r in ts.torn_records(spark, run[2]).collect()}
     assert torn == {("pods", "0.json", record(3)[:40]), ("api", "1.json", "[1]")}
+
+
+def test_storing_a_micro_batch_takes_two_jobs(spark, scratch_dir):
+    """One writes the rows, and one the commit record; a stream of small files pays for each job in every batch."""
+    store, context = BatchStore(spark, scratch_dir), spark.sparkContext
+    context.setJobGroup(scratch_dir, "one micro-batch")
+    try:
+        store.write("rows", spark.range(3), 7)
+        store.commit(7)
+        jobs = context.statusTracker().getJobIdsForGroup(scratch_dir)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) == 2
+    assert sorted(r.id for r in store.appended("rows").collect()) == [0, 1, 2]
+    assert store.committed().first().batch_id == 7
