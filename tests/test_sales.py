@@ -250,3 +250,12 @@ def test_forecast_beats_the_yearly_mean(spark, data_root, which):
 def test_forecast_of_no_sales(spark):
     from tidewater.operators.sales_forecast import weekly_sales_forecast
     assert weekly_sales_forecast(ops.clean_sales(_rows(spark, []))).count() == 0
+
+
+def test_copies_are_counted_by_more_tasks_for_more_lines(spark, monkeypatch):
+    monkeypatch.setattr(ops, "LINES_PER_TASK", 5)
+    lines = spark.range(100).selectExpr("if(id < 3, null, id div 2) as order_id", "concat('Pen ', id div 10) as product")
+    copies = ops.duplicate_lines(lines)
+    assert copies.rdd.getNumPartitions() == 20
+    found = {r.order_id: r.copies for r in copies.collect()}
+    assert found == {None: 3, **{i: 2 for i in range(2, 50)}}

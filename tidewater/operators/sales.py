@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 REQUIRED_COLUMNS = ("product", "category", "region")
+#: Lines whose copies one task counts, about.
+LINES_PER_TASK = 500_000
 
 
 def is_clean(required=REQUIRED_COLUMNS, quantity: str = "quantity") -> Column:
@@ -82,11 +84,13 @@ def quarantine(sales: DataFrame) -> DataFrame:
 def duplicate_lines(sales: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Sets of identical lines (nulls match) with more than one member, and their size.
 
-    Grouping on all columns spreads the work by the whole row's hash, and the
-    map-side partial count collapses copies before the shuffle.
+    Hardly any line has a copy, so counting before the shuffle would only hold every
+    line of a task in memory. Lines are dealt out by their values first, to a number
+    of tasks that grows with the lines; each then counts about ``LINES_PER_TASK``.
     """
     cols = cols or sales.columns
-    return (sales.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    tasks = max(sales.sparkSession.sparkContext.defaultParallelism, -(-sales.count() // LINES_PER_TASK))
+    return (sales.repartition(tasks, *cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
             .filter(F.col("copies") > 1))
 
 
