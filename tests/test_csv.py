@@ -105,3 +105,22 @@ def test_inferred_types_do_not_break_cleaning(spark):
                                "quantity string, unit_price string")
     rows = ops.clean_sales(df).collect()
     assert [(r.order_id, r.total_amount) for r in rows] == [("2", 3.0)]
+
+
+def test_many_folders_are_listed_by_few_tasks(spark, scratch_dir):
+    """Each task costs a start and a result, however short its list is."""
+    for k in range(60):
+        os.makedirs(f"{scratch_dir}/{k}")
+        with open(f"{scratch_dir}/{k}/sales.csv", "w") as file:
+            file.write(f"order_id\n{k}\n")
+    context = spark.sparkContext
+    context.setJobGroup(scratch_dir, "listing")
+    try:
+        sales = csv_scan_typed(spark, scratch_dir)
+        tracker = context.statusTracker()
+        tasks = [tracker.getStageInfo(stage).numTasks for job in tracker.getJobIdsForGroup(scratch_dir)
+                 for stage in tracker.getJobInfo(job).stageIds]
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert tasks and max(tasks) <= 32
+    assert sorted(row.order_id for row in sales.collect()) == list(range(60))
