@@ -13,6 +13,7 @@ from tidewater.operators import run_history as rh
 from tidewater.sources.eventlog import parse_event_lines
 from tidewater.streaming import telemetry_streams as ts
 from tidewater.streaming.batch_store import BatchStore
+from tidewater.streaming.sales_stream import read_region_category_totals, start_region_category_totals
 
 
 def _rows(df, cols):
@@ -186,3 +187,21 @@ def test_storing_a_micro_batch_takes_two_jobs(spark, scratch_dir):
     assert len(jobs) == 2
     assert sorted(r.id for r in store.appended("rows").collect()) == [0, 1, 2]
     assert store.committed().first().batch_id == 7
+
+
+def test_running_totals_need_no_state_beside_the_stored_table(spark, scratch_dir):
+    """Lines made up for the test, over two starts. State kept apart costs every micro-batch a file per partition."""
+    lines = [["1,c,p,toys,2,1.5,2026-01-01,north", "2,c,p,toys,1,,2026-01-01,north", ",c,p,tea,3,,2026-01-01,south"],
+             [",c,p,toys,4,2,2026-01-02,north", "5,c,p,tea,0,1,2026-01-02,south", "6,c,p,pens,1,1,2026-01-02,south"]]
+    landing, store, checkpoint = (f"{scratch_dir}/{name}" for name in ("landing", "store", "checkpoint"))
+    os.makedirs(landing)
+    for day, landed in enumerate(lines):
+        for k, line in enumerate(landed):
+            with open(f"{landing}/{day}-{k}.csv", "w") as file:
+                file.write(f"order_id,customer_id,product,category,quantity,unit_price,order_date,region\n{line}\n")
+        query = start_region_category_totals(spark, landing, store, checkpoint, max_files=2)
+        query.awaitTermination()
+        assert len(query.recentProgress) >= 2
+        assert not any(progress["stateOperators"] for progress in query.recentProgress)
+    assert sorted(map(tuple, read_region_category_totals(spark, store).collect())) == [
+        ("north", "toys", 2, 11.0, 5.5, 7), ("south", "pens", 1, 1.0, 1.0, 1), ("south", "tea", 0, None, None, 3)]
