@@ -7,6 +7,7 @@ import io
 import os
 import random
 import weakref
+import zlib
 
 import numpy as np
 import pytest
@@ -263,6 +264,24 @@ def test_archives_hold_equal_payloads_once(spark):
         assert list(warc_archives.records(io.BytesIO(bytes(row.content))))
 
 
+def test_each_archived_record_is_compressed_on_its_own(spark):
+    """Readers jump to a record by the place where its gzip member starts; an empty member ends a file."""
+    path = fresh_dir(spark, "archives")
+    pages = spark.range(300).select(F.col("id").alias("page_id"), F.lit("u").alias("url"), F.repeat(F.col("id").cast("string"), 999).alias("html"))
+    warc_archives.write_archives(pages, path)
+    found = 0
+    for row in spark.read.format("binaryFile").option("pathGlobFilter", "*.txt").load(path).collect():
+        rest, members = bytes(row.content), []
+        while rest:
+            member = zlib.decompressobj(wbits=31)
+            members.append(member.decompress(rest))
+            rest = member.unused_data
+        assert members.pop() == b""
+        assert [len(list(warc_archives.records(io.BytesIO(member)))) for member in members] == [1] * len(members)
+        found += len(members)
+    assert found == 300
+
+
 def test_archives_hold_every_row_when_identifiers_are_null_or_repeated(spark):
     pages = [(7, "u", "first"), (7, "u", "second, longer"), (7, "u", "first"), (7, "v", "first"), (8, "u", "second, longer"),
              (None, "u", "first"), (None, "u", "only here"), (None, None, "only here"), (None, "u", None)]

@@ -5,13 +5,14 @@ each group of equal pages. One payload per digest is then joined to it. The arch
 as ``response`` records, the others as ``revisit`` records that name the original and
 have no payload. Reading resolves revisits again by joining them to their originals.
 
-Records end with two line breaks, which Spark's text writer puts between rows, so
-archives go to any storage Spark can write to, and every file is a complete, uncompressed
-WARC of bounded size, in which common readers can jump to any record.
+Every file is a complete WARC of bounded size in which each record is a gzip member of its own,
+so common readers can jump to any record. Spark's text writer stores a whole archive as one row,
+so archives go to any storage Spark can write to; the row's end is an empty gzip member.
 """
 
 from __future__ import annotations
 
+import gzip
 import io
 import re
 from collections.abc import Iterator
@@ -26,7 +27,9 @@ BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_URI = "urn:page:"
+#: Size of an archive before compression, about.
 FILE_BYTES = 32 << 20
+EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 PAYLOAD_KEY = ["payload_digest", "payload_bytes"]
 HEADERS = ("record_id string, page_id bigint, record_type string, refers_to_record string, refers_to bigint, "
            "payload_digest string, payload_bytes bigint, payload binary")
@@ -68,7 +71,6 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     headers = persisted(pages.drop("payload").withColumn("row", F.monotonically_increasing_id()))
     decided = persisted(resolve_revisits(headers))
     revisit = F.col("row") != F.col("original_row")
-    mean = decided.filter(~revisit).agg(F.avg("payload_bytes")).first()[0] or 0
     # Copies of a payload are put together before the shuffle, so a frequent one fills no task.
     payloads = pages.select(*PAYLOAD_KEY, "payload").dropDuplicates(PAYLOAD_KEY)
     rows = decided.filter(~revisit).join(payloads, PAYLOAD_KEY).unionByName(
@@ -87,13 +89,32 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
         F.when(revisit, F.lit(f"WARC-Profile: {REVISIT_PROFILE}")),
         F.lit("Content-Type: application/http; msgtype=response"),
         header("Content-Length", (stored + len(HTTP_HEAD)).cast("string")))
-    (rows.select(F.concat(head, F.lit("\r\n\r\n" + HTTP_HEAD), F.col("payload")))
-     .write.option("maxRecordsPerFile", int(FILE_BYTES // (mean + 500)) + 1)
-     .option("lineSep", "\r\n\r\n").option("compression", "none").text(path))
+    record = F.concat(head, F.lit("\r\n\r\n" + HTTP_HEAD), F.col("payload"), F.lit("\r\n\r\n"))
+    (rows.select(record.cast("binary").alias("record")).mapInArrow(packed, "archive binary")
+     .select(F.col("archive").cast("string"))
+     .write.option("maxRecordsPerFile", 1).option("compression", "none")
+     .option("encoding", "ISO-8859-1").option("lineSep", EMPTY_MEMBER.decode("ISO-8859-1")).text(path))
+
+
+def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Archives of the records in the only column of ``batches``, each record compressed on its own."""
+    members, size = [], 0
+    for batch in batches:
+        for record in batch.column(0):
+            members.append(gzip.compress(record.as_buffer(), mtime=0))
+            size += len(record.as_buffer())
+            if size >= FILE_BYTES:
+                yield pa.RecordBatch.from_pydict({"archive": pa.array([b"".join(members)], pa.binary())})
+                members, size = [], 0
+    if members:
+        yield pa.RecordBatch.from_pydict({"archive": pa.array([b"".join(members)], pa.binary())})
 
 
 def records(archive) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers, by lower-case name, and payload of each record in an open archive."""
+    """Headers, by lower-case name, and payload of each record in an open archive, compressed or not."""
+    compressed = archive.read(2) == EMPTY_MEMBER[:2]
+    archive.seek(0)
+    archive = gzip.open(archive) if compressed else archive
     while line := archive.readline():
         if not line.strip():
             continue
