@@ -124,3 +124,16 @@ def test_many_folders_are_listed_by_few_tasks(spark, scratch_dir):
         context.setLocalProperty("spark.jobGroup.id", None)
     assert tasks and max(tasks) <= 32
     assert sorted(row.order_id for row in sales.collect()) == list(range(60))
+
+
+def test_clean_table_of_many_small_files_has_few(spark, scratch_dir):
+    """Each run and each reader of the table would otherwise open a file for every few that landed."""
+    os.makedirs(f"{scratch_dir}/in")
+    for k in range(60):
+        with open(f"{scratch_dir}/in/{k}.csv", "w") as file:
+            file.write("order_id,customer_id,product,category,quantity,unit_price,order_date,region\n"
+                       f"{k},C1,Pen,Office,2,1.50,2025-01-02,North\n{k},C1,Pen,Office,0,1.50,2025-01-02,North\n")
+    result = sales_etl_typed(spark, f"{scratch_dir}/in", f"{scratch_dir}/out")
+    assert (result.raw_count, result.clean_count, result.read_back_count) == (120, 60, 60)
+    assert sorted(row.order_id for row in result.clean.collect()) == list(range(60))
+    assert len(result.clean.inputFiles()) == 1

@@ -37,12 +37,13 @@ class EtlResult:
 def _run(spark: SparkSession, raw: DataFrame, out_dir: str, rollups: dict) -> EtlResult:
     """Write the clean table and its ``rollups`` as one version, and then switch readers to it.
 
-    The lines read and kept are counted during the write of the clean table.
+    The lines read and kept are counted during the write of the clean table. Its files are of even
+    size, however many small ones were landed, so the rollups and later readers open few of them.
     """
     version, seen = new_version(), Observation("cleaning_audit")
     path = lambda table: f"{out_dir.rstrip('/')}/{table}"
     observed = raw.observe(seen, F.count(F.lit(1)).alias("raw"), F.count_if(ops.is_clean()).alias("kept"))
-    clean = write_version(ops.clean_sales(observed), path("clean_sales"), version)
+    clean = write_version(ops.clean_sales(observed).hint("rebalance"), path("clean_sales"), version)
     for table, rollup in rollups.items():
         write_version(rollup(clean), path(table), version)
     for table in ("clean_sales", *rollups):
